@@ -49,23 +49,24 @@ EMISSION_SCHEMA = T.StructType([
     T.StructField("detail_log_offset", T.LongType()),
     T.StructField("arrival", T.TimestampType()),
 ])
+LATER_SCHEMA = T.StructType(EMISSION_SCHEMA.fields[:-1] + [T.StructField("arrival_us", T.LongType())])
 
 
 def _later_emissions(ttl_seconds: int):
-    ttl = pd.Timedelta(seconds=ttl_seconds)
+    ttl_us = ttl_seconds * 1_000_000
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["arrival", "later_ts", "detail_ts", "detail_log_offset",
+        pdf = pdf.sort_values(["arrival_us", "later_ts", "detail_ts", "detail_log_offset",
                                "header_ts", "header_log_offset"], kind="mergesort")
-        last = pdf["first_arrival"].iloc[0]
+        last = int(pdf["first_arrival_us"].iloc[0])
         emission, out = 1, []
         for row in pdf.itertuples(index=False):
-            if row.arrival >= last + ttl:
+            if row.arrival_us >= last + ttl_us:
                 emission += 1
-                last = row.arrival
+                last = int(row.arrival_us)
                 out.append((row.sub_order_id, emission, row.header_log_offset,
-                            row.detail_log_offset, row.arrival))
-        return pd.DataFrame(out, columns=[f.name for f in EMISSION_SCHEMA.fields])
+                            row.detail_log_offset, row.arrival_us))
+        return pd.DataFrame(out, columns=[f.name for f in LATER_SCHEMA.fields])
 
     return fold
 
@@ -89,6 +90,13 @@ def ttl_emissions(pairs: DataFrame, ttl_seconds: int = SUPPRESSION_SECONDS) -> D
              .select("sub_order_id", F.lit(1).alias("emission"), "f.header_log_offset",
                      "f.detail_log_offset", "f.arrival"))
     after = (p.join(first.select("sub_order_id", F.col("arrival").alias("first_arrival")), "sub_order_id")
-             .filter(F.col("arrival") >= F.col("first_arrival") + F.make_interval(secs=F.lit(ttl_seconds))))
-    later = after.groupBy("sub_order_id").applyInPandas(_later_emissions(ttl_seconds), EMISSION_SCHEMA)
+             .filter(F.col("arrival") >= F.col("first_arrival") + F.make_interval(secs=F.lit(ttl_seconds)))
+             .select("sub_order_id", "header_log_offset", "detail_log_offset",
+                     F.unix_micros("arrival").alias("arrival_us"),
+                     F.unix_micros("first_arrival").alias("first_arrival_us"),
+                     F.unix_micros("later_ts").alias("later_ts"), F.unix_micros("detail_ts").alias("detail_ts"),
+                     F.unix_micros("header_ts").alias("header_ts")))
+    later = (after.groupBy("sub_order_id").applyInPandas(_later_emissions(ttl_seconds), LATER_SCHEMA)
+             .select("sub_order_id", "emission", "header_log_offset", "detail_log_offset",
+                     F.timestamp_micros("arrival_us").alias("arrival")))
     return first.unionByName(later)
