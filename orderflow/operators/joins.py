@@ -40,7 +40,8 @@ def shared_windows(a_ts: Column, b_ts: Column, size: int = WINDOW_SECONDS, slide
     return F.greatest(shared, F.lit(0)).cast("int")
 
 
-def _sides(headers: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+def join_sides(headers: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rename paid headers and paid lines to the pair's column names."""
     h = headers.select(*[F.col(k).alias(v) for k, v in HEADER_SIDE.items() if k in headers.columns])
     d = details.select(*[F.col(k).alias(v) for k, v in DETAIL_SIDE.items() if k in details.columns])
     return h, d
@@ -53,7 +54,15 @@ def window_join(headers: DataFrame, details: DataFrame, size: int = WINDOW_SECON
     All combinations count: two headers and three lines in one window give six
     pairs. ``shared_windows`` says how many windows the pair shares.
     """
-    h, d = _sides(headers, details)
+    h, d = join_sides(headers, details)
+    return join_renamed(h, d, size, slide)
+
+
+def join_renamed(h: DataFrame, d: DataFrame, size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """:func:`window_join` over sides already renamed by :func:`join_sides`.
+
+    Streams set their watermarks on ``header_ts`` and ``detail_ts`` in between.
+    """
     shared = shared_windows(F.col("header_ts"), F.col("detail_ts"), size, slide)
     cond = [
         F.col("order_id") == F.col("d_order_id"),
@@ -76,7 +85,7 @@ def pair_window_rows(pairs: DataFrame, slide: int = SLIDE_SECONDS) -> DataFrame:
 def gap_profile(headers: DataFrame, details: DataFrame, max_gap: int = 9, size: int = WINDOW_SECONDS,
                 slide: int = SLIDE_SECONDS) -> DataFrame:
     """Per whole-second gap up to ``max_gap``: candidate pairs and window matches."""
-    h, d = _sides(headers.select("log_offset", "order_id", "modify_ts"),
+    h, d = join_sides(headers.select("log_offset", "order_id", "modify_ts"),
                   details.select("log_offset", "order_id", "modify_ts"))
     gap = F.abs(F.unix_seconds("header_ts") - F.unix_seconds("detail_ts"))
     cond = [

@@ -41,14 +41,22 @@ def ops(writes: DataFrame, *names: str) -> DataFrame:
 
 # Latest values ---------------------------------------------------------------
 
-def latest_values(writes: DataFrame) -> DataFrame:
-    """Last ``set`` or ``del`` per key wins; a ``del`` removes the key."""
-    last = ops(writes, "set", "del").groupBy("key").agg(
+def last_value_calls(writes: DataFrame) -> DataFrame:
+    """Per key the last ``set`` or ``del`` call, as ``_last = (op, value, seq)``."""
+    return ops(writes, "set", "del").groupBy("key").agg(
         F.max_by(F.struct("op", "value", "seq"), call_order()).alias("_last"))
+
+
+def set_values(last: DataFrame) -> DataFrame:
     return last.filter(F.col("_last.op") == "set").select(
         "key", F.col("_last.value").alias("value"), F.col("_last.seq").alias("set_seq"))
 
 
+def latest_values(writes: DataFrame) -> DataFrame:
+    """Last ``set`` or ``del`` per key wins; a ``del`` removes the key."""
+    return set_values(last_value_calls(writes))
+
+
 def value_probe(probes: DataFrame, state: DataFrame) -> DataFrame:
     """Value and existence of each probe key in a latest-value state."""
     found = state.select("key", "value", F.lit(True).alias("_found"))
@@ -123,7 +131,7 @@ def live_values(replayed: DataFrame) -> DataFrame:
 
 # Counters ----------------------------------------------------------------------
 
-def _increment() -> Column:
+def increment() -> Column:
     return (F.when(F.col("op") == "incrby", F.coalesce(F.col("delta").cast("double"), F.lit(0.0)))
             .otherwise(F.coalesce(F.col("amount"), F.lit(0.0))))
 
@@ -131,25 +139,25 @@ def _increment() -> Column:
 def counter_totals(writes: DataFrame) -> DataFrame:
     """Integer and float increments per key, with the number of calls."""
     return ops(writes, "incrby", "incrbyfloat").groupBy("key").agg(
-        F.sum(_increment()).alias("total"), F.count(F.lit(1)).alias("calls"))
+        F.sum(increment()).alias("total"), F.count(F.lit(1)).alias("calls"))
 
 
 def running_counter(writes: DataFrame, block_seconds: int = CALL_BLOCK_SECONDS) -> DataFrame:
     """The total after each increment call, as the call returns it."""
-    calls = ops(writes, "incrby", "incrbyfloat").select("seq", "key", "ts", _increment().alias("_inc"))
+    calls = ops(writes, "incrby", "incrbyfloat").select("seq", "key", "ts", increment().alias("_inc"))
     out = with_running(calls, ["key"], time_block("ts", block_seconds), ["ts", "seq"],
                        {"new_total": (F.col("_inc"), SUM)})
     return out.select("seq", "key", F.col("new_total").cast("double").alias("new_total"))
 
 
-def _both_increments() -> Column:
+def both_increments() -> Column:
     return F.coalesce(F.col("delta").cast("double"), F.lit(0.0)) + F.coalesce(F.col("amount"), F.lit(0.0))
 
 
 def field_totals(writes: DataFrame) -> DataFrame:
     """Increments per (key, field), with the number of calls."""
     return ops(writes, "hincrby", "hincrbyfloat").groupBy("key", "field").agg(
-        F.sum(_both_increments()).alias("total"), F.count(F.lit(1)).alias("calls"))
+        F.sum(both_increments()).alias("total"), F.count(F.lit(1)).alias("calls"))
 
 
 def counter_sessions(writes: DataFrame, idle_seconds: int = COUNTER_IDLE_SECONDS,
@@ -159,7 +167,7 @@ def counter_sessions(writes: DataFrame, idle_seconds: int = COUNTER_IDLE_SECONDS
     Each call renews the key's lifetime; after more than ``idle_seconds``
     without a call the counter restarts empty.
     """
-    calls = ops(writes, "incrby", "incrbyfloat").select("key", "ts", "seq", _both_increments().alias("_inc"))
+    calls = ops(writes, "incrby", "incrbyfloat").select("key", "ts", "seq", both_increments().alias("_inc"))
     s = with_sessions(calls, ["key"], "ts", ["ts", "seq"], idle_seconds, block_seconds)
     return s.groupBy("key", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("calls"), F.sum("_inc").alias("total"))

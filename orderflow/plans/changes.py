@@ -122,3 +122,189 @@ def sliding_window_assign(spark: SparkSession, base: str) -> DataFrame:
     """Paid change records in each 5 s window, sliding by 2 s, that holds them."""
     return eventtime.assign_windows(paid_event_records(spark, base)).select(
         "source", "log_offset", "order_id", "event_ts", "window_start", "window_end")
+
+
+# Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
+
+# A landed message as a JSON object, or NULL when it is not one.
+_AS_OBJECT = ("CASE WHEN json_valid(value) THEN CASE WHEN json_type(value::JSON) = 'OBJECT' "
+              "THEN value::JSON END END")
+_STRICT_TIME = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                "THEN try_strptime({c} || ' +0000', '%Y-%m-%d %H:%M:%S %z') END")
+_ENVELOPE_BROKEN = ("j IS NULL OR coalesce(json_type(j->'$.data'), 'NULL') NOT IN ('OBJECT', 'NULL') "
+                    "OR coalesce(json_type(j->'$.updata'), 'NULL') NOT IN ('OBJECT', 'NULL')")
+_UPDATA = ("CASE WHEN json_type(j->'$.updata') = 'OBJECT' "
+           "THEN json_transform(j->'$.updata', '\"MAP(VARCHAR, VARCHAR)\"') END")
+
+HEADER_DECODED_SQL = f"""
+SELECT log_offset, arrived_at, value, tp, es, order_id, consumer_id, pay_time, modify_time,
+       buyer_province, buyer_city, order_type, channel_id, shop_id, updata, modify_ts,
+       CASE WHEN value IS NULL OR value = '' THEN 'empty message'
+            WHEN {_ENVELOPE_BROKEN} THEN 'malformed JSON'
+            WHEN tp IS NULL THEN 'tp missing'
+            WHEN json_type(j->'$.data') IS DISTINCT FROM 'OBJECT' THEN 'data missing'
+            WHEN coalesce(order_id, '') = '' THEN 'order_id missing or empty'
+            WHEN modify_ts IS NULL THEN 'modify_time not yyyy-MM-dd HH:mm:ss' END AS reason
+FROM (
+  SELECT *, j->>'$.tp' AS tp, j->>'$.es' AS es,
+         j->'$.data'->>'order_id' AS order_id, j->'$.data'->>'consumer_id' AS consumer_id,
+         j->'$.data'->>'pay_time' AS pay_time, j->'$.data'->>'modify_time' AS modify_time,
+         j->'$.data'->>'buyer_province' AS buyer_province, j->'$.data'->>'buyer_city' AS buyer_city,
+         j->'$.data'->>'order_type' AS order_type, j->'$.data'->>'channel_id' AS channel_id,
+         j->'$.data'->>'shop_id' AS shop_id, {_UPDATA} AS updata,
+         {_STRICT_TIME.format(c="(j->'$.data'->>'modify_time')")} AS modify_ts
+  FROM (SELECT log_offset, arrived_at, value, {_AS_OBJECT} AS j FROM header_changes)
+)
+"""
+
+DETAIL_DECODED_SQL = f"""
+SELECT log_offset, arrived_at, value, tp, es, order_id, sub_order_id, sub_order_status, original_sub_order_id,
+       modify_time, item_id, barcode,
+       CASE WHEN int_ok THEN buy_count_text::BIGINT END AS buy_count,
+       CASE WHEN price_ok THEN total_price_text::DECIMAL(18,2) END AS total_price,
+       CASE WHEN minus_ok THEN minus_value_text::DECIMAL(18,2) END AS minus_value,
+       bus_type, store_code, shop_type, updata, modify_ts,
+       CASE WHEN value IS NULL OR value = '' THEN 'empty message'
+            WHEN {_ENVELOPE_BROKEN} THEN 'malformed JSON'
+            WHEN tp IS NULL THEN 'tp missing'
+            WHEN json_type(j->'$.data') IS DISTINCT FROM 'OBJECT' THEN 'data missing'
+            WHEN coalesce(order_id, '') = '' THEN 'order_id missing or empty'
+            WHEN coalesce(sub_order_id, '') = '' THEN 'sub_order_id missing or empty'
+            WHEN modify_ts IS NULL THEN 'modify_time not yyyy-MM-dd HH:mm:ss'
+            WHEN NOT int_ok THEN 'buy_count not an integer'
+            WHEN NOT price_ok THEN 'total_price not a decimal number'
+            WHEN minus_value_text IS NOT NULL AND NOT minus_ok THEN 'minus_value not a decimal number' END AS reason
+FROM (
+  SELECT *,
+         coalesce(regexp_full_match(buy_count_text, '[0-9]+')
+                  AND try_cast(buy_count_text AS BIGINT) IS NOT NULL, false) AS int_ok,
+         coalesce(regexp_full_match(total_price_text, '-?[0-9]+(\\.[0-9]+)?')
+                  AND try_cast(total_price_text AS DECIMAL(18,2)) IS NOT NULL, false) AS price_ok,
+         coalesce(regexp_full_match(minus_value_text, '-?[0-9]+(\\.[0-9]+)?')
+                  AND try_cast(minus_value_text AS DECIMAL(18,2)) IS NOT NULL, false) AS minus_ok
+  FROM (
+    SELECT *, j->>'$.tp' AS tp, j->>'$.es' AS es,
+           j->'$.data'->>'order_id' AS order_id, j->'$.data'->>'sub_order_id' AS sub_order_id,
+           j->'$.data'->>'sub_order_status' AS sub_order_status,
+           j->'$.data'->>'original_sub_order_id' AS original_sub_order_id,
+           j->'$.data'->>'modify_time' AS modify_time, j->'$.data'->>'item_id' AS item_id,
+           j->'$.data'->>'barcode' AS barcode, j->'$.data'->>'buy_count' AS buy_count_text,
+           j->'$.data'->>'total_price' AS total_price_text, j->'$.data'->>'minus_value' AS minus_value_text,
+           j->'$.data'->>'bus_type' AS bus_type, j->'$.data'->>'store_code' AS store_code,
+           j->'$.data'->>'shop_type' AS shop_type, {_UPDATA} AS updata,
+           {_STRICT_TIME.format(c="(j->'$.data'->>'modify_time')")} AS modify_ts
+    FROM (SELECT log_offset, arrived_at, value, {_AS_OBJECT} AS j FROM detail_changes)
+  )
+)
+"""
+
+_HEADER_COLS = ("log_offset, arrived_at, tp, es, order_id, consumer_id, pay_time, modify_time, buyer_province, "
+                "buyer_city, order_type, channel_id, shop_id, updata, modify_ts")
+_DETAIL_COLS = ("log_offset, arrived_at, tp, es, order_id, sub_order_id, sub_order_status, original_sub_order_id, "
+                "modify_time, item_id, barcode, buy_count, total_price, minus_value, bus_type, store_code, "
+                "shop_type, updata, modify_ts")
+
+HEADER_CHANGE_PARSE_SQL = f"""
+SELECT DISTINCT ON (log_offset) {_HEADER_COLS} FROM ({HEADER_DECODED_SQL}) WHERE reason IS NULL
+"""
+
+DETAIL_CHANGE_PARSE_SQL = f"""
+SELECT DISTINCT ON (log_offset) {_DETAIL_COLS} FROM ({DETAIL_DECODED_SQL}) WHERE reason IS NULL
+"""
+
+CHANGE_LOG_REJECTS_SQL = f"""
+SELECT DISTINCT ON (source, log_offset) source, log_offset, value, reason FROM (
+  SELECT 'header' AS source, log_offset, value, reason FROM ({HEADER_DECODED_SQL}) WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'detail' AS source, log_offset, value, reason FROM ({DETAIL_DECODED_SQL}) WHERE reason IS NOT NULL
+)
+"""
+
+PAID_ORDER_FILTER_SQL = f"""
+SELECT log_offset, arrived_at, tp, es, order_id, consumer_id, pay_time, buyer_province, buyer_city, order_type,
+       channel_id, shop_id, modify_ts
+FROM ({HEADER_CHANGE_PARSE_SQL})
+WHERE (tp = 'UPDATE' AND coalesce(updata['pay_time'] = '', false))
+   OR (tp = 'INSERT' AND coalesce(pay_time <> '', false))
+"""
+
+PAID_DETAIL_FILTER_SQL = f"""
+SELECT log_offset, arrived_at, tp, es, order_id, sub_order_id, item_id, barcode, buy_count, total_price,
+       minus_value, bus_type, store_code, shop_type, modify_ts
+FROM ({DETAIL_CHANGE_PARSE_SQL})
+WHERE tp = 'UPDATE' AND coalesce(list_contains(map_keys(updata), 'sub_order_status'), false)
+  AND coalesce(sub_order_status = '4', false) AND coalesce(original_sub_order_id = '', false)
+"""
+
+ORDER_HEADER_SNAPSHOT_SQL = f"""
+SELECT order_id, consumer_id, pay_time, buyer_province, buyer_city, order_type, channel_id, shop_id,
+       es_n AS es, modify_ts
+FROM (
+  SELECT *, try_cast(es AS BIGINT) AS es_n,
+         row_number() OVER (PARTITION BY order_id ORDER BY try_cast(es AS BIGINT) DESC NULLS LAST,
+                            log_offset DESC) AS rn
+  FROM ({HEADER_CHANGE_PARSE_SQL})
+) latest
+WHERE rn = 1 AND tp <> 'DELETE'
+"""
+
+ORDER_DETAIL_SNAPSHOT_SQL = f"""
+SELECT sub_order_id, order_id, sub_order_status, original_sub_order_id, item_id, barcode, buy_count,
+       total_price, minus_value, bus_type, store_code, shop_type, es_n AS es, modify_ts
+FROM (
+  SELECT *, try_cast(es AS BIGINT) AS es_n,
+         row_number() OVER (PARTITION BY sub_order_id ORDER BY try_cast(es AS BIGINT) DESC NULLS LAST,
+                            log_offset DESC) AS rn
+  FROM ({DETAIL_CHANGE_PARSE_SQL})
+) latest
+WHERE rn = 1 AND tp <> 'DELETE'
+"""
+
+LANDED_COPY_DEDUP_SQL = """
+SELECT source, log_offset, any_value(arrived_at) AS arrived_at, any_value(value) AS value, count(*) AS copies
+FROM (
+  SELECT 'header_changes' AS source, log_offset, arrived_at, value FROM header_changes
+  UNION ALL SELECT 'detail_changes', log_offset, arrived_at, value FROM detail_changes
+  UNION ALL SELECT 'paid_line_feed', log_offset, arrived_at, value FROM paid_line_feed
+)
+GROUP BY source, log_offset
+"""
+
+DIMENSION_SPLIT_SQL = """
+SELECT d.dimension, substr(k.key, length(d.prefix) + 1) AS id, k.value
+FROM kv_snapshot k
+JOIN (VALUES ('discount', 't_detail_expand_order'), ('buyer', 't_product_detail_new'),
+             ('department', 'bas_dapt_buyer_relation'), ('category', 't_item_new'),
+             ('brand', 't_item_bc')) AS d(dimension, prefix)
+  ON starts_with(k.key, d.prefix)
+"""
+
+PAID_EVENT_RECORDS_SQL = f"""
+SELECT 'header' AS source, log_offset, order_id, modify_ts AS event_ts FROM ({PAID_ORDER_FILTER_SQL})
+UNION ALL
+SELECT 'detail' AS source, log_offset, order_id, modify_ts AS event_ts FROM ({PAID_DETAIL_FILTER_SQL})
+"""
+
+CHANGE_EVENT_TIME_SQL = f"""
+SELECT source, log_offset, order_id, event_ts,
+       max(event_ts) OVER (PARTITION BY source ORDER BY log_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_event_before
+FROM ({PAID_EVENT_RECORDS_SQL})
+"""
+
+LATE_CHANGE_REPORT_SQL = f"""
+SELECT source, log_offset, event_ts, max_event_before,
+       CAST(epoch(max_event_before) - epoch(event_ts) AS BIGINT) AS lag_seconds
+FROM ({CHANGE_EVENT_TIME_SQL})
+WHERE event_ts < max_event_before - INTERVAL 30 MINUTES
+"""
+
+SLIDING_WINDOW_ASSIGN_SQL = f"""
+SELECT source, log_offset, order_id, event_ts, to_timestamp(s) AS window_start, to_timestamp(s + 5) AS window_end
+FROM (
+  SELECT r.*, s FROM ({PAID_EVENT_RECORDS_SQL}) r,
+       generate_series(CAST(floor(epoch(event_ts) / 2) * 2 - 4 AS BIGINT),
+                       CAST(floor(epoch(event_ts) / 2) * 2 AS BIGINT), 2) AS g(s)
+)
+WHERE s <= epoch(event_ts) AND epoch(event_ts) < s + 5
+"""

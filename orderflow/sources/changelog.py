@@ -57,7 +57,7 @@ def _envelope_reason() -> Column:
     m = F.col("m")
     return (
         F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty message"))
-        .when(m.isNull() | m[CORRUPT].isNotNull(), F.lit("malformed JSON or data not an object"))
+        .when(m.isNull() | m[CORRUPT].isNotNull(), F.lit("malformed JSON"))
         .when(m["tp"].isNull(), F.lit("tp missing"))
         .when(m["data"].isNull(), F.lit("data missing"))
         .when(F.coalesce(m["data"]["order_id"], F.lit("")) == "", F.lit("order_id missing or empty"))
