@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from orderflow.functions.exprs import TOTAL_MONEY, strict_utc_time
 from orderflow.operators import dedup, hourly, joins, lookups, project
 from orderflow.operators.filters import is_counted_sale
-from orderflow.plans.changes import change_log_rejects_frame, paid_detail_rows, paid_header_rows
+from orderflow.plans.changes import (
+    DIMENSION_SPLIT_SQL,
+    PAID_DETAIL_FILTER_SQL,
+    PAID_ORDER_FILTER_SQL,
+    change_log_rejects_frame,
+    paid_detail_rows,
+    paid_header_rows,
+)
 from orderflow.session import run_folder
 from orderflow.sources import sinks
 from orderflow.tables import KV_SNAPSHOT, read_table
@@ -202,3 +209,185 @@ def changelog_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
 def lookup_miss_counts(spark: SparkSession, base: str) -> DataFrame:
     return lookups.miss_counts(enriched_lines(spark, base, keep_flags=True))
 
+
+
+# Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
+# The join enumerates each record's windows and matches them, independently of the
+# closed form used by the job.
+
+_WINDOWS = """generate_series(CAST(floor(epoch(modify_ts) / 2) * 2 - 4 AS BIGINT),
+                       CAST(floor(epoch(modify_ts) / 2) * 2 AS BIGINT), 2) AS g(s)"""
+
+PAIR_WINDOWS_SQL = f"""
+WITH hw AS (
+  SELECT h.log_offset, h.order_id, h.modify_ts, s FROM ({PAID_ORDER_FILTER_SQL}) h, {_WINDOWS}
+  WHERE s <= epoch(modify_ts) AND epoch(modify_ts) < s + 5
+), dw AS (
+  SELECT d.log_offset, d.order_id, d.sub_order_id, d.modify_ts, s FROM ({PAID_DETAIL_FILTER_SQL}) d, {_WINDOWS}
+  WHERE s <= epoch(modify_ts) AND epoch(modify_ts) < s + 5
+)
+SELECT hw.log_offset AS header_log_offset, dw.log_offset AS detail_log_offset, hw.order_id, dw.sub_order_id,
+       hw.modify_ts AS header_ts, dw.modify_ts AS detail_ts, hw.s AS window_start_s
+FROM hw JOIN dw ON hw.order_id = dw.order_id AND hw.s = dw.s
+"""
+
+SLIDING_WINDOW_JOIN_SQL = f"""
+SELECT header_log_offset, detail_log_offset, order_id, sub_order_id, header_ts, detail_ts,
+       CAST(count(*) AS INTEGER) AS shared_windows
+FROM ({PAIR_WINDOWS_SQL}) GROUP BY ALL
+"""
+
+SLIDING_WINDOW_PAIR_ROWS_SQL = f"""
+SELECT header_log_offset, detail_log_offset, sub_order_id, to_timestamp(window_start_s) AS window_start
+FROM ({PAIR_WINDOWS_SQL})
+"""
+
+JOIN_GAP_PROFILE_SQL = f"""
+SELECT CAST(abs(epoch(h.modify_ts) - epoch(d.modify_ts)) AS BIGINT) AS gap_seconds, count(*) AS candidates,
+       count(p.header_log_offset) AS matched
+FROM ({PAID_ORDER_FILTER_SQL}) h JOIN ({PAID_DETAIL_FILTER_SQL}) d ON h.order_id = d.order_id
+LEFT JOIN ({SLIDING_WINDOW_JOIN_SQL}) p
+  ON p.header_log_offset = h.log_offset AND p.detail_log_offset = d.log_offset
+WHERE abs(epoch(h.modify_ts) - epoch(d.modify_ts)) <= 9
+GROUP BY 1
+"""
+
+PAIR_LINES_SQL = f"""
+SELECT p.header_log_offset, p.detail_log_offset, p.header_ts, p.detail_ts,
+       h.order_id, h.consumer_id, h.pay_time, h.buyer_province, h.buyer_city, h.order_type, h.es,
+       h.channel_id, h.shop_id, d.sub_order_id, d.item_id, d.barcode, d.buy_count, d.total_price,
+       CAST(d.total_price - coalesce(d.minus_value, 0) AS DECIMAL(18,2)) AS deal_price,
+       d.bus_type, d.store_code, d.shop_type,
+       strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS json_create_time
+FROM ({SLIDING_WINDOW_JOIN_SQL}) p
+JOIN ({PAID_ORDER_FILTER_SQL}) h ON h.log_offset = p.header_log_offset
+JOIN ({PAID_DETAIL_FILTER_SQL}) d ON d.log_offset = p.detail_log_offset
+"""
+
+ORDER_LINE_PROJECT_SQL = PAIR_LINES_SQL
+
+FIRST_PAIRS_SQL = f"""
+SELECT * FROM (
+  SELECT *, count(*) OVER (PARTITION BY sub_order_id) AS pairs,
+         row_number() OVER (PARTITION BY sub_order_id ORDER BY greatest(header_ts, detail_ts), detail_ts,
+                            detail_log_offset, header_ts, header_log_offset) AS rn
+  FROM ({PAIR_LINES_SQL})
+) WHERE rn = 1
+"""
+
+FIRST_LINE_PER_SUB_ORDER_SQL = f"""
+SELECT sub_order_id, header_log_offset, detail_log_offset, pairs FROM ({FIRST_PAIRS_SQL})
+"""
+
+
+def _dimension_sql(name: str) -> str:
+    return f"SELECT id, value FROM ({DIMENSION_SPLIT_SQL}) WHERE dimension = '{name}'"
+
+
+_DISCOUNT = """CASE WHEN regexp_full_match(dv.value, '-?[0-9]+(\\.[0-9]+)?')
+                  AND try_cast(dv.value AS DECIMAL(18,2)) IS NOT NULL
+                 THEN dv.value::DECIMAL(18,2) ELSE 0::DECIMAL(18,2) END"""
+
+ENRICHED_LINES_SQL = f"""
+SELECT f.*, {_DISCOUNT} AS discount,
+       CAST(f.deal_price - {_DISCOUNT} AS DECIMAL(18,2)) AS final_deal_price,
+       coalesce(nullif(bv.value, ''), '-1') AS buyer,
+       coalesce(nullif(str_split(tv.value, '_')[1], ''), '-1') AS dept_id,
+       coalesce(nullif(str_split(tv.value, '_')[2], ''), '-1') AS dept_name,
+       coalesce(nullif(str_split(tv.value, '_')[3], ''), '-1') AS buyer_group_name,
+       coalesce(nullif(cv.value, ''), '-1') AS cid1,
+       coalesce(nullif(rv.value, ''), '-1') AS brand_id,
+       coalesce(dv.value <> '', false) AS found_discount, coalesce(bv.value <> '', false) AS found_buyer,
+       coalesce(tv.value <> '', false) AS found_department, coalesce(cv.value <> '', false) AS found_category,
+       coalesce(rv.value <> '', false) AS found_brand
+FROM ({FIRST_PAIRS_SQL}) f
+LEFT JOIN ({_dimension_sql('discount')}) dv ON dv.id = f.sub_order_id
+LEFT JOIN ({_dimension_sql('buyer')}) bv ON bv.id = f.barcode
+LEFT JOIN ({_dimension_sql('department')}) tv ON tv.id = coalesce(nullif(bv.value, ''), '-1')
+LEFT JOIN ({_dimension_sql('category')}) cv ON cv.id = f.item_id
+LEFT JOIN ({_dimension_sql('brand')}) rv ON rv.id = f.item_id
+"""
+
+PAID_ORDER_LINES_SQL = f"""
+SELECT order_id, consumer_id, pay_time, buyer_province, buyer_city, order_type, es, channel_id, shop_id,
+       sub_order_id, item_id, barcode, buy_count, total_price, final_deal_price AS deal_price, bus_type,
+       store_code, shop_type, json_create_time, buyer, dept_id, dept_name, buyer_group_name, cid1, brand_id
+FROM ({ENRICHED_LINES_SQL})
+"""
+
+DISCOUNT_LOOKUP_SQL = f"""
+SELECT sub_order_id, discount, final_deal_price AS deal_price FROM ({ENRICHED_LINES_SQL})
+"""
+
+_PAID_KEYS = "SELECT DISTINCT {k} FROM ({src}) WHERE {k} IS NOT NULL"
+
+BUYER_LOOKUP_SQL = f"""
+SELECT k.barcode, coalesce(nullif(v.value, ''), '-1') AS buyer
+FROM ({_PAID_KEYS.format(k='barcode', src=PAID_DETAIL_FILTER_SQL)}) k
+LEFT JOIN ({_dimension_sql('buyer')}) v ON v.id = k.barcode
+"""
+
+DEPARTMENT_LOOKUP_SQL = f"""
+SELECT b.buyer,
+       coalesce(nullif(str_split(v.value, '_')[1], ''), '-1') AS dept_id,
+       coalesce(nullif(str_split(v.value, '_')[2], ''), '-1') AS dept_name,
+       coalesce(nullif(str_split(v.value, '_')[3], ''), '-1') AS buyer_group_name
+FROM (SELECT DISTINCT buyer FROM ({BUYER_LOOKUP_SQL})) b
+LEFT JOIN ({_dimension_sql('department')}) v ON v.id = b.buyer
+"""
+
+CATEGORY_LOOKUP_SQL = f"""
+SELECT k.item_id, coalesce(nullif(v.value, ''), '-1') AS cid1
+FROM ({_PAID_KEYS.format(k='item_id', src=PAID_DETAIL_FILTER_SQL)}) k
+LEFT JOIN ({_dimension_sql('category')}) v ON v.id = k.item_id
+"""
+
+BRAND_LOOKUP_SQL = f"""
+SELECT k.item_id, coalesce(nullif(v.value, ''), '-1') AS brand_id
+FROM ({_PAID_KEYS.format(k='item_id', src=PAID_DETAIL_FILTER_SQL)}) k
+LEFT JOIN ({_dimension_sql('brand')}) v ON v.id = k.item_id
+"""
+
+UNMATCHED_PAID_LINES_SQL = f"""
+SELECT d.sub_order_id, min(d.order_id) AS order_id, count(*) AS detail_records,
+       bool_or(d.order_id IN (SELECT order_id FROM ({PAID_ORDER_FILTER_SQL}))) AS has_paid_header
+FROM ({PAID_DETAIL_FILTER_SQL}) d
+WHERE d.sub_order_id NOT IN (SELECT sub_order_id FROM ({SLIDING_WINDOW_JOIN_SQL}))
+GROUP BY d.sub_order_id
+"""
+
+_TIMED_LINES = f"""
+SELECT *, replace(replace(substr(pay_time, 1, 13), '-', ''), ' ', '') AS pay_hour FROM ({PAID_ORDER_LINES_SQL})
+WHERE regexp_full_match(pay_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime(pay_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+_BREAKDOWN = """count(DISTINCT order_id) AS orders, count(*) AS lines,
+       CAST(sum(total_price) AS DECIMAL(28,2)) AS total_sale, CAST(sum(deal_price) AS DECIMAL(28,2)) AS deal_sale,
+       sum(buy_count)::BIGINT AS units"""
+
+HOURLY_SALES_BY_CATEGORY_SQL = f"""
+SELECT pay_hour, cid1, {_BREAKDOWN} FROM ({_TIMED_LINES}) GROUP BY pay_hour, cid1
+"""
+
+DEPARTMENT_HOURLY_SALES_SQL = f"""
+SELECT pay_hour, dept_id, dept_name, {_BREAKDOWN} FROM ({_TIMED_LINES}) GROUP BY pay_hour, dept_id, dept_name
+"""
+
+CHANGELOG_HOURLY_SALES_SQL = f"""
+SELECT pay_hour, count(DISTINCT order_id) AS total_order_num,
+       CAST(sum(total_price) AS DECIMAL(28,2)) AS total_sale, sum(buy_count)::BIGINT AS item_buy_num,
+       strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS create_time
+FROM ({_TIMED_LINES}) WHERE bus_type IN ('0', '1') AND cid1 <> '293'
+GROUP BY pay_hour
+"""
+
+LOOKUP_MISS_COUNTS_SQL = f"""
+SELECT dimension, count(*) AS lines, count(*) FILTER (WHERE NOT found) AS defaulted
+FROM (
+  SELECT unnest(['discount', 'buyer', 'department', 'category', 'brand']) AS dimension,
+         unnest([found_discount, found_buyer, found_department, found_category, found_brand]) AS found
+  FROM ({ENRICHED_LINES_SQL})
+)
+GROUP BY dimension
+"""
