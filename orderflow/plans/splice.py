@@ -288,7 +288,7 @@ _DISCOUNT = """CASE WHEN regexp_full_match(dv.value, '-?[0-9]+(\\.[0-9]+)?')
                   AND try_cast(dv.value AS DECIMAL(18,2)) IS NOT NULL
                  THEN dv.value::DECIMAL(18,2) ELSE 0::DECIMAL(18,2) END"""
 
-ENRICHED_LINES_SQL = f"""
+_ENRICHED_LINES_SQL = f"""
 SELECT f.*, {_DISCOUNT} AS discount,
        CAST(f.deal_price - {_DISCOUNT} AS DECIMAL(18,2)) AS final_deal_price,
        coalesce(nullif(bv.value, ''), '-1') AS buyer,
@@ -312,11 +312,11 @@ PAID_ORDER_LINES_SQL = f"""
 SELECT order_id, consumer_id, pay_time, buyer_province, buyer_city, order_type, es, channel_id, shop_id,
        sub_order_id, item_id, barcode, buy_count, total_price, final_deal_price AS deal_price, bus_type,
        store_code, shop_type, json_create_time, buyer, dept_id, dept_name, buyer_group_name, cid1, brand_id
-FROM ({ENRICHED_LINES_SQL})
+FROM ({_ENRICHED_LINES_SQL})
 """
 
 DISCOUNT_LOOKUP_SQL = f"""
-SELECT sub_order_id, discount, final_deal_price AS deal_price FROM ({ENRICHED_LINES_SQL})
+SELECT sub_order_id, discount, final_deal_price AS deal_price FROM ({_ENRICHED_LINES_SQL})
 """
 
 _PAID_KEYS = "SELECT DISTINCT {k} FROM ({src}) WHERE {k} IS NOT NULL"
@@ -387,7 +387,7 @@ SELECT dimension, count(*) AS lines, count(*) FILTER (WHERE NOT found) AS defaul
 FROM (
   SELECT unnest(['discount', 'buyer', 'department', 'category', 'brand']) AS dimension,
          unnest([found_discount, found_buyer, found_department, found_category, found_brand]) AS found
-  FROM ({ENRICHED_LINES_SQL})
+  FROM ({_ENRICHED_LINES_SQL})
 )
 GROUP BY dimension
 """
