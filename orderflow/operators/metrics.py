@@ -76,31 +76,41 @@ REPLAY_SCHEMA = T.StructType([
 
 
 def _replay(as_of_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_us", "seq"], kind="mergesort")
-        present, value, expiry = False, None, None
-        out = []
-        key = pdf["key"].iloc[0]
-        for row in pdf.itertuples(index=False):
-            if present and expiry is not None and expiry <= row.ts_us:
-                present, value, expiry = False, None, None
-            ttl = None if pd.isna(row.ttl_seconds) else int(row.ttl_seconds) * 1_000_000
-            store = False
-            if row.op == "set":
-                store = True
-            elif row.op in ("setnx", "setxx"):
-                store = (not present) if row.op == "setnx" else present
-                out.append(("call", row.seq, key, row.op, store, None, None))
-            elif row.op == "del":
-                present, value, expiry = False, None, None
-            elif row.op == "expire" and present and ttl is not None:
-                expiry = row.ts_us + ttl
-            if store:
-                present, value = True, row.value
-                expiry = None if ttl is None else row.ts_us + ttl
-        if present and (expiry is None or expiry > as_of_us):
-            out.append(("final", None, key, None, None, value, expiry))
-        return pd.DataFrame(out, columns=[f.name for f in REPLAY_SCHEMA.fields])
+    """Fold calls sorted by (key, ts, seq), carrying one key's state at a time."""
+    columns = [f.name for f in REPLAY_SCHEMA.fields]
+
+    def fold(batches):
+        key, present, value, expiry = None, False, None, None
+
+        def final():
+            if key is not None and present and (expiry is None or expiry > as_of_us):
+                return [("final", None, key, None, None, value, expiry)]
+            return []
+
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                if row.key != key:
+                    out += final()
+                    key, present, value, expiry = row.key, False, None, None
+                if present and expiry is not None and expiry <= row.ts_us:
+                    present, value, expiry = False, None, None
+                ttl = None if pd.isna(row.ttl_seconds) else int(row.ttl_seconds) * 1_000_000
+                store = False
+                if row.op == "set":
+                    store = True
+                elif row.op in ("setnx", "setxx"):
+                    store = (not present) if row.op == "setnx" else present
+                    out.append(("call", row.seq, key, row.op, store, None, None))
+                elif row.op == "del":
+                    present, value, expiry = False, None, None
+                elif row.op == "expire" and present and ttl is not None:
+                    expiry = row.ts_us + ttl
+                if store:
+                    present, value = True, row.value
+                    expiry = None if ttl is None else row.ts_us + ttl
+            yield pd.DataFrame(out, columns=columns)
+        yield pd.DataFrame(final(), columns=columns)
 
     return fold
 
@@ -111,13 +121,15 @@ def replay_values(writes: DataFrame, as_of: datetime) -> DataFrame:
     Before each call a key whose expiry is at or before the call's time
     becomes absent. Emits one ``call`` row per conditional write (accepted or
     refused) and one ``final`` row per key live at ``as_of``. The replay is
-    sequential per key, so it runs as a grouped pandas fold over the narrow
-    columns of these calls only.
+    sequential per key: the calls are hash-partitioned by key and sorted, and
+    one pass over each partition folds them with the state of the current key
+    only, so no key's calls are ever held in memory together.
     """
     as_of_us = int(as_of.replace(tzinfo=as_of.tzinfo or timezone.utc).timestamp() * 1_000_000)
     calls = ops(writes, "set", "setnx", "setxx", "del", "expire").select(
         "key", "seq", F.unix_micros("ts").alias("ts_us"), "op", "value", "ttl_seconds")
-    return calls.groupBy("key").applyInPandas(_replay(as_of_us), REPLAY_SCHEMA)
+    ordered = calls.repartition("key").sortWithinPartitions("key", "ts_us", "seq")
+    return ordered.mapInPandas(_replay(as_of_us), REPLAY_SCHEMA)
 
 
 def conditional_writes(replayed: DataFrame) -> DataFrame:

@@ -48,9 +48,20 @@ def envelope_schema(data_fields: tuple[str, ...]) -> T.StructType:
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def parse_once(landed: DataFrame, parsed: Column, name: str = "m") -> DataFrame:
+    """Add ``parsed`` (a ``from_json`` result) as a column, computed once per row.
+
+    Filters on the parsed fields would otherwise be pushed below the
+    projection with ``from_json`` substituted into every field reference, so
+    each message would be parsed once per rule. A one-element ``explode`` is a
+    generator, which filters on its output are not pushed through.
+    """
+    return landed.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _decode(landed: DataFrame, data_fields: tuple[str, ...]) -> DataFrame:
     msg = F.from_json(F.col("value"), envelope_schema(data_fields), JSON_OPTIONS)
-    return landed.select("log_offset", "arrived_at", "value", msg.alias("m"))
+    return parse_once(landed.select("log_offset", "arrived_at", "value"), msg)
 
 
 def _envelope_reason() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.sources.changelog import parse_once
 from orderflow.functions.exprs import (
     MONEY,
     is_decimal_text,
@@ -38,7 +39,7 @@ def decode_paid_lines(landed: DataFrame) -> DataFrame:
     ``reason`` is NULL for a usable line and names the failed rule otherwise.
     """
     m = F.from_json(F.col("value"), FEED_SCHEMA, JSON_OPTIONS)
-    d = landed.select("log_offset", "arrived_at", "value", m.alias("m"))
+    d = parse_once(landed.select("log_offset", "arrived_at", "value"), m)
     line = F.col("m")
     pay_ts = strict_utc_time(line["pay_time"])
     reason = (

@@ -1,72 +1,48 @@
-"""The paid-order splice as an append-mode stream.
-
-Both change logs are decoded and filtered as in the batch job, watermarked on
-their event time with the allowed lateness, and joined on ``order_id`` with
-the sliding-window predicate and its explicit time range, from which Spark
-evicts join state as the watermark advances. A stateful processor then lets
-only the first pair of each sub-order through and remembers it in a value
-state with a processing-time lifetime (72 hours), so repeats from retries and
-overlapping windows are suppressed without keeping markers forever. The
+"""The paid-order splice as two append-mode streams.
+
+The pairing stream decodes and filters both change logs as the batch job
+does, watermarks them on event time with the allowed lateness, and joins them
+on ``order_id`` with the sliding-window predicate and its explicit time range,
+from which Spark evicts join state as the watermark advances. It appends the
+pairs, with their arrival time, to a folder.
+
+The lines stream reads those pairs, watermarks them on arrival time with the
+suppression lifetime (72 hours) and keeps the first pair of each sub-order
+with ``dropDuplicatesWithinWatermark``: a sub-order emitted once is not
+emitted again until its arrival is a whole lifetime behind, and the state
+holds only the sub-orders of that span. Everything runs in the JVM. The
 lookups are stream-static joins against the snapshot dimensions. Each
 micro-batch commits its lines to a keyed table and publishes them as JSON
 messages, both under the batch id, so a replayed batch writes nothing new.
+Two queries are needed because one query has one global watermark, and the
+join's 30-minute horizon must not be held back by the 72-hour one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import filters, joins, lookups, project
 from orderflow.operators.dedup import SUPPRESSION_SECONDS
 from orderflow.operators.eventtime import ALLOWED_LATENESS_SECONDS
 from orderflow.functions.exprs import wall_clock_text
-from orderflow.session import RECOMMENDED_CONF
 from orderflow.sources import changelog, sinks
 
-PAIR_FIELDS = [
-    ("header_log_offset", T.LongType()), ("detail_log_offset", T.LongType()),
-    ("header_us", T.LongType()), ("detail_us", T.LongType()),
-    ("order_id", T.StringType()), ("consumer_id", T.StringType()), ("pay_time", T.StringType()),
-    ("buyer_province", T.StringType()), ("buyer_city", T.StringType()), ("order_type", T.StringType()),
-    ("es", T.StringType()), ("channel_id", T.StringType()), ("shop_id", T.StringType()),
-    ("sub_order_id", T.StringType()), ("item_id", T.StringType()), ("barcode", T.StringType()),
-    ("buy_count", T.LongType()), ("total_price", T.DecimalType(18, 2)), ("minus_value", T.DecimalType(18, 2)),
-    ("bus_type", T.StringType()), ("store_code", T.StringType()), ("shop_type", T.StringType()),
-]
-PAIR_SCHEMA = T.StructType([T.StructField(n, t) for n, t in PAIR_FIELDS])
-
-
-class FirstPairPerSubOrder(StatefulProcessor):
-    """Emit a sub-order's first pair once; a marker with a lifetime suppresses repeats.
-
-    Within one micro-batch the first pair is the earliest in the batch job's
-    order; the marker is written only on emission, so repeats never renew it.
-    """
-
-    def __init__(self, ttl_ms: int = SUPPRESSION_SECONDS * 1000):
-        self.ttl_ms = ttl_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.emitted = handle.getValueState("emitted", "flag boolean", self.ttl_ms)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if self.emitted.exists():
-            return
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch["_later"] = batch[["header_us", "detail_us"]].max(axis=1)
-        order = ["_later", "detail_us", "detail_log_offset", "header_us", "header_log_offset"]
-        first = batch.sort_values(order, kind="mergesort").head(1).drop(columns=["_later"])
-        self.emitted.update((True,))
-        yield first
-
-    def close(self) -> None:
-        pass
+PAIR_COLUMNS = (
+    "header_log_offset", "detail_log_offset", "header_ts", "detail_ts", "arrival",
+    "order_id", "consumer_id", "pay_time", "buyer_province", "buyer_city", "order_type", "es", "channel_id",
+    "shop_id", "sub_order_id", "item_id", "barcode", "buy_count", "total_price", "minus_value", "bus_type",
+    "store_code", "shop_type",
+)
+_PAIR_TYPES = {
+    "header_log_offset": T.LongType(), "detail_log_offset": T.LongType(), "header_ts": T.TimestampType(),
+    "detail_ts": T.TimestampType(), "arrival": T.TimestampType(), "buy_count": T.LongType(),
+    "total_price": T.DecimalType(18, 2), "minus_value": T.DecimalType(18, 2),
+}
+PAIR_SCHEMA = T.StructType([T.StructField(n, _PAIR_TYPES.get(n, T.StringType())) for n in PAIR_COLUMNS])
 
 
 def watermarked_sides(header_landed: DataFrame, detail_landed: DataFrame,
@@ -80,20 +56,22 @@ def watermarked_sides(header_landed: DataFrame, detail_landed: DataFrame,
     return h.withWatermark("header_ts", delay), d.withWatermark("detail_ts", delay)
 
 
-def first_pairs_stream(header_landed: DataFrame, detail_landed: DataFrame,
-                       ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
+def pairs_stream(header_landed: DataFrame, detail_landed: DataFrame) -> DataFrame:
+    """Joined pairs with their arrival: the later broker time of the two records."""
     h, d = watermarked_sides(header_landed, detail_landed)
-    pairs = joins.join_renamed(h, d).select(
-        *[F.unix_micros(n[:-3] + "_ts").alias(n) if n.endswith("_us") else F.col(n) for n, _ in PAIR_FIELDS])
-    return pairs.groupBy("sub_order_id").transformWithStateInPandas(
-        statefulProcessor=FirstPairPerSubOrder(ttl_seconds * 1000), outputStructType=PAIR_SCHEMA,
-        outputMode="Append", timeMode="ProcessingTime")
+    pairs = joins.join_renamed(h, d).withColumn("arrival", F.greatest("header_arrived_at", "detail_arrived_at"))
+    return pairs.select(*PAIR_COLUMNS)
+
 
+def first_pairs_stream(pairs: DataFrame, ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
+    """The first pair of each sub-order, suppressing repeats for ``ttl_seconds`` of arrival time."""
+    return (pairs.withWatermark("arrival", f"{ttl_seconds} seconds")
+            .dropDuplicatesWithinWatermark(["sub_order_id"]))
 
-def paid_order_lines_stream(header_landed: DataFrame, detail_landed: DataFrame, kv: DataFrame,
-                            ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
-    """The enriched paid-order lines as a streaming DataFrame."""
-    firsts = first_pairs_stream(header_landed, detail_landed, ttl_seconds)
+
+def paid_order_lines_stream(pairs: DataFrame, kv: DataFrame, ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
+    """The enriched paid-order lines as a streaming DataFrame over a pairs stream."""
+    firsts = first_pairs_stream(pairs, ttl_seconds)
     lines = firsts.select(
         *project.HEADER_LINE_FIELDS, "sub_order_id", "item_id", "barcode", "buy_count", "total_price",
         project.deal_price().alias("deal_price"), "bus_type", "store_code", "shop_type")
@@ -115,21 +93,32 @@ def commit_lines(lines_table: sinks.KeyedTable, topic_folder: str, partitions: i
     return commit
 
 
-def configure(spark: SparkSession) -> None:
-    """State store and trigger settings the splice stream relies on."""
-    for key in ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.noDataMicroBatches.enabled"):
-        spark.conf.set(key, RECOMMENDED_CONF[key])
+def _trigger(writer, available_now: bool, processing_time: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+
+
+def start_pairing(header_landed: DataFrame, detail_landed: DataFrame, pairs_folder: str, checkpoint: str,
+                  available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    """Append joined pairs to ``pairs_folder`` (exactly once, through the file sink's log)."""
+    writer = (pairs_stream(header_landed, detail_landed).writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start(pairs_folder)
+
+
+def read_pairs(spark: SparkSession, pairs_folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(PAIR_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(pairs_folder)
 
 
-def start_splice(header_landed: DataFrame, detail_landed: DataFrame, kv: DataFrame,
-                 lines_table: sinks.KeyedTable, topic_folder: str, checkpoint: str,
-                 available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
-    configure(header_landed.sparkSession)
-    lines = paid_order_lines_stream(header_landed, detail_landed, kv)
-    writer = (lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+def start_lines(pairs: DataFrame, kv: DataFrame, lines_table: sinks.KeyedTable, topic_folder: str,
+                checkpoint: str, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    """Suppress, enrich, commit and publish the lines of a pairs stream."""
+    writer = (paid_order_lines_stream(pairs, kv).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
               .foreachBatch(commit_lines(lines_table, topic_folder)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def start_change_quarantine(header_landed: DataFrame, detail_landed: DataFrame, folder: str, checkpoint: str,
@@ -138,5 +127,4 @@ def start_change_quarantine(header_landed: DataFrame, detail_landed: DataFrame,
     rejects = (changelog.rejected(changelog.decode_header_changes(header_landed), "header")
                .unionByName(changelog.rejected(changelog.decode_detail_changes(detail_landed), "detail")))
     writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(folder)
+    return _trigger(writer, available_now, "1 minute").start(folder)
