@@ -68,31 +68,34 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("key", T.StringType()),
+    T.StructField("segment", T.LongType()),
     T.StructField("op", T.StringType()),
     T.StructField("accepted", T.BooleanType()),
+    T.StructField("live", T.BooleanType()),
     T.StructField("value", T.StringType()),
     T.StructField("expires_us", T.LongType()),
 ])
 
 
 def _replay(as_of_us: int):
-    """Fold calls sorted by (key, ts, seq), carrying one key's state at a time."""
+    """Fold calls sorted by (key, segment, ts, seq), carrying one segment's state at a time."""
     columns = [f.name for f in REPLAY_SCHEMA.fields]
 
     def fold(batches):
-        key, present, value, expiry = None, False, None, None
+        current, present, value, expiry = None, False, None, None
 
-        def final():
-            if key is not None and present and (expiry is None or expiry > as_of_us):
-                return [("final", None, key, None, None, value, expiry)]
-            return []
+        def end():
+            if current is None:
+                return []
+            live = present and (expiry is None or expiry > as_of_us)
+            return [("end", None, current[0], current[1], None, None, live, value, expiry)]
 
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                if row.key != key:
-                    out += final()
-                    key, present, value, expiry = row.key, False, None, None
+                if (row.key, row.segment) != current:
+                    out += end()
+                    current, present, value, expiry = (row.key, row.segment), False, None, None
                 if present and expiry is not None and expiry <= row.ts_us:
                     present, value, expiry = False, None, None
                 ttl = None if pd.isna(row.ttl_seconds) else int(row.ttl_seconds) * 1_000_000
@@ -101,7 +104,7 @@ def _replay(as_of_us: int):
                     store = True
                 elif row.op in ("setnx", "setxx"):
                     store = (not present) if row.op == "setnx" else present
-                    out.append(("call", row.seq, key, row.op, store, None, None))
+                    out.append(("call", row.seq, row.key, row.segment, row.op, store, None, None, None))
                 elif row.op == "del":
                     present, value, expiry = False, None, None
                 elif row.op == "expire" and present and ttl is not None:
@@ -110,25 +113,33 @@ def _replay(as_of_us: int):
                     present, value = True, row.value
                     expiry = None if ttl is None else row.ts_us + ttl
             yield pd.DataFrame(out, columns=columns)
-        yield pd.DataFrame(final(), columns=columns)
+        yield pd.DataFrame(end(), columns=columns)
 
     return fold
 
 
-def replay_values(writes: DataFrame, as_of: datetime) -> DataFrame:
+def replay_values(writes: DataFrame, as_of: datetime, block_seconds: int = CALL_BLOCK_SECONDS) -> DataFrame:
     """Replay ``set, setnx, setxx, del, expire`` per key with lifetimes.
 
     Before each call a key whose expiry is at or before the call's time
     becomes absent. Emits one ``call`` row per conditional write (accepted or
-    refused) and one ``final`` row per key live at ``as_of``. The replay is
-    sequential per key: the calls are hash-partitioned by key and sorted, and
-    one pass over each partition folds them with the state of the current key
-    only, so no key's calls are ever held in memory together.
+    refused) and one ``end`` row per segment saying whether the key is live at
+    ``as_of`` after it.
+
+    ``set`` and ``del`` leave a key in a state that does not depend on its
+    past, so the calls of a key split into segments, each starting at such a
+    reset, which fold independently. Segments are numbered by a blocked
+    running count of resets, hash-partitioned by (key, segment) and sorted;
+    one pass over each partition folds them, holding one segment's state at
+    a time, so a hot key spreads over many tasks.
     """
     as_of_us = int(as_of.replace(tzinfo=as_of.tzinfo or timezone.utc).timestamp() * 1_000_000)
     calls = ops(writes, "set", "setnx", "setxx", "del", "expire").select(
-        "key", "seq", F.unix_micros("ts").alias("ts_us"), "op", "value", "ttl_seconds")
-    ordered = calls.repartition("key").sortWithinPartitions("key", "ts_us", "seq")
+        "key", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "op", "value", "ttl_seconds")
+    resets = F.col("op").isin("set", "del").cast("long")
+    numbered = with_running(calls, ["key"], time_block("ts", block_seconds), ["ts", "seq"],
+                            {"segment": (resets, SUM)}).drop("ts")
+    ordered = numbered.repartition("key", "segment").sortWithinPartitions("key", "segment", "ts_us", "seq")
     return ordered.mapInPandas(_replay(as_of_us), REPLAY_SCHEMA)
 
 
@@ -137,8 +148,11 @@ def conditional_writes(replayed: DataFrame) -> DataFrame:
 
 
 def live_values(replayed: DataFrame) -> DataFrame:
-    return replayed.filter(F.col("kind") == "final").select(
-        "key", "value", F.timestamp_micros("expires_us").alias("expires_at"))
+    """Keys live at the end of the span: the state after each key's last segment."""
+    last = replayed.filter(F.col("kind") == "end").groupBy("key").agg(
+        F.max_by(F.struct("live", "value", "expires_us"), F.col("segment")).alias("_end"))
+    return last.filter(F.col("_end.live")).select(
+        "key", F.col("_end.value").alias("value"), F.timestamp_micros(F.col("_end.expires_us")).alias("expires_at"))
 
 
 # Counters ----------------------------------------------------------------------
