@@ -9,6 +9,7 @@ rather than raw text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import eventtime, filters, snapshot
 from orderflow.session import run_folder
@@ -124,6 +125,26 @@ def sliding_window_assign(spark: SparkSession, base: str) -> DataFrame:
         "source", "log_offset", "order_id", "event_ts", "window_start", "window_end")
 
 
+def order_payment_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of payment: orders paid, how many were paid on insert, and seconds from insert to payment.
+
+    One aggregate per order finds its first insert and its first "just paid"
+    change, then one per hour of that payment.
+    """
+    changes = changelog.usable(decoded_headers(spark, base), changelog.HEADER_COLUMNS)
+    per_order = changes.groupBy("order_id").agg(
+        F.min(F.when(F.col("tp") == "INSERT", F.col("modify_ts"))).alias("created_ts"),
+        F.min(F.when(filters.is_paid_header(), F.col("modify_ts"))).alias("paid_ts"))
+    paid = per_order.filter(F.col("created_ts").isNotNull() & F.col("paid_ts").isNotNull())
+    latency = F.unix_seconds("paid_ts") - F.unix_seconds("created_ts")
+    hour = F.date_format(F.to_utc_timestamp(F.col("paid_ts"), F.current_timezone()), "yyyyMMddHH")
+    return paid.groupBy(hour.alias("pay_hour")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(latency == 0).alias("paid_on_insert"),
+        F.avg(latency).alias("avg_latency_seconds"),
+        F.max(latency).alias("max_latency_seconds"))
+
+
 # Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
 
 # A landed message as a JSON object, or NULL when it is not one.
@@ -308,3 +329,19 @@ FROM (
 )
 WHERE s <= epoch(event_ts) AND epoch(event_ts) < s + 5
 """
+
+ORDER_PAYMENT_LATENCY_SQL = f"""
+WITH per_order AS (
+  SELECT order_id,
+         min(modify_ts) FILTER (WHERE tp = 'INSERT') AS created_ts,
+         min(modify_ts) FILTER (WHERE (tp = 'UPDATE' AND coalesce(updata['pay_time'] = '', false))
+                                   OR (tp = 'INSERT' AND coalesce(pay_time <> '', false))) AS paid_ts
+  FROM ({HEADER_CHANGE_PARSE_SQL}) GROUP BY order_id
+)
+SELECT strftime(paid_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS pay_hour, count(*) AS orders,
+       count(*) FILTER (WHERE epoch(paid_ts) = epoch(created_ts)) AS paid_on_insert,
+       avg(epoch(paid_ts) - epoch(created_ts)) AS avg_latency_seconds,
+       CAST(max(epoch(paid_ts) - epoch(created_ts)) AS BIGINT) AS max_latency_seconds
+FROM per_order WHERE created_ts IS NOT NULL AND paid_ts IS NOT NULL
+GROUP BY 1
+"""

@@ -8,7 +8,7 @@ discounts and enriched from five lookups. Both sides are hash-partitioned on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.exprs import TOTAL_MONEY, strict_utc_time
@@ -211,6 +211,29 @@ def lookup_miss_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def shop_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Paid-order lines per pay hour and shop: orders, lines, revenue and units."""
+    return _breakdown(paid_order_lines_frame(spark, base), ["shop_id"])
+
+
+def hourly_top_items(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
+    """The ``top`` items of each pay hour by gross revenue (ties by item id), with their share.
+
+    Lines are aggregated per (hour, item) first, so the ranking window sees
+    one row per item and hour however many lines a best seller has.
+    """
+    items = _with_hour(paid_order_lines_frame(spark, base)).groupBy("pay_hour", "item_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("buy_count").alias("units"),
+        F.sum("total_price").cast(TOTAL_MONEY).alias("total_sale"))
+    hour = Window.partitionBy("pay_hour")
+    ranked = items.withColumn("rank", F.row_number().over(hour.orderBy(F.desc("total_sale"), "item_id"))) \
+        .withColumn("hour_sale", F.sum("total_sale").over(hour))
+    share = F.when(F.col("hour_sale") != 0, F.col("total_sale") / F.col("hour_sale")).cast("double")
+    return ranked.filter(F.col("rank") <= top).select(
+        "pay_hour", F.col("rank").cast("int").alias("rank"), "item_id", "lines", "units", "total_sale",
+        share.alias("sale_share"))
+
+
 # Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
 # The join enumerates each record's windows and matches them, independently of the
 # closed form used by the job.
@@ -391,3 +414,22 @@ FROM (
 )
 GROUP BY dimension
 """
+
+SHOP_HOURLY_SALES_SQL = f"""
+SELECT pay_hour, shop_id, {_BREAKDOWN} FROM ({_TIMED_LINES}) GROUP BY pay_hour, shop_id
+"""
+
+HOURLY_TOP_ITEMS_SQL = f"""
+WITH items AS (
+  SELECT pay_hour, item_id, count(*) AS lines, sum(buy_count)::BIGINT AS units,
+         CAST(sum(total_price) AS DECIMAL(28,2)) AS total_sale
+  FROM ({_TIMED_LINES}) GROUP BY pay_hour, item_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY pay_hour ORDER BY total_sale DESC, item_id) AS INTEGER) AS rank,
+         sum(total_sale) OVER (PARTITION BY pay_hour) AS hour_sale
+  FROM items
+)
+SELECT pay_hour, rank, item_id, lines, units, total_sale,
+       CASE WHEN hour_sale <> 0 THEN CAST(total_sale AS DOUBLE) / CAST(hour_sale AS DOUBLE) END AS sale_share
+FROM ranked WHERE rank <= 3
+"""
