@@ -68,9 +68,28 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / F.lit(86400)).cast("int"))
 
 
+def _utc_parts(ts: str | Column) -> tuple[Column, ...]:
+    secs = F.unix_seconds(col(ts))
+    days = F.floor(secs / F.lit(86400))
+    day = F.date_from_unix_date(days.cast("int"))
+    in_day = secs - days * F.lit(86400)
+    return (F.year(day), F.month(day), F.dayofmonth(day), F.floor(in_day / F.lit(3600)),
+            F.floor((in_day % F.lit(3600)) / F.lit(60)), in_day % F.lit(60))
+
+
+def utc_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of an instant in UTC, whatever the session zone (and its DST) is."""
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *_utc_parts(ts))
+
+
+def utc_hour_key(ts: str | Column) -> Column:
+    """``yyyyMMddHH`` of an instant in UTC, whatever the session zone is."""
+    return F.format_string("%04d%02d%02d%02d", *_utc_parts(ts)[:4])
+
+
 def wall_clock_text() -> Column:
     """The run's wall-clock time as ``yyyy-MM-dd HH:mm:ss`` UTC, one value per query."""
-    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), TIME_FORMAT)
+    return utc_text(F.current_timestamp())
 
 
 def default_if_blank(c: str | Column, default: str = "-1") -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.exprs import utc_hour_key
 from orderflow.operators import eventtime, filters, snapshot
 from orderflow.session import run_folder
 from orderflow.sources import changelog, dimensions, landed, sinks
@@ -137,8 +138,7 @@ def order_payment_latency(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.when(filters.is_paid_header(), F.col("modify_ts"))).alias("paid_ts"))
     paid = per_order.filter(F.col("created_ts").isNotNull() & F.col("paid_ts").isNotNull())
     latency = F.unix_seconds("paid_ts") - F.unix_seconds("created_ts")
-    hour = F.date_format(F.to_utc_timestamp(F.col("paid_ts"), F.current_timezone()), "yyyyMMddHH")
-    return paid.groupBy(hour.alias("pay_hour")).agg(
+    return paid.groupBy(utc_hour_key("paid_ts").alias("pay_hour")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(latency == 0).alias("paid_on_insert"),
         F.avg(latency).alias("avg_latency_seconds"),
