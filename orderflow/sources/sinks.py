@@ -7,6 +7,10 @@ not written again: replaying a micro-batch or a run with the same version
 number changes nothing. Reading takes, per key, the row of the highest version
 and drops keys whose last row is a removal. This is merge-on-read: each upsert
 writes only the changed keys, whatever the table's size.
+
+Compaction writes the merged rows up to version ``n`` as ``base=<n>``; readers
+then start from the newest base and read only the versions after it, so the
+cost of a read stays bounded however many versions a stream has committed.
 """
 
 from __future__ import annotations
@@ -53,34 +57,52 @@ def publish_json(messages: DataFrame, folder: str, key: str | None = None, parti
 class KeyedTable:
     """A merge-on-read table keyed by ``keys``, stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def versions(self) -> list[int]:
+    def _numbered(self, prefix: str) -> list[int]:
         p, fs = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{VERSION}="):
+            if status.isDirectory() and name.startswith(f"{prefix}="):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        return self._numbered(VERSION)
+
+    def bases(self) -> list[int]:
+        return self._numbered("base")
+
     def next_version(self) -> int:
         v = self.versions()
         return (v[-1] + 1) if v else 0
 
+    def _commit(self, data: DataFrame, target: str) -> bool:
+        if path_exists(self.spark, target):
+            return False
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        data.write.mode("errorifexists").parquet(staging)
+        src, fs = _fs(self.spark, staging)
+        dst, _ = _fs(self.spark, target)
+        if not fs.rename(src, dst):
+            if path_exists(self.spark, target):
+                return False
+            raise RuntimeError(f"could not commit {target}")
+        return True
+
     def write(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> bool:
         """Commit ``rows`` (upserts) and ``removed`` (keys to delete) as one version.
 
         Returns False, writing nothing, when the version is already committed.
+        Every ``compact_every`` versions the table is compacted.
         """
-        target = f"{self.root}/{VERSION}={version}"
-        if path_exists(self.spark, target):
-            return False
         data = rows.withColumn(REMOVED, F.lit(False))
         if removed is not None:
             tomb = removed.select(*self.keys)
@@ -88,20 +110,32 @@ class KeyedTable:
                 if c not in self.keys:
                     tomb = tomb.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
             data = data.unionByName(tomb.withColumn(REMOVED, F.lit(True)))
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        data.write.mode("errorifexists").parquet(staging)
-        src, fs = _fs(self.spark, staging)
-        dst, _ = _fs(self.spark, target)
-        if not fs.rename(src, dst):
-            if path_exists(self.spark, target):
-                return False
-            raise RuntimeError(f"could not commit {target}")
-        return True
+        done = self._commit(data, f"{self.root}/{VERSION}={version}")
+        if done and self.compact_every and version > 0 and version % self.compact_every == 0:
+            self.compact()
+        return done
+
+    def _latest(self) -> DataFrame:
+        bases = self.bases()
+        base = bases[-1] if bases else None
+        paths = [f"{self.root}/{VERSION}={v}" for v in self.versions() if base is None or v > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/base={base}").withColumn(VERSION, F.lit(base)))
+        if paths:
+            parts.append(self.spark.read.option("basePath", self.root).parquet(*paths))
+        raw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [c for c in raw.columns if c not in self.keys and c != VERSION]
+        return raw.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")).select(
+            *self.keys, "_row.*")
 
     def read(self) -> DataFrame:
         """The current rows: the latest version of each key, removals applied."""
-        raw = self.spark.read.parquet(self.root)
-        values = [c for c in raw.columns if c not in self.keys and c != VERSION]
-        latest = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
-        return latest.select(*self.keys, "_row.*").filter(~F.col(REMOVED)).drop(REMOVED)
+        return self._latest().filter(~F.col(REMOVED)).drop(REMOVED)
+
+    def compact(self) -> bool:
+        """Write the merged rows up to the newest version as a base that later reads start from."""
+        versions = self.versions()
+        if not versions:
+            return False
+        return self._commit(self.read().withColumn(REMOVED, F.lit(False)), f"{self.root}/base={versions[-1]}")

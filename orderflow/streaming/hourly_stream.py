@@ -23,7 +23,7 @@ from orderflow.operators.hourly import HOUR_SALE_COLUMNS
 from orderflow.sources import feed
 from orderflow.sources.sinks import KeyedTable
 
-ORDER_BUCKETS = 16
+ORDER_BUCKETS = 64
 COPY_HORIZON = "10 minutes"
 
 
