@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.exprs import utc_hour_key
 from orderflow.operators import eventtime, filters, snapshot
-from orderflow.session import run_folder
+from orderflow.session import materialize, run_folder
 from orderflow.sources import changelog, dimensions, landed, sinks
 from orderflow.tables import DETAIL_CHANGES, HEADER_CHANGES, KV_SNAPSHOT, PAID_LINE_FEED, read_table
 
@@ -110,14 +110,18 @@ def paid_event_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def change_event_time(spark: SparkSession, base: str) -> DataFrame:
-    """Paid change records with their event time and the log's progress before them."""
-    return eventtime.with_progress(paid_event_records(spark, base)).select(
+    """Paid change records with their event time and the log's progress before them.
+
+    The decoded records are materialized once, since the blocked running
+    maximum reads them twice.
+    """
+    return eventtime.with_progress(materialize(paid_event_records(spark, base))).select(
         "source", "log_offset", "order_id", "event_ts", "max_event_before")
 
 
 def late_change_report(spark: SparkSession, base: str) -> DataFrame:
     """Paid change records that a stream with 30 minutes of lateness drops."""
-    return eventtime.late_records(eventtime.with_progress(paid_event_records(spark, base)))
+    return eventtime.late_records(eventtime.with_progress(materialize(paid_event_records(spark, base))))
 
 
 def sliding_window_assign(spark: SparkSession, base: str) -> DataFrame:

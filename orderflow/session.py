@@ -47,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -68,3 +70,14 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder of the shared checkpoint area for one run of one job."""
     return f"{checkpoint_dir(spark)}/orderflow/{job}/{run_id or new_run_id()}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    For inputs that are costly to produce (decoded logs) and are read more
+    than once by the plan that follows; the reliable checkpoint survives the
+    loss of executors and cuts the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

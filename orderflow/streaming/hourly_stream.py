@@ -3,7 +3,8 @@
 There is no event-time window: an hour never closes, and a line of any age
 updates it. Landed copies of a message are collapsed with a watermark on the
 broker arrival time, which bounds that state without ever dropping a line for
-the age of its pay time. Distinct orders need the hour's set of order ids in
+the age of its pay time; broker times follow the log's offsets, so no line
+trails the watermark. Distinct orders need the hour's set of order ids in
 state; it is split into ``buckets`` by a hash of the order id so that a busy
 hour is spread over many state rows and tasks. Each micro-batch commits the
 changed buckets, then recomputes the touched hours from the bucket table and
