@@ -22,7 +22,7 @@ from orderflow.plans.changes import (
     paid_detail_rows,
     paid_header_rows,
 )
-from orderflow.session import run_folder
+from orderflow.session import materialize, run_folder
 from orderflow.sources import sinks
 from orderflow.tables import KV_SNAPSHOT, read_table
 
@@ -67,8 +67,15 @@ def first_line_per_sub_order(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sub_order_dedup_ttl(spark: SparkSession, base: str) -> DataFrame:
-    """Emitted pairs when a sub-order's marker lasts 72 hours of arrival time."""
-    return dedup.ttl_emissions(joined_pairs(spark, base))
+    """Emitted pairs when a sub-order's marker lasts 72 hours of arrival time.
+
+    The narrow pairs are materialized once: the first emissions, the late
+    pairs and the fold over them all read them.
+    """
+    pairs = joined_pairs(spark, base).select(
+        "sub_order_id", "header_log_offset", "detail_log_offset", "header_ts", "detail_ts",
+        "header_arrived_at", "detail_arrived_at")
+    return dedup.ttl_emissions(materialize(pairs))
 
 
 def first_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -159,8 +166,9 @@ def keyed_partition_assign(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_paid_lines(spark: SparkSession, base: str) -> DataFrame:
     """Paid lines that never paired with a paid header."""
-    details = paid_detail_rows(spark, base, by_order=True)
-    headers = paid_header_rows(spark, base, by_order=True)
+    details = materialize(paid_detail_rows(spark, base, by_order=True).select(
+        "log_offset", "order_id", "sub_order_id", "modify_ts"))
+    headers = materialize(paid_header_rows(spark, base, by_order=True).select("log_offset", "order_id", "modify_ts"))
     paired = joins.window_join(headers, details).select("sub_order_id").distinct()
     per_sub = details.groupBy("sub_order_id").agg(
         F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias("detail_records"))
