@@ -97,13 +97,22 @@ class KeyedTable:
             raise RuntimeError(f"could not commit {target}")
         return True
 
-    def write(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> bool:
+    def write(self, rows: DataFrame, version: int, removed: DataFrame | None = None,
+              removed_flag: str | None = None) -> bool:
         """Commit ``rows`` (upserts) and ``removed`` (keys to delete) as one version.
 
-        Returns False, writing nothing, when the version is already committed.
-        Every ``compact_every`` versions the table is compacted.
+        Alternatively ``removed_flag`` names a boolean column of ``rows`` that
+        marks removals, which keeps the commit a single pass over ``rows`` (a
+        micro-batch is then computed once). Returns False, writing nothing,
+        when the version is already committed. Every ``compact_every``
+        versions the table is compacted.
         """
-        data = rows.withColumn(REMOVED, F.lit(False))
+        if removed_flag:
+            data = rows.withColumn(REMOVED, F.coalesce(F.col(removed_flag), F.lit(False)))
+            if removed_flag != REMOVED:
+                data = data.drop(removed_flag)
+        else:
+            data = rows.withColumn(REMOVED, F.lit(False))
         if removed is not None:
             tomb = removed.select(*self.keys)
             for c in rows.columns:

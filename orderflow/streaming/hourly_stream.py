@@ -7,9 +7,10 @@ the age of its pay time; broker times follow the log's offsets, so no line
 trails the watermark. Distinct orders need the hour's set of order ids in
 state; it is split into ``buckets`` by a hash of the order id so that a busy
 hour is spread over many state rows and tasks. Each micro-batch commits the
-changed buckets, then recomputes the touched hours from the bucket table and
-commits them to the hourly table, both under the batch id, so a replayed
-batch writes nothing new.
+changed buckets (the only pass over the micro-batch), then recomputes the
+hours touched by that committed version from the bucket table and commits
+them to the hourly table, both under the batch id, so a replayed batch
+writes nothing new.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def commit_hours(batch: DataFrame, batch_id: int, buckets_table: KeyedTable, hou
     """Upsert the changed buckets, then the absolute totals of the touched hours."""
     version = batch_id + 1
     buckets_table.write(batch, version)
-    touched = batch.select("pay_hour").distinct()
+    committed = batch.sparkSession.read.parquet(f"{buckets_table.root}/v={version}")
+    touched = committed.select("pay_hour").distinct()
     totals = (buckets_table.read().join(touched, "pay_hour", "left_semi")
               .groupBy("pay_hour").agg(
                   F.sum("orders").alias("total_order_num"),
