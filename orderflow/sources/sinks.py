@@ -41,16 +41,43 @@ def write_quarantine(rejects: DataFrame, folder: str) -> str:
     return folder
 
 
-def publish_json(messages: DataFrame, folder: str, key: str | None = None, partitions: int | None = None) -> str:
+def commit_folder(spark: SparkSession, write, target: str, staging_root: str) -> bool:
+    """Run ``write(path)`` into a staging folder, then rename it to ``target``.
+
+    Readers see the whole folder or nothing. Returns False, writing nothing,
+    when ``target`` is already committed.
+    """
+    if path_exists(spark, target):
+        return False
+    staging = f"{staging_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    write(staging)
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, target)
+    if not fs.rename(src, dst):
+        if path_exists(spark, target):
+            return False
+        raise RuntimeError(f"could not commit {target}")
+    return True
+
+
+def publish_json(messages: DataFrame, folder: str, key: str | None = None, partitions: int | None = None,
+                 staging_root: str | None = None) -> str:
     """Write ``value`` strings as text files, one message per line.
 
     With ``key`` and ``partitions``, messages with equal keys go to the same
     output file, as a keyed topic producer would send them to one partition.
+    With ``staging_root`` the folder is committed whole (see
+    :func:`commit_folder`), so a replay after a failure publishes it once.
     """
     out = messages
     if key and partitions:
         out = out.repartition(partitions, F.col(key))
-    out.select("value").write.mode("errorifexists").text(folder)
+    out = out.select("value")
+    if staging_root:
+        commit_folder(messages.sparkSession, lambda path: out.write.mode("errorifexists").text(path),
+                      folder, staging_root)
+    else:
+        out.write.mode("errorifexists").text(folder)
     return folder
 
 
@@ -85,17 +112,8 @@ class KeyedTable:
         return (v[-1] + 1) if v else 0
 
     def _commit(self, data: DataFrame, target: str) -> bool:
-        if path_exists(self.spark, target):
-            return False
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        data.write.mode("errorifexists").parquet(staging)
-        src, fs = _fs(self.spark, staging)
-        dst, _ = _fs(self.spark, target)
-        if not fs.rename(src, dst):
-            if path_exists(self.spark, target):
-                return False
-            raise RuntimeError(f"could not commit {target}")
-        return True
+        return commit_folder(self.spark, lambda path: data.write.mode("errorifexists").parquet(path),
+                             target, self.root)
 
     def write(self, rows: DataFrame, version: int, removed: DataFrame | None = None,
               removed_flag: str | None = None) -> bool:

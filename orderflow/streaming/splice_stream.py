@@ -89,7 +89,7 @@ def commit_lines(lines_table: sinks.KeyedTable, topic_folder: str, partitions: i
             committed = batch.sparkSession.read.parquet(f"{lines_table.root}/v={batch_id}")
             fields = [F.col(c).cast("string").alias(c) for c in project.PAID_ORDER_LINE_COLUMNS]
             messages = committed.select("order_id", F.to_json(F.struct(*fields)).alias("value"))
-            sinks.publish_json(messages, target, key="order_id", partitions=partitions)
+            sinks.publish_json(messages, target, key="order_id", partitions=partitions, staging_root=topic_folder)
     return commit
 
 
