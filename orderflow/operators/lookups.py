@@ -5,8 +5,10 @@ so it never adds or removes lines. A miss and an empty value both give the
 default. The catalog dimensions are reference data; the joins are left for
 AQE to turn into broadcast joins from measured sizes, and to split skewed
 keys (one item can sit on a tenth of all lines) when they stay shuffled.
-The discount dimension grows with the facts and is joined on the
-sub-order id, on which the lines are already partitioned after deduplication.
+The catalog lookups run on the distinct (barcode, item) keys, so a best
+seller is looked up once. The discount dimension grows with the facts and is
+joined on the sub-order id, on which the lines are already partitioned after
+deduplication.
 """
 
 from __future__ import annotations
@@ -81,15 +83,40 @@ def brand_of_item(lines: DataFrame, kv: DataFrame, keep_flag: bool = False) -> D
     return out.drop("_brand")
 
 
-def enrich(lines: DataFrame, kv: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """All five lookups, in the splice job's order (department after buyer)."""
-    out = apply_discount(lines, kv, keep_flags)
-    out = buyer_of_barcode(out, kv, keep_flags)
+ITEM_ATTRIBUTES = ("buyer", "dept_id", "dept_name", "buyer_group_name", "cid1", "brand_id")
+
+
+def item_attributes(keys: DataFrame, kv: DataFrame, keep_flags: bool = False) -> DataFrame:
+    """Buyer, department, category and brand of distinct ``(barcode, item_id)`` keys."""
+    out = buyer_of_barcode(keys, kv, keep_flags)
     out = department_of_buyer(out, kv, keep_flags)
     out = category_of_item(out, kv, keep_flags)
     return brand_of_item(out, kv, keep_flags)
 
 
+def enrich(lines: DataFrame, kv: DataFrame, keep_flags: bool = False) -> DataFrame:
+    """All five lookups, in the splice job's order (department after buyer).
+
+    The discount is joined on the sub-order id. The other four depend only on
+    ``(barcode, item_id)``. In a batch they are looked up for the distinct
+    keys, which a partial aggregate reduces to catalog size, and joined back
+    once with a null-safe key, so the lines are shuffled once for the four
+    lookups instead of once per lookup when the catalog is too large to
+    broadcast; ``lines`` is read twice, so it should be materialized when it
+    is costly to produce. A stream applies them as chained stream-static joins.
+    """
+    out = apply_discount(lines, kv, keep_flags)
+    if lines.isStreaming:
+        return item_attributes(out, kv, keep_flags)
+    keys = lines.select("barcode", "item_id").distinct()
+    attrs = item_attributes(keys, kv, keep_flags)
+    flags = [f"found_{n}" for n in ("buyer", "department", "category", "brand")] if keep_flags else []
+    attrs = attrs.select(F.col("barcode").alias("_barcode"), F.col("item_id").alias("_item_id"),
+                         *ITEM_ATTRIBUTES, *flags)
+    cond = F.col("barcode").eqNullSafe(F.col("_barcode")) & F.col("item_id").eqNullSafe(F.col("_item_id"))
+    return out.join(attrs, cond, "left").drop("_barcode", "_item_id")
+
+
 def miss_counts(enriched: DataFrame) -> DataFrame:
     """Per dimension: lines, and lines whose lookup fell back to the default.
 

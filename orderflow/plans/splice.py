@@ -115,8 +115,9 @@ def brand_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched_lines(spark: SparkSession, base: str, keep_flags: bool = False) -> DataFrame:
+    """First lines after all lookups; the lines are materialized once since the lookups read them twice."""
     kv = read_table(spark, base, KV_SNAPSHOT)
-    return lookups.enrich(first_lines(spark, base), kv, keep_flags)
+    return lookups.enrich(materialize(first_lines(spark, base)), kv, keep_flags)
 
 
 def paid_order_lines_frame(spark: SparkSession, base: str) -> DataFrame:
