@@ -86,3 +86,24 @@ def test_distinct_estimates_within_five_percent(spark):
     approx = {r.key: r.approx_members for r in metrics.approx_distinct(spark, base).collect()}
     assert set(approx) == set(members)
     assert all(abs(approx[k] - len(v)) <= 0.05 * len(v) for k, v in members.items())
+
+
+def test_every_offset_is_parsed_or_quarantined_once(spark):
+    from orderflow.plans import changes, hourly
+    from orderflow.tables import read_table
+
+    for scale in ("sf0.01", "odd"):
+        base = data_dir(scale)
+        rejects = changes.change_log_rejects(spark, base).collect()
+        for source, table, parse in (("header", "header_changes", changes.header_change_parse),
+                                     ("detail", "detail_changes", changes.detail_change_parse)):
+            parsed = [r.log_offset for r in parse(spark, base).select("log_offset").collect()]
+            rejected = [r.log_offset for r in rejects if r.source == source]
+            landed = {r.log_offset for r in read_table(spark, base, table).select("log_offset").distinct().collect()}
+            assert len(parsed) == len(set(parsed)) and len(rejected) == len(set(rejected))
+            assert not set(parsed) & set(rejected)
+            assert set(parsed) | set(rejected) == landed
+        parsed = [r.log_offset for r in hourly.paid_line_parse(spark, base).select("log_offset").collect()]
+        rejected = [r.log_offset for r in hourly.paid_line_rejects(spark, base).collect()]
+        landed = {r.log_offset for r in read_table(spark, base, "paid_line_feed").select("log_offset").distinct().collect()}
+        assert not set(parsed) & set(rejected) and set(parsed) | set(rejected) == landed
