@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,25 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions while a stream starts.
+
+    A stream keeps one state store per shuffle partition of each stateful
+    operator, and the count is fixed by its first checkpoint; size it to the
+    expected state, not to the batch jobs of the same session. A started
+    query works on its own copy of the session settings, so the previous
+    value is restored right after the start.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

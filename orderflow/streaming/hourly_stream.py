@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions.exprs import TOTAL_MONEY, wall_clock_text
 from orderflow.operators.filters import counted_sales
 from orderflow.operators.hourly import HOUR_SALE_COLUMNS
+from orderflow.session import state_partitions
 from orderflow.sources import feed
 from orderflow.sources.sinks import KeyedTable
 
@@ -58,13 +59,18 @@ def commit_hours(batch: DataFrame, batch_id: int, buckets_table: KeyedTable, hou
 
 def start_hourly_sales(landed: DataFrame, hours_table: KeyedTable, buckets_table: KeyedTable,
                        checkpoint: str, buckets: int = ORDER_BUCKETS, available_now: bool = True,
-                       processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the stream; ``hours_table`` should already hold the stored rows as version 0."""
+                       processing_time: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
+    """Start the stream; ``hours_table`` should already hold the stored rows as version 0.
+
+    ``partitions`` sets the state partitions on the first start (see
+    :func:`orderflow.session.state_partitions`).
+    """
     writer = (bucketed_hour_state(landed, buckets).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: commit_hours(df, bid, buckets_table, hours_table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(landed.sparkSession, partitions):
+        return writer.start()
 
 
 def start_feed_quarantine(landed: DataFrame, folder: str, checkpoint: str,

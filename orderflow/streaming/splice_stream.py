@@ -29,6 +29,7 @@ from orderflow.functions.exprs import wall_clock_text
 from orderflow.operators import filters, joins, lookups, project
 from orderflow.operators.dedup import SUPPRESSION_SECONDS
 from orderflow.operators.eventtime import ALLOWED_LATENESS_SECONDS
+from orderflow.session import state_partitions
 from orderflow.sources import changelog, sinks
 
 PAIR_COLUMNS = (
@@ -98,11 +99,16 @@ def _trigger(writer, available_now: bool, processing_time: str):
 
 
 def start_pairing(header_landed: DataFrame, detail_landed: DataFrame, pairs_folder: str, checkpoint: str,
-                  available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
-    """Append joined pairs to ``pairs_folder`` (exactly once, through the file sink's log)."""
+                  available_now: bool = True, processing_time: str = "1 minute",
+                  partitions: int | None = None) -> StreamingQuery:
+    """Append joined pairs to ``pairs_folder`` (exactly once, through the file sink's log).
+
+    ``partitions`` sets the join's state partitions on the first start.
+    """
     writer = (pairs_stream(header_landed, detail_landed).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start(pairs_folder)
+    with state_partitions(header_landed.sparkSession, partitions):
+        return _trigger(writer, available_now, processing_time).start(pairs_folder)
 
 
 def read_pairs(spark: SparkSession, pairs_folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -113,12 +119,17 @@ def read_pairs(spark: SparkSession, pairs_folder: str, files_per_trigger: int |
 
 
 def start_lines(pairs: DataFrame, kv: DataFrame, lines_table: sinks.KeyedTable, topic_folder: str,
-                checkpoint: str, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
-    """Suppress, enrich, commit and publish the lines of a pairs stream."""
+                checkpoint: str, available_now: bool = True, processing_time: str = "1 minute",
+                partitions: int | None = None) -> StreamingQuery:
+    """Suppress, enrich, commit and publish the lines of a pairs stream.
+
+    ``partitions`` sets the suppression state partitions on the first start.
+    """
     writer = (paid_order_lines_stream(pairs, kv).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(commit_lines(lines_table, topic_folder)))
-    return _trigger(writer, available_now, processing_time).start()
+    with state_partitions(pairs.sparkSession, partitions):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def start_change_quarantine(header_landed: DataFrame, detail_landed: DataFrame, folder: str, checkpoint: str,
