@@ -153,8 +153,8 @@ class KeyedTable:
             parts.append(self.spark.read.option("basePath", self.root).parquet(*paths))
         raw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in raw.columns if c not in self.keys and c != VERSION]
-        return raw.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")).select(
-            *self.keys, "_row.*")
+        latest = raw.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
+        return latest.select(*[c if c in self.keys else f"_row.{c}" for c in raw.columns if c != VERSION])
 
     def read(self) -> DataFrame:
         """The current rows: the latest version of each key, removals applied."""
