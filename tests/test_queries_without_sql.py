@@ -107,3 +107,53 @@ def test_every_offset_is_parsed_or_quarantined_once(spark):
         rejected = [r.log_offset for r in hourly.paid_line_rejects(spark, base).collect()]
         landed = {r.log_offset for r in read_table(spark, base, "paid_line_feed").select("log_offset").distinct().collect()}
         assert not set(parsed) & set(rejected) and set(parsed) | set(rejected) == landed
+
+
+def test_blocked_running_max_before_each_row(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from builders import at
+    from orderflow.operators.ordered import MAX, offset_block, with_running
+
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.8 else "cold", i, at(rng.randint(0, 9000))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "source string, log_offset long, event_ts timestamp")
+    got = with_running(df, ["source"], offset_block("log_offset", 64), ["log_offset"],
+                       {"before": (F.col("event_ts"), MAX)}, include_current=False)
+    want = df.withColumn("before", F.max("event_ts").over(
+        Window.partitionBy("source").orderBy("log_offset").rowsBetween(Window.unboundedPreceding, -1)))
+    assert sorted(map(tuple, got.select("log_offset", "before").collect())) == \
+        sorted(map(tuple, want.select("log_offset", "before").collect()))
+
+
+def test_hourly_upsert_rerun_keeps_totals(spark, tmp_path):
+    from orderflow.plans import hourly
+
+    base = data_dir("sf0.01")
+    table = hourly.hour_sale_table(spark, base, str(tmp_path / "hours"))
+    first = hourly.upsert_hours(table, hourly.hourly_sales_frame(spark, base))
+    after_first = {r.pay_hour: tuple(r)[1:4] for r in table.read().collect()}
+    hourly.upsert_hours(table, hourly.hourly_sales_frame(spark, base))
+    after_second = {r.pay_hour: tuple(r)[1:4] for r in table.read().collect()}
+    assert after_first == after_second
+    stored = {r.pay_hour for r in spark.read.parquet(f"{base}/hour_sale_current.parquet").collect()}
+    assert set(after_first) == stored | {r.pay_hour for r in first.collect()}
+
+
+def test_splice_job_writes_lines_topic_and_quarantine(spark):
+    import glob
+    import json
+
+    from orderflow.session import checkpoint_dir
+
+    base = data_dir("sf0.01")
+    lines = splice.paid_order_lines(spark, base)
+    runs = sorted(glob.glob(f"{checkpoint_dir(spark)}/orderflow/paid_order_lines/*"))
+    out = runs[-1]
+    messages = [json.loads(r.value) for r in spark.read.text(f"{out}/pay_order").collect()]
+    assert sorted(m["sub_order_id"] for m in messages) == sorted(r.sub_order_id for r in lines.collect())
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() > 0 and set(rejects.columns) == {"source", "log_offset", "value", "reason"}
