@@ -84,6 +84,18 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stage(df, job: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    For intermediate tables read more than once: later readers prune columns,
+    push filters down and see the table's size, and no executor is needed to
+    keep it.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Use ``partitions`` shuffle partitions while a stream starts.
