@@ -210,13 +210,8 @@ def _matches(share: int, closest: bool):
     return matches
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
-                           share: int = 80) -> DataFrame:
-    """The class of every row: ``id, n_shingles, component``, the smallest id of the class.
-
-    ``share`` is the similarity of a link in percent. Null ids are never a
-    class's smallest id unless all are null.
-    """
+def _members(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) -> DataFrame:
+    """Every row as ``id, row_key, n_shingles, class``; the class is null for rows without n-grams."""
     identity, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     # A row is found again by the hash of its id and text; rows equal in both are alike.
     texts = docs.select(text.alias("text"), F.xxhash64(identity, text).alias("row_key"))
@@ -270,7 +265,27 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ids = docs.select(identity.alias("id"), F.xxhash64(identity, text).alias("row_key"))
     found = profile.filter("bucket IS NULL").dropDuplicates(["row_key"]).select(
         "row_key", F.col("size").alias("n_shingles"), F.struct("high", "low").alias("node"))
-    members = (ids.join(found, "row_key").join(classes, "node", "left")
-               .withColumn("_class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))))
-    least = members.groupBy("_class").agg(F.min("id").alias("_least"))
-    return members.join(least, "_class", "left").select("id", "n_shingles", F.coalesce("_least", "id").alias("component"))
+    return ids.join(found, "row_key").join(classes, "node", "left").select(
+        "id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("class"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                           share: int = 80) -> DataFrame:
+    """The class of every row: ``id, n_shingles, component``, the smallest id of the class.
+
+    ``share`` is the similarity of a link in percent. Null ids are never a
+    class's smallest id unless all are null.
+    """
+    members = _members(docs, id_col, text_col, n, share)
+    least = members.filter("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("least"))
+    return members.join(least, "class", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("component"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                         share: int = 80) -> DataFrame:
+    """Keep one row of each class, that with the smallest id; rows without n-grams all differ in id or text."""
+    kept = (stage(_members(docs, id_col, text_col, n, share), "near_duplicates")
+            .groupBy(F.coalesce("class", F.struct(F.col("row_key").alias("high"), F.lit(0).cast("long").alias("low"))))
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key")))
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
