@@ -24,77 +24,81 @@ rows are copies like any other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.groups import sorted_groups
-from orderflow.llm.words import ascii_words, index_words, slices
+from orderflow.llm.words import hashed_words, slices
 from orderflow.session import stage
 
 # Hash buckets that n-grams are counted in, to order them.
 BUCKETS = 1 << 18
 # Forms of a list compared in one task.
 LIST_ROWS = 1024
-# Cells of the parity sketch per n-gram of a set.
-CELLS = 8
+# Cells of the parity sketch per n-gram of a set, at least.
+CELLS = 4
+# Text hashed at once; its arrays take about forty times as much.
+CHUNK = 2 << 20
+# Row keys that are broadcast, at most; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Sets:
-    """The distinct n-grams of some texts, as sorted 64-bit hashes, and the texts' forms."""
-
-    def __init__(self, texts: list[str | None], n: int):
-        digests = []
-
-        def split(text: str) -> list[bytes]:
-            words = ascii_words(text)
-            digests.append(hashlib.md5(b" ".join(words)).digest())
-            return words
-
-        batch = index_words(texts, split)
-        self.filled = batch.lengths() > 0
-        form = np.zeros((len(texts), 2), dtype=np.int64)
-        form[[bool(text) for text in texts]] = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-        self.form = form
-        hashes = pd.util.hash_array(np.array([*batch.words, None], dtype=object)[:-1], categorize=False)[batch.codes]
-        text, length = batch.texts(), batch.lengths()
+    """The distinct n-grams of some texts, as sorted 64-bit hashes, and 128-bit hashes of their forms."""
+
+    def __init__(self, texts: pa.StringArray, n: int):
+        words, starts = hashed_words(texts)
+        length = np.diff(starts)
+        text = np.repeat(np.arange(len(length)), length)
+        place = np.arange(len(text)) - starts[text]
+        self.form = np.zeros((len(length), 2), dtype=np.int64)
+        filled = np.flatnonzero(length)
+        if filled.size:
+            for k in range(2):
+                mixed = mix(words ^ mix(place.astype(np.uint64) * MIX + np.uint64(k + 1)))
+                self.form[filled, k] = np.add.reduceat(mixed, starts[filled]).view(np.int64)
         # A window per word that has n - 1 more behind it; of a short text only the first, over all its words.
-        place = np.arange(len(text)) - batch.starts[text]
         size = np.minimum(length[text], n)
-        begin = np.flatnonzero(place + size <= length[text])
-        begin = begin[(place[begin] == 0) | (length[text[begin]] >= n)]
+        begin = np.flatnonzero((place + size <= length[text]) & ((place == 0) | (length[text] >= n)))
         gram = size[begin].astype(np.uint64)
         for k in range(n):
-            inside = k < size[begin]
-            word = hashes[np.minimum(begin + k, len(hashes) - 1)]
-            mixed = (gram ^ word) * MIX
-            gram = np.where(inside, mixed ^ (mixed >> np.uint64(29)), gram)
-        text = text[begin]
-        order = np.lexsort((gram, text))
-        gram, text = gram[order], text[order]
-        new = np.ones(len(gram), dtype=bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
-        self.grams, self.text = gram[new], text[new]
-        self.sizes = np.bincount(self.text, minlength=len(texts))
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-
-    def fresh(self, seen: set[tuple[int, int]]) -> np.ndarray:
+            word = words[np.minimum(begin + k, len(words) - 1)]
+            gram = np.where(k < size[begin], mix(gram ^ word), gram)
+        windows = np.searchsorted(begin, starts)
+        self.sets = [distinct(gram[a:b]) for a, b in zip(windows.tolist(), windows[1:].tolist())]
+        self.sizes = np.fromiter(map(len, self.sets), dtype=np.int64, count=len(self.sets))
+
+    def fresh(self, seen: set[tuple[int, int]]) -> list[int]:
         """Texts with words whose form is not in ``seen`` yet; adds them."""
-        new = np.zeros(len(self.form), dtype=bool)
-        for i in np.flatnonzero(self.filled).tolist():
-            key = (int(self.form[i, 0]), int(self.form[i, 1]))
-            new[i] = key not in seen
-            seen.add(key)
+        new = []
+        for i, form in enumerate(map(tuple, self.form.tolist())):
+            if self.sizes[i] and form not in seen:
+                seen.add(form)
+                new.append(i)
         return new
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    values = values * MIX
+    values = (values ^ (values >> np.uint64(29))) * MIX
+    return values ^ (values >> np.uint64(32))
+
+
+def bucket_of(grams: np.ndarray) -> np.ndarray:
+    return (grams % np.uint64(BUCKETS)).astype(np.int64)
+
+
 def parity_cells(size: int) -> int:
     """Cells of the sketch of a set: a power of two, so that larger ones fold onto smaller."""
     return max(64, 1 << int(CELLS * size - 1).bit_length())
@@ -112,57 +116,65 @@ def fold(sketch: np.ndarray, words: int) -> np.ndarray:
 
 
 def _profile(n: int):
+    """A row per text with its form, size and sketch, then the bucket counts of all different texts."""
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = Sets(part.column("text").to_pylist(), n)
-                grams = sets.grams[sets.fresh(seen)[sets.text]]
-                counts += np.bincount((grams % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            for part in slices(batch, "text", CHUNK):
+                sets = Sets(part.column("text"), n)
+                new = sets.fresh(seen)
+                sketches: list[bytes | None] = [None] * part.num_rows
+                for i in new:
+                    sketches[i] = parity_sketch(sets.sets[i])
+                if new:
+                    counts += np.bincount(bucket_of(np.concatenate([sets.sets[i] for i in new])), minlength=BUCKETS)
+                empty = pa.nulls(part.num_rows, pa.int64())
                 yield pa.RecordBatch.from_pydict({
                     "row_key": part.column("row_key"), "high": sets.form[:, 0], "low": sets.form[:, 1],
-                    "size": sets.sizes, "bucket": pa.nulls(len(sets.sizes), pa.int64()),
-                    "uses": pa.nulls(len(sets.sizes), pa.int64())})
+                    "size": sets.sizes, "sketch": pa.array(sketches, pa.binary()), "bucket": empty, "uses": empty})
         used = np.flatnonzero(counts)
         empty = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_pydict({"row_key": empty, "high": empty, "low": empty, "size": empty,
-                                          "bucket": used, "uses": counts[used]})
+        yield pa.RecordBatch.from_pydict({
+            "row_key": empty, "high": empty, "low": empty, "size": empty, "sketch": pa.nulls(len(used), pa.binary()),
+            "bucket": used, "uses": counts[used]})
     return profile
 
 
 def _prefixes(n: int, share: int, shared):
+    """The rare-first prefix of every different text of a task, with the places of its n-grams."""
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = Sets(part.column("text").to_pylist(), n)
-                keep = sets.fresh(seen)[sets.text]
-                grams, text = sets.grams[keep], sets.text[keep]
-                order = np.lexsort((grams, shared.value[(grams % np.uint64(BUCKETS)).astype(np.int64)], text))
-                grams, text = grams[order], text[order]
-                begin = np.flatnonzero(np.r_[True, text[1:] != text[:-1]]) if len(text) else np.zeros(0, int)
-                place = np.arange(len(text)) - np.repeat(begin, np.diff(np.r_[begin, len(text)]))
-                size = sets.sizes[text]
-                first = place < size - -(-share * size // 100) + 1
-                grams, text, place = grams[first], text[first], place[first]
+            for part in slices(batch, "text", CHUNK):
+                sets = Sets(part.column("text"), n)
+                new = sets.fresh(seen)
+                if not new:
+                    continue
+                first = []
+                for i in new:
+                    grams = sets.sets[i]
+                    order = np.argsort(shared.value[bucket_of(grams)], kind="stable")  # equal counts stay in hash order
+                    first.append(grams[order[:len(grams) + (-share * len(grams)) // 100 + 1]])
+                sizes = np.fromiter(map(len, first), dtype=np.int64, count=len(first))
                 yield pa.RecordBatch.from_pydict({
-                    "gram": grams.view(np.int64), "high": sets.form[text, 0], "low": sets.form[text, 1],
-                    "place": place})
+                    "gram": np.concatenate(first).view(np.int64), "high": np.repeat(sets.form[new, 0], sizes),
+                    "low": np.repeat(sets.form[new, 1], sizes), "place": np.concatenate([np.arange(k) for k in sizes])})
     return prefixes
 
 
 def _whole_sets(n: int):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = Sets(part.column("text").to_pylist(), n)
-                cut = [sets.grams[a:b] for a, b in zip(sets.starts, sets.starts[1:])]
+            for part in slices(batch, "text", CHUNK):
+                sets = Sets(part.column("text"), n)
                 yield pa.RecordBatch.from_pydict({
-                    "high": sets.form[:, 0], "low": sets.form[:, 1], "size": sets.sizes,
-                    "grams": pa.ListArray.from_arrays(pa.array(sets.starts, pa.int32()),
-                                                      pa.array(sets.grams.view(np.int64))),
-                    "sketch": pa.array([parity_sketch(g) for g in cut], pa.binary())})
+                    "high": sets.form[:, 0], "low": sets.form[:, 1],
+                    "grams": pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(sets.sizes)]), pa.int32()),
+                        pa.array(np.concatenate(sets.sets).view(np.int64)))})
     return whole
 
 
@@ -216,7 +228,7 @@ def _members(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) ->
     # A row is found again by the hash of its id and text; rows equal in both are alike.
     texts = docs.select(text.alias("text"), F.xxhash64(identity, text).alias("row_key"))
     profile = stage(texts.mapInArrow(
-        _profile(n), "row_key long, high long, low long, size long, bucket long, uses long"), "near_duplicates")
+        _profile(n), "row_key long, high long, low long, size long, sketch binary, bucket long, uses long"), "near_duplicates")
     counts = profile.filter("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
     order = np.zeros(BUCKETS, dtype=np.int64)  # of fixed size
     order[counts.column("bucket").to_numpy()] = counts.column("uses").to_numpy()
@@ -230,12 +242,11 @@ def _members(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) ->
     alike = (lists.groupBy("gram").agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64("high", "low")).alias("_x"),
                                        F.bit_xor(F.xxhash64("low", "high", F.lit(1))).alias("_y"))
              .groupBy("_n", "_x", "_y").agg(F.min("gram").alias("gram")).select("gram", "_n"))
+    # One row of each form stands for it.
     forms = profile.filter("size > 0").groupBy("high", "low").agg(F.min("row_key").alias("row_key"))
-    wanted = forms.join(lists.select("high", "low").distinct(), ["high", "low"], "left_semi").select("row_key")
-    sets = stage(texts.join(wanted, "row_key", "left_semi").select("text").mapInArrow(
-        _whole_sets(n), "high long, low long, size long, grams array<long>, sketch binary")
-        .dropDuplicates(["high", "low"]), "near_duplicates")
-    rows = lists.join(alike, "gram").join(sets.drop("grams"), ["high", "low"])
+    sketches = profile.filter("sketch IS NOT NULL").select("high", "low", "size", "sketch")
+    rows = stage(lists.join(alike, "gram").join(sketches, ["high", "low"]).dropDuplicates(["gram", "high", "low"]),
+                 "near_duplicates")
 
     def verified(rows: DataFrame, closest: bool) -> DataFrame:
         """Links among the forms of each list, which is compared in pairs of blocks if it is long."""
@@ -246,7 +257,13 @@ def _members(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) ->
         keys = ["gram", "left", "right"]
         pairs = (cells.select(*keys, "own", "high", "low", "size", "place", "component", "sketch")
                  .repartition(*keys).sortWithinPartitions(*keys, "high", "low")
-                 .mapInArrow(_matches(share, closest), "high long, low long, high2 long, low2 long").distinct())
+                 .mapInArrow(_matches(share, closest), "high long, low long, high2 long, low2 long"))
+        pairs = stage(pairs.distinct(), "near_duplicates")
+        ends = pairs.select("high", "low").union(pairs.select("high2", "low2")).distinct()
+        keys = stage(forms.join(ends, ["high", "low"], "left_semi").select("row_key"), "near_duplicates")
+        keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+        sets = stage(texts.join(keys, "row_key", "left_semi").select("text").mapInArrow(
+            _whole_sets(n), "high long, low long, grams array<long>"), "near_duplicates")
         both = (pairs.join(sets.select("high", "low", F.col("grams").alias("_g")), ["high", "low"])
                 .join(sets.select(F.col("high").alias("high2"), F.col("low").alias("low2"), F.col("grams").alias("_h")),
                       ["high2", "low2"]))

@@ -67,3 +67,35 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
     cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(cuts, cuts[1:]):
         yield batch.slice(start, stop - start)
+
+
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
+# A random value for each byte, and an odd base with its inverse modulo 2**64.
+BYTE_VALUES = np.random.default_rng(1).integers(0, 2 ** 64, 256, dtype=np.uint64)
+BASE = 0x5851F42D4C957F2D
+INVERSE = pow(BASE, -1, 2 ** 64)
+
+
+def hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words that ``ascii_words`` finds, and where each text's begin (one more entry).
+
+    Works on the column's bytes: a word's hash is a difference of prefix sums,
+    so no word is ever an object of its own.
+    """
+    texts = pa.array(texts.fill_null(""), pa.string()) if texts.null_count else texts
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(texts) or offsets[-1] == offsets[0]:
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
+    offsets = (offsets - offsets[0]).astype(np.int64)
+    inside = np.concatenate([[False], ~SPACES[data], [False]])
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    begin = np.flatnonzero(inside[1:] & np.append(~inside[:-2] | edge[:-1], False))
+    end = np.flatnonzero(inside[:-1] & np.append(True, ~inside[2:] | edge[1:])[:len(inside) - 1])
+    power = np.full(len(data), BASE, dtype=np.uint64)
+    power[0] = 1
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(BYTE_VALUES[LOWER[data]] * np.cumprod(power))])
+    power[1:] = INVERSE
+    return (sums[end] - sums[begin]) * np.cumprod(power)[begin], np.searchsorted(begin, offsets)
