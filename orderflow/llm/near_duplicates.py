@@ -41,7 +41,7 @@ BUCKETS = 1 << 18
 # Forms of a list compared in one task.
 LIST_ROWS = 1024
 # Cells of the parity sketch per n-gram of a set, at least.
-CELLS = 4
+CELLS = 2
 # Text hashed at once; its arrays take about forty times as much.
 CHUNK = 2 << 20
 # Row keys that are broadcast, at most; more are joined by a shuffle.
@@ -244,14 +244,16 @@ def _members(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) ->
              .groupBy("_n", "_x", "_y").agg(F.min("gram").alias("gram")).select("gram", "_n"))
     # One row of each form stands for it.
     forms = profile.filter("size > 0").groupBy("high", "low").agg(F.min("row_key").alias("row_key"))
-    sketches = profile.filter("sketch IS NOT NULL").select("high", "low", "size", "sketch")
-    rows = stage(lists.join(alike, "gram").join(sketches, ["high", "low"]).dropDuplicates(["gram", "high", "low"]),
-                 "near_duplicates")
+    sketches = stage(
+        profile.filter("sketch IS NOT NULL").select("high", "low", "size", "sketch")
+        .join(lists.select("high", "low").distinct(), ["high", "low"], "left_semi").dropDuplicates(["high", "low"]),
+        "near_duplicates")
+    rows = stage(lists.join(alike, "gram"), "near_duplicates")
 
     def verified(rows: DataFrame, closest: bool) -> DataFrame:
         """Links among the forms of each list, which is compared in pairs of blocks if it is long."""
         blocks = F.expr(f"cast((_n - 1) div {LIST_ROWS} + 1 as int)")
-        cells = (rows.withColumn("_blocks", blocks).withColumn("own", F.expr("cast(pmod(low, _blocks) as int)"))
+        cells = (rows.join(sketches, ["high", "low"]).withColumn("_blocks", blocks).withColumn("own", F.expr("cast(pmod(low, _blocks) as int)"))
                  .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
                  .withColumns({"left": F.least("own", "_other"), "right": F.greatest("own", "_other")}))
         keys = ["gram", "left", "right"]
