@@ -144,7 +144,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", tex
     """The rows of ``docs``, each as often as the mix takes its words, to the nearest whole number."""
     text = F.col(f"`{text_col}`")
     times = mix.select(F.struct("id", "source", "text_hash").alias("_key"),
-                       F.round(F.col("taken") / (F.col("size") * F.col("copies"))).cast("int").alias("_times")
+                       F.round(F.try_divide("taken", F.col("size") * F.col("copies"))).cast("int").alias("_times")
                        ).filter("_times > 0")
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
                    F.xxhash64(text).alias("text_hash"))
