@@ -25,8 +25,6 @@ from orderflow.operators.ordered import SUM, time_block, with_running, with_sess
 CALL_BLOCK_SECONDS = 3600
 # Lifetime of an idle counter session, in seconds.
 COUNTER_IDLE_SECONDS = 3600
-# Relative standard deviation of the HyperLogLog++ estimates (1%).
-APPROX_RSD = 0.01
 # log2 of the buckets of the stored HLL sketches (about 0.8% error).
 SKETCH_LG_K = 14
 
@@ -249,10 +247,10 @@ def set_add_flags(writes: DataFrame) -> DataFrame:
 
 # Distinct-count sketches -------------------------------------------------------
 
-def distinct_members(writes: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members added per sketch key."""
+def distinct_members(writes: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HLL estimate (near exact for small sets) of distinct members added per sketch key."""
     return ops(writes, "pfadd").groupBy("key").agg(
-        F.approx_count_distinct("member", rsd).cast("double").alias("approx_members"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("member", lg_k)).cast("double").alias("approx_members"))
 
 
 def daily_sketches(writes: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

@@ -205,7 +205,7 @@ def department_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_distinct_buyers_approx(spark: SparkSession, base: str) -> DataFrame:
     return paid_order_lines_frame(spark, base).groupBy("brand_id").agg(
-        F.approx_count_distinct("consumer_id", 0.01).cast("double").alias("approx_buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("consumer_id", 14)).cast("double").alias("approx_buyers"),
         F.count(F.lit(1)).alias("lines"))
 
 

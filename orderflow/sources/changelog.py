@@ -37,7 +37,7 @@ DETAIL_FIELDS = (
 def envelope_schema(data_fields: tuple[str, ...]) -> T.StructType:
     """The declared schema of a change message; unknown fields are ignored."""
     return T.StructType([
-        T.StructField("tp", T.StringType()),
+        T.StructField("tp", T.VariantType()),
         T.StructField("es", T.StringType()),
         T.StructField("data", T.StructType([T.StructField(f, T.StringType()) for f in data_fields])),
         T.StructField("updata", T.MapType(T.StringType(), T.StringType(), True)),
@@ -45,18 +45,22 @@ def envelope_schema(data_fields: tuple[str, ...]) -> T.StructType:
     ])
 
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parse_once(landed: DataFrame, parsed: Column, name: str = "m") -> DataFrame:
     """Add ``parsed`` (a ``from_json`` result) as a column, computed once per row.
 
+    It is NULL where ``value`` is not exactly one JSON document.
+
     Filters on the parsed fields would otherwise be pushed below the
     projection with ``from_json`` substituted into every field reference, so
     each message would be parsed once per rule. A one-element ``explode`` is a
     generator, which filters on its output are not pushed through.
     """
-    return landed.select("*", F.explode(F.array(parsed)).alias(name))
+    # Text after the object, or a second one, makes the array invalid or longer.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    return landed.select("*", F.explode(F.array(F.when(single, parsed))).alias(name))
 
 
 def _decode(landed: DataFrame, data_fields: tuple[str, ...]) -> DataFrame:
@@ -69,7 +73,8 @@ def _envelope_reason() -> Column:
     return (
         F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty message"))
         .when(m.isNull() | m[CORRUPT].isNotNull(), F.lit("malformed JSON"))
-        .when(m["tp"].isNull(), F.lit("tp missing"))
+        .when(m["tp"].isNull() | F.is_variant_null(m["tp"]), F.lit("tp missing"))
+        .when(F.schema_of_variant(m["tp"]) != "STRING", F.lit("tp not a string"))
         .when(m["data"].isNull(), F.lit("data missing"))
         .when(F.coalesce(m["data"]["order_id"], F.lit("")) == "", F.lit("order_id missing or empty"))
     )
@@ -85,7 +90,7 @@ def decode_header_changes(landed: DataFrame) -> DataFrame:
     reason = _envelope_reason().when(modify_ts.isNull(), F.lit("modify_time not yyyy-MM-dd HH:mm:ss"))
     return d.select(
         "log_offset", "arrived_at", "value",
-        F.col("m.tp").alias("tp"), F.col("m.es").alias("es"),
+        F.try_variant_get("m.tp", "$", "string").alias("tp"), F.col("m.es").alias("es"),
         *[F.col(f"m.data.{f}").alias(f) for f in HEADER_FIELDS],
         F.col("m.updata").alias("updata"),
         modify_ts.alias("modify_ts"),
@@ -119,7 +124,7 @@ def decode_detail_changes(landed: DataFrame) -> DataFrame:
     }
     return d.select(
         "log_offset", "arrived_at", "value",
-        F.col("m.tp").alias("tp"), F.col("m.es").alias("es"),
+        F.try_variant_get("m.tp", "$", "string").alias("tp"), F.col("m.es").alias("es"),
         *[typed.get(f, data[f]).alias(f) for f in DETAIL_FIELDS],
         F.col("m.updata").alias("updata"),
         modify_ts.alias("modify_ts"),

@@ -25,7 +25,7 @@ FEED_FIELDS = ("order_id", "sub_order_id", "pay_time", "bus_type", "cid1", "tota
 FEED_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in FEED_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 PAID_LINE_COLUMNS = (
     "log_offset", "arrived_at", "order_id", "sub_order_id", "pay_time", "pay_hour",

@@ -1,12 +1,15 @@
 """Sinks: quarantine tables, published messages and keyed (upserted) tables.
 
-A keyed table is a folder of immutable versions ``v=<n>``. Writing a version
-stages the files under ``_staging`` and renames the folder into place, so a
-reader only ever sees whole versions, and a version that already exists is
-not written again: replaying a micro-batch or a run with the same version
-number changes nothing. Reading takes, per key, the row of the highest version
-and drops keys whose last row is a removal. This is merge-on-read: each upsert
-writes only the changed keys, whatever the table's size.
+A keyed table is a folder of immutable versions ``v=<n>``. A write stages its
+files and renames the folder to the next free version, so a reader only ever
+sees whole versions and concurrent writers get versions of their own. Each
+version carries the mark of the writer and batch that made it: replaying a
+batch changes nothing, while equal batch numbers of different writers (a
+backfill and a stream, or two checkpoints) never stand for each other.
+
+Reading takes, per key, the row of the highest version and drops keys whose
+last row is a removal. This is merge-on-read: each upsert writes only the
+changed keys, whatever the table's size.
 
 Compaction writes the merged rows up to version ``n`` as ``base=<n>``; readers
 then start from the newest base and read only the versions after it, so the
@@ -15,6 +18,7 @@ cost of a read stays bounded however many versions a stream has committed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,23 +45,37 @@ def write_quarantine(rejects: DataFrame, folder: str) -> str:
     return folder
 
 
-def commit_folder(spark: SparkSession, write, target: str, staging_root: str) -> bool:
-    """Run ``write(path)`` into a staging folder, then rename it to ``target``.
+def move_new(spark: SparkSession, source: str, target: str) -> str:
+    """Rename a folder to ``target`` unless that exists; returns where the folder is now.
 
-    Readers see the whole folder or nothing. Returns False, writing nothing,
-    when ``target`` is already committed.
+    A rename to an existing folder moves into it. Staged folders have hidden
+    names, so readers of the other folder don't see one that arrives there.
     """
-    if path_exists(spark, target):
-        return False
-    staging = f"{staging_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    write(staging)
-    src, fs = _fs(spark, staging)
+    src, fs = _fs(spark, source)
     dst, _ = _fs(spark, target)
+    if fs.exists(dst):
+        return source
+    inside = f"{target}/{src.getName()}"
     if not fs.rename(src, dst):
-        if path_exists(spark, target):
-            return False
+        if fs.exists(dst):
+            return source
         raise RuntimeError(f"could not commit {target}")
-    return True
+    return inside if path_exists(spark, inside) else target
+
+
+def stage_folder(write, root: str) -> str:
+    staging = f"{root.rstrip('/')}/_staging/_{uuid.uuid4().hex}"
+    write(staging)
+    return staging
+
+
+def commit_folder(spark: SparkSession, write, target: str, staging_root: str) -> bool:
+    """Run ``write(path)`` into a staging folder, then rename it to ``target``.
+
+    Readers see the whole folder or nothing. Returns False when ``target`` is
+    already committed, by an earlier run or by another writer meanwhile.
+    """
+    return not path_exists(spark, target) and move_new(spark, stage_folder(write, staging_root), target) == target
 
 
 def publish_json(messages: DataFrame, folder: str, key: str | None = None, partitions: int | None = None,
@@ -107,24 +125,34 @@ class KeyedTable:
     def bases(self) -> list[int]:
         return self._numbered("base")
 
-    def next_version(self) -> int:
-        v = self.versions()
-        return (v[-1] + 1) if v else 0
+    def version_of(self, batch: int | str, writer: str = "") -> int | None:
+        """The version that a writer's batch made, if it is committed."""
+        pattern, fs = _fs(self.spark, f"{self.root}/{VERSION}=*/{self._mark(batch, writer)}")
+        found = fs.globStatus(pattern)
+        return int(found[0].getPath().getParent().getName().split("=", 1)[1]) if found else None
+
+    def committed(self, batch: int | str, writer: str = "") -> DataFrame:
+        """The rows of a committed batch, removals included."""
+        return self.spark.read.parquet(f"{self.root}/{VERSION}={self.version_of(batch, writer)}")
 
-    def _commit(self, data: DataFrame, target: str) -> bool:
-        return commit_folder(self.spark, lambda path: data.write.mode("errorifexists").parquet(path),
-                             target, self.root)
+    @staticmethod
+    def _mark(batch: int | str, writer: str) -> str:
+        return "_made-" + hashlib.sha1(f"{writer}\n{batch}".encode()).hexdigest()
 
-    def write(self, rows: DataFrame, version: int, removed: DataFrame | None = None,
-              removed_flag: str | None = None) -> bool:
-        """Commit ``rows`` (upserts) and ``removed`` (keys to delete) as one version.
+    def write(self, rows: DataFrame, batch: int | str, removed: DataFrame | None = None,
+              removed_flag: str | None = None, writer: str = "") -> bool:
+        """Commit ``rows`` (upserts) and ``removed`` (keys to delete) as the next version.
+
+        ``batch`` names the write among those of ``writer``.
 
         Alternatively ``removed_flag`` names a boolean column of ``rows`` that
         marks removals, which keeps the commit a single pass over ``rows`` (a
         micro-batch is then computed once). Returns False, writing nothing,
-        when the version is already committed. Every ``compact_every``
+        when that batch of the writer is already committed. Every ``compact_every``
         versions the table is compacted.
         """
+        if self.version_of(batch, writer) is not None:
+            return False
         if removed_flag:
             data = rows.withColumn(REMOVED, F.coalesce(F.col(removed_flag), F.lit(False)))
             if removed_flag != REMOVED:
@@ -137,15 +165,23 @@ class KeyedTable:
                 if c not in self.keys:
                     tomb = tomb.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
             data = data.unionByName(tomb.withColumn(REMOVED, F.lit(True)))
-        done = self._commit(data, f"{self.root}/{VERSION}={version}")
-        if done and self.compact_every and version > 0 and version % self.compact_every == 0:
+        place = stage_folder(lambda path: data.write.mode("errorifexists").parquet(path), self.root)
+        mark, fs = _fs(self.spark, f"{place}/{self._mark(batch, writer)}")
+        fs.create(mark).close()
+        version, target = -1, None
+        while place != target:  # another writer may take the version first
+            version = max([version, *self.versions()]) + 1
+            target = f"{self.root}/{VERSION}={version}"
+            place = move_new(self.spark, place, target)
+        if self.compact_every and version > 0 and version % self.compact_every == 0:
             self.compact()
-        return done
+        return True
 
-    def _latest(self) -> DataFrame:
+    def _latest(self, newest: int | None = None) -> DataFrame:
         bases = self.bases()
         base = bases[-1] if bases else None
-        paths = [f"{self.root}/{VERSION}={v}" for v in self.versions() if base is None or v > base]
+        paths = [f"{self.root}/{VERSION}={v}" for v in self.versions()
+                 if (base is None or v > base) and (newest is None or v <= newest)]
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self.root}/base={base}").withColumn(VERSION, F.lit(base)))
@@ -165,4 +201,6 @@ class KeyedTable:
         versions = self.versions()
         if not versions:
             return False
-        return self._commit(self.read().withColumn(REMOVED, F.lit(False)), f"{self.root}/base={versions[-1]}")
+        rows = self._latest(versions[-1]).filter(~F.col(REMOVED))
+        return commit_folder(self.spark, lambda path: rows.write.mode("errorifexists").parquet(path),
+                             f"{self.root}/base={versions[-1]}", self.root)

@@ -27,14 +27,17 @@ from orderflow.sources import feed
 from orderflow.sources.sinks import KeyedTable
 
 ORDER_BUCKETS = 64
-COPY_HORIZON = "10 minutes"
+# How long a landed message is remembered, from when the stream first read it.
+COPY_HORIZON = "24 hours"
 
 
 def bucketed_hour_state(landed: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
     """Streaming per-(hour, bucket) order sets, revenue and units."""
-    lines = counted_sales(feed.paid_lines(feed.decode_paid_lines(landed)))
-    lines = (lines.withWatermark("arrived_at", COPY_HORIZON)
-             .dropDuplicatesWithinWatermark(["log_offset"]))
+    # The watermark follows the time of reading, which no message can be behind:
+    # late lines are counted, and only markers of old messages are forgotten.
+    messages = (landed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", COPY_HORIZON)
+                .dropDuplicatesWithinWatermark(["log_partition", "log_offset"]))
+    lines = counted_sales(feed.paid_lines(feed.decode_paid_lines(messages)))
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     return lines.groupBy("pay_hour", bucket.alias("bucket")).agg(
         F.size(F.collect_set("order_id")).cast("long").alias("orders"),
@@ -42,19 +45,18 @@ def bucketed_hour_state(landed: DataFrame, buckets: int = ORDER_BUCKETS) -> Data
         F.sum("buy_count").alias("units"))
 
 
-def commit_hours(batch: DataFrame, batch_id: int, buckets_table: KeyedTable, hours_table: KeyedTable) -> None:
+def commit_hours(batch: DataFrame, batch_id: int, buckets_table: KeyedTable, hours_table: KeyedTable,
+                 writer: str) -> None:
     """Upsert the changed buckets, then the absolute totals of the touched hours."""
-    version = batch_id + 1
-    buckets_table.write(batch, version)
-    committed = batch.sparkSession.read.parquet(f"{buckets_table.root}/v={version}")
-    touched = committed.select("pay_hour").distinct()
+    buckets_table.write(batch, batch_id, writer=writer)
+    touched = buckets_table.committed(batch_id, writer).select("pay_hour").distinct()
     totals = (buckets_table.read().join(touched, "pay_hour", "left_semi")
               .groupBy("pay_hour").agg(
                   F.sum("orders").alias("total_order_num"),
                   F.sum("sale").cast(TOTAL_MONEY).alias("total_sale"),
                   F.sum("units").alias("item_buy_num"))
               .withColumn("create_time", wall_clock_text()))
-    hours_table.write(totals.select(*HOUR_SALE_COLUMNS), version)
+    hours_table.write(totals.select(*HOUR_SALE_COLUMNS), batch_id, writer=writer)
 
 
 def start_hourly_sales(landed: DataFrame, hours_table: KeyedTable, buckets_table: KeyedTable,
@@ -67,7 +69,7 @@ def start_hourly_sales(landed: DataFrame, hours_table: KeyedTable, buckets_table
     """
     writer = (bucketed_hour_state(landed, buckets).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: commit_hours(df, bid, buckets_table, hours_table)))
+              .foreachBatch(lambda df, bid: commit_hours(df, bid, buckets_table, hours_table, checkpoint)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     with state_partitions(landed.sparkSession, partitions):
         return writer.start()

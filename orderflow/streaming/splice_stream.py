@@ -81,13 +81,13 @@ def paid_order_lines_stream(pairs: DataFrame, kv: DataFrame, ttl_seconds: int =
         *project.PAID_ORDER_LINE_COLUMNS)
 
 
-def commit_lines(lines_table: sinks.KeyedTable, topic_folder: str, partitions: int = 32):
+def commit_lines(lines_table: sinks.KeyedTable, topic_folder: str, writer: str, partitions: int = 32):
     """``foreachBatch`` body: commit the batch's lines, then publish them once."""
     def commit(batch: DataFrame, batch_id: int) -> None:
-        lines_table.write(batch, batch_id)
+        lines_table.write(batch, batch_id, writer=writer)
         target = f"{topic_folder}/batch={batch_id}"
         if not sinks.path_exists(batch.sparkSession, target):
-            committed = batch.sparkSession.read.parquet(f"{lines_table.root}/v={batch_id}")
+            committed = lines_table.committed(batch_id, writer)
             fields = [F.col(c).cast("string").alias(c) for c in project.PAID_ORDER_LINE_COLUMNS]
             messages = committed.select("order_id", F.to_json(F.struct(*fields)).alias("value"))
             sinks.publish_json(messages, target, key="order_id", partitions=partitions, staging_root=topic_folder)
@@ -127,7 +127,7 @@ def start_lines(pairs: DataFrame, kv: DataFrame, lines_table: sinks.KeyedTable,
     """
     writer = (paid_order_lines_stream(pairs, kv).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(commit_lines(lines_table, topic_folder)))
+              .foreachBatch(commit_lines(lines_table, topic_folder, checkpoint)))
     with state_partitions(pairs.sparkSession, partitions):
         return _trigger(writer, available_now, processing_time).start()
 

@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from datetime import timedelta
 
-from conftest import data_dir
+from compare import data_dir
 from orderflow.plans import metrics, splice
 
 
