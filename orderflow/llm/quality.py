@@ -33,6 +33,8 @@ SAMPLE_ROWS = 8000
 WORD_TERMS = 3000
 SHAPE_TERMS = 1000
 DIMENSIONS = 48
+# Text whose word vectors are gathered at a time.
+FEATURE_BYTES = 1 << 20
 # Non-zero entries of a term's index vector, and neighbours on each side.
 INDEX_ENTRIES = 6
 WINDOW = 2
@@ -161,7 +163,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     target = rows.column("label").to_numpy().astype(float)
     batch = index_words(rows.column("text").to_pylist(), cased_words)
     terms, vectors = learn_terms(batch)
-    table = features(batch, terms, vectors)
+    del batch
+    table = np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *(
+        features(index_words(part.column("text").to_pylist(), cased_words), terms, vectors)
+        for run in rows.to_batches() for part in slices(run, "text", FEATURE_BYTES))])
     centre, spread = (table.mean(axis=0), table.std(axis=0) + 1e-6) if len(table) else (0.0, 1.0)
     table = (table - centre) / spread
     aside = np.arange(len(table)) % CALIBRATION_FOLD == CALIBRATION_FOLD - 1
