@@ -69,9 +69,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, piece_model()), piece_model())
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    coded = sentence_pieces.encode_pieces(docs, piece_model(), exact_col="exact")
+    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "exact")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Encoding texts into the ids of a SentencePiece vocabulary, and back.
 
 The segmentation is the one with the best sum of piece scores, found by the
-automaton of :mod:`orderflow.llm.pieces` once per distinct word of a batch.
-Encoding loses nothing: ``decode_pieces`` returns every text exactly, with its
-white space, unknown characters and literal word-start marks.
+automaton of :mod:`orderflow.llm.pieces` once per distinct word of a run of
+texts. Encoding loses nothing: ``decode_pieces`` returns every text exactly,
+with its white space, unknown characters and literal word-start marks.
 
 A null text has null ids; an empty text has one id, that of a lone word start.
 """
@@ -13,64 +13,89 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderflow.llm.pieces import PieceVocabulary
-from orderflow.llm.words import CHUNK_BYTES, index_words
+from orderflow.llm.words import index_words, slices
 
+# Text encoded at once; its arrays take about thirty times as much.
+ENCODE_BYTES = 1 << 20
 
-def _runs(texts: pd.Series, limit: int = CHUNK_BYTES) -> Iterator[pd.Series]:
-    """Runs of texts with about ``limit`` characters each."""
-    if len(texts):
-        run = texts.str.len().fillna(0).cumsum() // limit
-        for _, part in texts.groupby(run.to_numpy(), sort=False):
-            yield part
 
-
-def encode_texts(texts: pd.Series, vocabulary: PieceVocabulary) -> list[np.ndarray | None]:
+def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.ListArray:
     """The ids of each text; a word is what follows a space or the start."""
-    found: list[np.ndarray | None] = []
-    for part in _runs(texts):
-        missing = part.isna().tolist()
-        batch = index_words([None if gone else " " + text for text, gone in zip(part, missing)],
+    ids, sizes = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", ENCODE_BYTES):
+        batch = index_words([None if text is None else " " + text for text in part.column("text").to_pylist()],
                             lambda text: text[1:].split(" "))
-        ids, starts = vocabulary.encode([b" " + word.encode() for word in batch.words])
+        found, starts = vocabulary.encode([b" " + word.encode() for word in batch.words])
         # Each occurrence of a word copies the word's run of ids.
-        sizes = np.diff(starts)[batch.codes]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        all_ids = ids[np.arange(ends[-1]) + np.repeat(starts[batch.codes] - ends[:-1], sizes)]
-        cuts = ends[batch.starts]
-        found += [None if gone else all_ids[a:b] for a, b, gone in zip(cuts, cuts[1:], missing)]
-    return found
+        runs = np.diff(starts)[batch.codes]
+        ends = np.concatenate([[0], np.cumsum(runs)])
+        ids.append(found[np.arange(ends[-1]) + np.repeat(starts[batch.codes] - ends[:-1], runs)])
+        sizes.append(np.diff(ends[batch.starts]))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of every text; a column already named ``ids_col`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(PieceVocabulary.load(model_path))
+def spellings(vocabulary: PieceVocabulary) -> pa.BinaryArray:
+    """The bytes that each id stands for."""
+    spelling = np.full(int(max(vocabulary.ids.max(), vocabulary.byte_ids.max())) + 1, b"", dtype=object)
+    spelling[vocabulary.ids[1:]] = vocabulary.pieces
+    spelling[vocabulary.byte_ids] = [bytes([b]) for b in range(256)]
+    return pa.array(spelling, pa.binary())
+
+
+def decode_ids(ids: pa.ListArray, spelling: pa.BinaryArray) -> pa.StringArray:
+    """The text that each list of ids spells, without the space before its first word."""
+    flat = ids.flatten()
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    sizes = pc.binary_length(spelling).to_numpy()[flat.to_numpy()]
+    starts = np.concatenate([[0], np.cumsum(sizes)])[ends]
+    spelt = np.frombuffer(pc.take(spelling, flat).buffers()[2] or b"", dtype=np.uint8)[:starts[-1]]
+    filled = np.diff(starts) > 0
+    kept = np.delete(spelt, starts[:-1][filled])
+    offsets = (starts - np.concatenate([[0], np.cumsum(filled)])).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.string(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
+def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids",
+                  exact_col: str | None = None) -> DataFrame:
+    """Add the piece ids of every text; a column already named ``ids_col`` is replaced.
+
+    With ``exact_col``, the ids are decoded again in the same task, and that
+    column says whether they give the text back.
+    """
+    vocabulary = PieceVocabulary.load(model_path)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, spellings(vocabulary)))
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(encode_texts(texts, shared.value), dtype=object)
+            yield encode_texts(texts, shared.value[0])
 
-    return docs.withColumn(ids_col, encode(F.col(f"`{text_col}`")))
+    def encode_and_check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = encode_texts(texts, shared.value[0])
+            exact = pc.fill_null(pc.equal(decode_ids(ids, shared.value[1]), texts), True)
+            yield pa.StructArray.from_arrays([ids, exact], ["ids", "exact"])
+
+    text = F.col(f"`{text_col}`")
+    if exact_col is None:
+        return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(text))
+    coded = F.arrow_udf(encode_and_check, "struct<ids: array<int>, exact: boolean>")(text)
+    return docs.withColumns({ids_col: coded["ids"], exact_col: coded["exact"]})
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that the piece ids spell; null ids give a null text."""
-    vocabulary = PieceVocabulary.load(model_path)
-    spelling = np.full(int(max(vocabulary.ids.max(), vocabulary.byte_ids.max())) + 1, b"", dtype=object)
-    spelling[vocabulary.ids[1:]] = vocabulary.pieces
-    spelling[vocabulary.byte_ids] = [bytes([b]) for b in range(256)]
-    shared = docs.sparkSession.sparkContext.broadcast(spelling)
+    shared = docs.sparkSession.sparkContext.broadcast(spellings(PieceVocabulary.load(model_path)))
 
-    @F.pandas_udf(T.StringType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pd.Series([None if row is None else b"".join(shared.value[row])[1:].decode() for row in ids],
-                            dtype=object)
+            yield decode_ids(ids, shared.value)
 
-    return docs.withColumn(text_col, decode(F.col(f"`{ids_col}`")))
+    return docs.withColumn(text_col, F.arrow_udf(decode, "string")(F.col(f"`{ids_col}`")))

@@ -79,6 +79,9 @@ def test_pieces_decode_exactly(docs, none):
     rows = coded.collect()
     assert all(r.text == r.decoded for r in rows)
     assert all((r.text is None) == (r.piece_ids is None) for r in rows)
+    checked = sentence_pieces.encode_pieces(docs, piece_model(), exact_col="score").collect()
+    assert all(r.score is True for r in checked)
+    assert sorted(str(r.piece_ids) for r in checked) == sorted(str(r.piece_ids) for r in rows)
     assert sentence_pieces.encode_pieces(none, piece_model()).count() == 0
 
 
