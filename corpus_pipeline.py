@@ -47,9 +47,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Add the piece ids of every text, and whether they decode to it."""
-    coded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs, piece_model()), piece_model(),
-                                          text_col="_decoded")
-    return coded.withColumn("exact", F.col("_decoded").eqNullSafe(F.col("text"))).drop("_decoded")
+    return sentence_pieces.encode_pieces(docs, piece_model(), exact_col="exact")
 
 
 STAGES = [
