@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,8 @@ SAMPLE_ROWS = 8000
 WORD_TERMS = 3000
 SHAPE_TERMS = 1000
 DIMENSIONS = 48
-# Text whose word vectors are gathered at a time.
-FEATURE_BYTES = 1 << 20
+# Text of the training sample that is read into words at a time.
+SAMPLE_BYTES = 1 << 20
 # Non-zero entries of a term's index vector, and neighbours on each side.
 INDEX_ENTRIES = 6
 WINDOW = 2
@@ -93,28 +93,33 @@ def features(batch: WordBatch, terms: dict[bytes, int], vectors: np.ndarray) ->
     return out
 
 
-def learn_terms(batch: WordBatch) -> tuple[dict[bytes, int], np.ndarray]:
-    """Choose the terms and add up the index vectors around each of them."""
-    uses = np.bincount(batch.codes, minlength=len(batch.words))
-    frequent = [i for i in np.argsort(-uses, kind="stable")[:WORD_TERMS].tolist() if uses[i] > 1]
+def learn_terms(parts: Callable[[], Iterator[WordBatch]]) -> tuple[dict[bytes, int], np.ndarray]:
+    """Choose the terms and add up the index vectors around each of them.
+
+    ``parts`` gives the sample twice, some texts at a time.
+    """
+    uses: Counter = Counter()
+    for batch in parts():
+        uses.update(dict(zip(batch.words, np.bincount(batch.codes, minlength=len(batch.words)).tolist())))
     shapes: Counter = Counter()
-    for word, k in zip(batch.words, uses.tolist()):
+    for word, k in uses.items():
         shapes[word_shape(word)] += k
-    names = [batch.words[i] for i in frequent] + [s for s, _ in shapes.most_common(SHAPE_TERMS)]
+    names = [w for w, k in uses.most_common(WORD_TERMS) if k > 1] + [s for s, _ in shapes.most_common(SHAPE_TERMS)]
     terms = {name: i for i, name in enumerate(names, 1)}
     draw = np.random.default_rng(7)
     index = np.zeros((len(terms) + 1, DIMENSIONS))
     for row in index[1:]:
         row[draw.choice(DIMENSIONS, INDEX_ENTRIES, replace=False)] = draw.choice([-1.0, 1.0], INDEX_ENTRIES)
-    term, texts = term_numbers(batch.words, terms)[batch.codes], batch.texts()
     vectors = index.copy()
-    for step in range(1, WINDOW + 1):
-        together = texts[step:] == texts[:-step]
-        left, right = term[:-step][together], term[step:][together]
-        pair, count = np.unique(left * len(index) + right, return_counts=True)
-        left, right = pair // len(index), pair % len(index)
-        np.add.at(vectors, left, index[right] * count[:, None])
-        np.add.at(vectors, right, index[left] * count[:, None])
+    for batch in parts():
+        term, texts = term_numbers(batch.words, terms)[batch.codes], batch.texts()
+        for step in range(1, WINDOW + 1):
+            together = texts[step:] == texts[:-step]
+            left, right = term[:-step][together], term[step:][together]
+            pair, count = np.unique(left * len(index) + right, return_counts=True)
+            left, right = pair // len(index), pair % len(index)
+            np.add.at(vectors, left, index[right] * count[:, None])
+            np.add.at(vectors, right, index[left] * count[:, None])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     return terms, vectors.astype(np.float32)
 
@@ -161,12 +166,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # The drawn labels are bounded by sample_rows.
     rows = texts.join(F.broadcast(drawn), "id").select("id", "text", "label").toArrow().sort_by("id")
     target = rows.column("label").to_numpy().astype(float)
-    batch = index_words(rows.column("text").to_pylist(), cased_words)
-    terms, vectors = learn_terms(batch)
-    del batch
-    table = np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *(
-        features(index_words(part.column("text").to_pylist(), cased_words), terms, vectors)
-        for run in rows.to_batches() for part in slices(run, "text", FEATURE_BYTES))])
+
+    def parts() -> Iterator[WordBatch]:
+        for run in rows.to_batches():
+            for part in slices(run, "text", SAMPLE_BYTES):
+                yield index_words(part.column("text").to_pylist(), cased_words)
+
+    terms, vectors = learn_terms(parts)
+    table = np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *(features(part, terms, vectors) for part in parts())])
     centre, spread = (table.mean(axis=0), table.std(axis=0) + 1e-6) if len(table) else (0.0, 1.0)
     table = (table - centre) / spread
     aside = np.arange(len(table)) % CALIBRATION_FOLD == CALIBRATION_FOLD - 1
