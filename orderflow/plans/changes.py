@@ -134,17 +134,19 @@ def order_payment_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per hour of payment: orders paid, how many were paid on insert, and seconds from insert to payment.
 
     One aggregate per order finds its first insert and its first "just paid"
-    change, then one per hour of that payment.
+    change (an INSERT before an UPDATE of the same second), then one per hour
+    of that payment. Orders without a usable INSERT count as paid, but have no
+    latency.
     """
     changes = changelog.usable(decoded_headers(spark, base), changelog.HEADER_COLUMNS)
     per_order = changes.groupBy("order_id").agg(
         F.min(F.when(F.col("tp") == "INSERT", F.col("modify_ts"))).alias("created_ts"),
-        F.min(F.when(filters.is_paid_header(), F.col("modify_ts"))).alias("paid_ts"))
-    paid = per_order.filter(F.col("created_ts").isNotNull() & F.col("paid_ts").isNotNull())
+        F.min(F.when(filters.is_paid_header(), F.struct("modify_ts", "tp"))).alias("paid"))
+    paid = per_order.filter(F.col("paid").isNotNull()).select("created_ts", F.col("paid.modify_ts").alias("paid_ts"), "paid.tp")
     latency = F.unix_seconds("paid_ts") - F.unix_seconds("created_ts")
     return paid.groupBy(utc_hour_key("paid_ts").alias("pay_hour")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(latency == 0).alias("paid_on_insert"),
+        F.count_if(F.col("tp") == "INSERT").alias("paid_on_insert"),
         F.avg(latency).alias("avg_latency_seconds"),
         F.max(latency).alias("max_latency_seconds"))
 
@@ -339,13 +341,14 @@ WITH per_order AS (
   SELECT order_id,
          min(modify_ts) FILTER (WHERE tp = 'INSERT') AS created_ts,
          min(modify_ts) FILTER (WHERE (tp = 'UPDATE' AND coalesce(updata['pay_time'] = '', false))
-                                   OR (tp = 'INSERT' AND coalesce(pay_time <> '', false))) AS paid_ts
+                                   OR (tp = 'INSERT' AND coalesce(pay_time <> '', false))) AS paid_ts,
+         min(modify_ts) FILTER (WHERE tp = 'INSERT' AND coalesce(pay_time <> '', false)) AS paid_insert_ts
   FROM ({HEADER_CHANGE_PARSE_SQL}) GROUP BY order_id
 )
 SELECT strftime(paid_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS pay_hour, count(*) AS orders,
-       count(*) FILTER (WHERE epoch(paid_ts) = epoch(created_ts)) AS paid_on_insert,
+       count(*) FILTER (WHERE paid_ts = paid_insert_ts) AS paid_on_insert,
        avg(epoch(paid_ts) - epoch(created_ts)) AS avg_latency_seconds,
        CAST(max(epoch(paid_ts) - epoch(created_ts)) AS BIGINT) AS max_latency_seconds
-FROM per_order WHERE created_ts IS NOT NULL AND paid_ts IS NOT NULL
+FROM per_order WHERE paid_ts IS NOT NULL
 GROUP BY 1
 """

@@ -7,7 +7,7 @@ field names are other fields and are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,6 @@ from orderflow.sources.changelog import parse_once
 
 CORRUPT = "_corrupt_record"
 FEED_FIELDS = ("order_id", "sub_order_id", "pay_time", "bus_type", "cid1", "total_price", "buy_count")
-FEED_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in FEED_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
-)
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 PAID_LINE_COLUMNS = (
@@ -33,24 +30,39 @@ PAID_LINE_COLUMNS = (
 )
 
 
-def decode_paid_lines(landed: DataFrame) -> DataFrame:
-    """Every landed feed message with its typed fields and ``reason``.
+def _parsed(landed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Landed messages with their fields as text in the struct ``m``."""
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, CORRUPT)])
+    return parse_once(landed.select("log_offset", "arrived_at", "value"),
+                      F.from_json(F.col("value"), schema, JSON_OPTIONS))
 
-    ``reason`` is NULL for a usable line and names the failed rule otherwise.
-    """
-    m = F.from_json(F.col("value"), FEED_SCHEMA, JSON_OPTIONS)
-    d = parse_once(landed.select("log_offset", "arrived_at", "value"), m)
+
+def _reason() -> Column:
+    """Why the parsed message ``m`` cannot be used; NULL if it can."""
     line = F.col("m")
-    pay_ts = strict_utc_time(line["pay_time"])
-    reason = (
+    return (
         F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty message"))
         .when(line.isNull() | line[CORRUPT].isNotNull(), F.lit("malformed JSON"))
         .when(F.coalesce(line["order_id"], F.lit("")) == "", F.lit("order_id missing or empty"))
-        .when(pay_ts.isNull(), F.lit("pay_time not yyyy-MM-dd HH:mm:ss"))
+        .when(strict_utc_time(line["pay_time"]).isNull(), F.lit("pay_time not yyyy-MM-dd HH:mm:ss"))
         .when(~is_decimal_text(line["total_price"]), F.lit("total_price not a decimal number"))
         .when(~is_integer_text(line["buy_count"]), F.lit("buy_count not an integer"))
     )
-    return d.select(
+
+
+def usable_texts(landed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Usable messages as ``log_offset`` and a struct ``line`` with ``fields`` as they were sent."""
+    return _parsed(landed, fields).filter(_reason().isNull()).select(
+        "log_offset", F.struct(*[F.col(f"m.{f}").alias(f) for f in fields]).alias("line"))
+
+
+def decode_paid_lines(landed: DataFrame) -> DataFrame:
+    """Every landed feed message with its typed fields and ``reason``.
+
+    ``reason`` is NULL for a usable line and names the failed rule otherwise.
+    """
+    line = F.col("m")
+    return _parsed(landed, FEED_FIELDS).select(
         "log_offset", "arrived_at", "value",
         line["order_id"].alias("order_id"),
         line["sub_order_id"].alias("sub_order_id"),
@@ -60,7 +72,7 @@ def decode_paid_lines(landed: DataFrame) -> DataFrame:
         line["cid1"].alias("cid1"),
         line["total_price"].try_cast(MONEY).alias("total_price"),
         line["buy_count"].try_cast("bigint").alias("buy_count"),
-        reason.alias("reason"),
+        _reason().alias("reason"),
     )
 
 

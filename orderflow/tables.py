@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 HEADER_CHANGES = "header_changes"
 DETAIL_CHANGES = "detail_changes"
 PAID_LINE_FEED = "paid_line_feed"
+# A second paid-line topic, sent by another job for the orders of the change logs.
+ORDER_LINE_FEED = "order_line_feed"
 # The key-value snapshot holding the lookup dimensions.
 KV_SNAPSHOT = "kv_snapshot"
 # The log of keyed-metric write calls.

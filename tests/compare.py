@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("header_changes", "detail_changes", "paid_line_feed", "kv_snapshot", "metric_writes",
+TABLES = ("header_changes", "detail_changes", "paid_line_feed", "order_line_feed", "kv_snapshot", "metric_writes",
           "hour_sale_current")
 
 
