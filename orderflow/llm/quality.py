@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.vectors import matrix
 from orderflow.llm.words import WordBatch, index_words, slices
+from orderflow.session import stage
 
 # Labelled documents that a classifier is fitted on, at most (about, as they are drawn by hash).
 SAMPLE_ROWS = 8000
@@ -33,8 +34,10 @@ SAMPLE_ROWS = 8000
 WORD_TERMS = 3000
 SHAPE_TERMS = 1000
 DIMENSIONS = 48
-# Text of the training sample that is read into words at a time.
-SAMPLE_BYTES = 1 << 20
+# Parts that the training sample is worked on in.
+SAMPLE_PARTS = 16
+# Text that is read into words at a time.
+TEXT_BYTES = 1 << 20
 # Non-zero entries of a term's index vector, and neighbours on each side.
 INDEX_ENTRIES = 6
 WINDOW = 2
@@ -93,33 +96,68 @@ def features(batch: WordBatch, terms: dict[bytes, int], vectors: np.ndarray) ->
     return out
 
 
-def learn_terms(parts: Callable[[], Iterator[WordBatch]]) -> tuple[dict[bytes, int], np.ndarray]:
-    """Choose the terms and add up the index vectors around each of them.
+def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[WordBatch]:
+    """The words of the ``text`` column, some texts at a time."""
+    for batch in batches:
+        for part in slices(batch, "text", TEXT_BYTES):
+            yield index_words(part.column("text").to_pylist(), cased_words)
 
-    ``parts`` gives the sample twice, some texts at a time.
-    """
+
+def text_features(texts: pa.Array, terms: dict[bytes, int], vectors: np.ndarray) -> np.ndarray:
+    found = [features(batch, terms, vectors)
+             for batch in word_batches(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
+    return np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *found])
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a partition, with its shape."""
     uses: Counter = Counter()
-    for batch in parts():
+    for batch in word_batches(batches):
         uses.update(dict(zip(batch.words, np.bincount(batch.codes, minlength=len(batch.words)).tolist())))
-    shapes: Counter = Counter()
-    for word, k in uses.items():
-        shapes[word_shape(word)] += k
-    names = [w for w, k in uses.most_common(WORD_TERMS) if k > 1] + [s for s, _ in shapes.most_common(SHAPE_TERMS)]
-    terms = {name: i for i, name in enumerate(names, 1)}
+    yield pa.RecordBatch.from_pydict({
+        "word": pa.array(uses, pa.binary()), "shape": pa.array(map(word_shape, uses), pa.binary()),
+        "uses": pa.array(uses.values(), pa.int64())})
+
+
+def add_neighbours(batch: WordBatch, terms: dict[bytes, int], index: np.ndarray, vectors: np.ndarray) -> None:
+    """Add to each term's vector the index vectors of the terms around it."""
+    term, texts = term_numbers(batch.words, terms)[batch.codes], batch.texts()
+    for step in range(1, WINDOW + 1):
+        together = texts[step:] == texts[:-step]
+        left, right = term[:-step][together], term[step:][together]
+        pair, count = np.unique(left * len(index) + right, return_counts=True)
+        left, right = pair // len(index), pair % len(index)
+        np.add.at(vectors, left, index[right] * count[:, None])
+        np.add.at(vectors, right, index[left] * count[:, None])
+
+
+def learn_terms(sample: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """Choose the terms of the sample and add up the index vectors around each of them.
+
+    The driver gets the chosen terms, and one sum of vectors per part of the sample.
+    """
+    words = sample.select("text").mapInArrow(count_words, "word binary, shape binary, uses long")
+
+    def most_used(name: str, most: int, least: int) -> list[bytes]:
+        totals = words.groupBy(name).agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= least)
+        return [row[0] for row in totals.orderBy(F.desc("uses"), name).limit(most).collect()]
+
+    names = most_used("word", WORD_TERMS, 2) + most_used("shape", SHAPE_TERMS, 1)
+    terms = {bytes(name): i for i, name in enumerate(names, 1)}
     draw = np.random.default_rng(7)
     index = np.zeros((len(terms) + 1, DIMENSIONS))
     for row in index[1:]:
         row[draw.choice(DIMENSIONS, INDEX_ENTRIES, replace=False)] = draw.choice([-1.0, 1.0], INDEX_ENTRIES)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = np.zeros_like(index)
+        for batch in word_batches(batches):
+            add_neighbours(batch, terms, index, vectors)
+        yield pa.RecordBatch.from_pydict({"vectors": pa.array([vectors.tobytes()], pa.binary())})
+
     vectors = index.copy()
-    for batch in parts():
-        term, texts = term_numbers(batch.words, terms)[batch.codes], batch.texts()
-        for step in range(1, WINDOW + 1):
-            together = texts[step:] == texts[:-step]
-            left, right = term[:-step][together], term[step:][together]
-            pair, count = np.unique(left * len(index) + right, return_counts=True)
-            left, right = pair // len(index), pair % len(index)
-            np.add.at(vectors, left, index[right] * count[:, None])
-            np.add.at(vectors, right, index[left] * count[:, None])
+    for part in sample.select("text").mapInArrow(neighbours, "vectors binary").toLocalIterator():
+        vectors += np.frombuffer(part["vectors"]).reshape(index.shape)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     return terms, vectors.astype(np.float32)
 
@@ -163,17 +201,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     share = int(1_000_000 * min(1.0, sample_rows / max(n, 1)))
     drawn = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    # The drawn labels are bounded by sample_rows.
-    rows = texts.join(F.broadcast(drawn), "id").select("id", "text", "label").toArrow().sort_by("id")
-    target = rows.column("label").to_numpy().astype(float)
+    # The drawn labels are bounded by sample_rows, and so is all that is made of them.
+    sample = stage(texts.join(F.broadcast(drawn), "id").repartition(SAMPLE_PARTS), "quality_sample")
+    terms, vectors = learn_terms(sample)
 
-    def parts() -> Iterator[WordBatch]:
-        for run in rows.to_batches():
-            for part in slices(run, "text", SAMPLE_BYTES):
-                yield index_words(part.column("text").to_pylist(), cased_words)
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(text_features(texts, terms, vectors).tolist(), pa.list_(pa.float64()))
 
-    terms, vectors = learn_terms(parts)
-    table = np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *(features(part, terms, vectors) for part in parts())])
+    rows = sample.select("id", "label", F.xxhash64("text").alias("text_hash"),
+                         F.arrow_udf(measure, "array<double>")("text").alias("features")).toArrow()
+    rows = rows.sort_by([("id", "ascending"), ("text_hash", "ascending")])
+    target = rows.column("label").to_numpy().astype(float)
+    table = matrix(rows.column("features"))
     centre, spread = (table.mean(axis=0), table.std(axis=0) + 1e-6) if len(table) else (0.0, 1.0)
     table = (table - centre) / spread
     aside = np.arange(len(table)) % CALIBRATION_FOLD == CALIBRATION_FOLD - 1
@@ -187,22 +227,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return QualityModel(terms, vectors, centre, spread, layers, temperature)
 
 
-def score_texts(texts: list[str | None], model: QualityModel) -> np.ndarray:
-    table = features(index_words(texts, cased_words), model.terms, model.vectors)
-    return 1 / (1 + np.exp(-logits((table - model.centre) / model.spread, model.layers) / model.temperature))
-
-
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                   score_col: str = "quality_score") -> DataFrame:
     """Add the probability that a text is of good quality; a column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            column = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string(), from_pandas=True)})
-            yield pd.Series(np.concatenate(
-                [np.zeros(0), *(score_texts(part.column("text").to_pylist(), shared.value)
-                                for part in slices(column, "text"))]))
+            model = shared.value
+            table = (text_features(texts, model.terms, model.vectors) - model.centre) / model.spread
+            yield pa.array(1 / (1 + np.exp(-logits(table, model.layers) / model.temperature)), pa.float64())
 
-    return docs.withColumn(score_col, score(F.col(f"`{text_col}`")))
+    return docs.withColumn(score_col, F.arrow_udf(score, "double")(F.col(f"`{text_col}`")))
