@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 SMOOTHING = 0.1
 # Words are scored in parts of this many characters at most.
 WORD_PART = 200
+# Text that is read into words at a time.
+TEXT_BYTES = 1 << 20
 # A text counts as evidence of at most this many words, so that scores of long
 # texts stay informative.
 EVIDENCE_WORDS = 12
@@ -62,7 +64,7 @@ def learn_languages(docs: DataFrame, model_path: str, text_col: str = "text", la
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 words = index_words(part.column("text").to_pylist(), language_words)
                 ids, starts = shared.value.encode([b" " + w.encode() for w in words.words])
                 owner = np.repeat(np.arange(len(words.words)), np.diff(starts))
@@ -125,7 +127,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for texts in batches:
             langs, scores = [], [np.zeros(0)]
             column = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string(), from_pandas=True)})
-            for part in slices(column, "text"):
+            for part in slices(column, "text", TEXT_BYTES):
                 found, share = predict_batch(part.column("text").to_pylist(), shared.value)
                 langs += found
                 scores.append(share)
