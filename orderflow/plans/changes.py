@@ -26,14 +26,23 @@ def decoded_details(spark: SparkSession, base: str) -> DataFrame:
     return changelog.decode_detail_changes(read_table(spark, base, DETAIL_CHANGES))
 
 
+def quarantine(rejects: DataFrame, job: str) -> str:
+    """Write each rejected message once, below a fresh run folder of the job."""
+    return sinks.write_quarantine(rejects.dropDuplicates(["source", "log_offset"]), run_folder(rejects.sparkSession, job))
+
+
 def header_change_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Typed header changes, one per usable message."""
-    return landed.distinct_messages(changelog.usable(decoded_headers(spark, base), changelog.HEADER_COLUMNS))
+    """Typed header changes, one per usable message; the others go to a quarantine table."""
+    decoded = decoded_headers(spark, base)
+    quarantine(changelog.rejected(decoded, "header"), "header_change_parse")
+    return landed.distinct_messages(changelog.usable(decoded, changelog.HEADER_COLUMNS))
 
 
 def detail_change_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Typed order-line changes, one per usable message."""
-    return landed.distinct_messages(changelog.usable(decoded_details(spark, base), changelog.DETAIL_COLUMNS))
+    """Typed order-line changes, one per usable message; the others go to a quarantine table."""
+    decoded = decoded_details(spark, base)
+    quarantine(changelog.rejected(decoded, "detail"), "detail_change_parse")
+    return landed.distinct_messages(changelog.usable(decoded, changelog.DETAIL_COLUMNS))
 
 
 def change_log_rejects_frame(spark: SparkSession, base: str) -> DataFrame:

@@ -156,8 +156,8 @@ def paid_line_json_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def partition_of(key: str, partitions: int = TOPIC_PARTITIONS):
-    """A stable output partition from the key alone."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
+    """The output partition of a key: the one that ``repartition(partitions, key)`` publishes it to."""
+    return F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
 
 
 def keyed_partition_assign(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.metrics import distinct_members
+from orderflow.plans import changes, hourly, splice
 from orderflow.sources import changelog, feed, sinks
 from orderflow.streaming import hourly_stream
 
@@ -36,6 +37,23 @@ def test_strict_messages(spark):
     assert reasons[0] is None and all(reasons[1:])
 
 
+@pytest.mark.parametrize("plan, job, table, good", [
+    (changes, "detail_change_parse", "detail_changes", DETAIL), (hourly, "paid_line_parse", "paid_line_feed", LINE)])
+def test_parse_jobs_quarantine_what_they_leave_out(spark, tmp_path, monkeypatch, plan, job, table, good):
+    monkeypatch.setattr(plan, "run_folder", lambda spark, name: str(tmp_path / name))
+    rows = messages(spark, [json.dumps(good), "{", None])
+    rows.union(rows).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert [r.log_offset for r in getattr(plan, job)(spark, str(tmp_path)).collect()] == [0]
+    rejects = spark.read.parquet(str(tmp_path / job)).collect()
+    assert sorted(r.log_offset for r in rejects) == [1, 2] and all(r.reason for r in rejects)
+
+
+def test_reported_partition_is_the_published_one(spark):
+    keys = spark.range(500).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("order_id"))
+    placed = keys.repartition(32, "order_id").select(F.spark_partition_id().alias("at"), splice.partition_of("order_id", 32).alias("said"))
+    assert placed.filter("at <> said").count() == 0
+
+
 def test_writers_do_not_hide_each_other(spark, tmp_path):
     table = sinks.KeyedTable(spark, str(tmp_path / "t"), ["k"])
     row = lambda k, x: spark.createDataFrame([(k, x)], "k string, x int")
