@@ -202,14 +202,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     drawn = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     # The drawn labels are bounded by sample_rows, and so is all that is made of them.
-    sample = stage(texts.join(F.broadcast(drawn), "id").repartition(SAMPLE_PARTS), "quality_sample")
+    # Placed and sorted by id, so that sums are rounded alike in every run.
+    sample = stage(texts.join(F.broadcast(drawn), "id").withColumn("text_hash", F.xxhash64("text"))
+                   .repartition(SAMPLE_PARTS, "id").sortWithinPartitions("id", "text_hash"), "quality_sample")
     terms, vectors = learn_terms(sample)
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(text_features(texts, terms, vectors).tolist(), pa.list_(pa.float64()))
 
-    rows = sample.select("id", "label", F.xxhash64("text").alias("text_hash"),
+    rows = sample.select("id", "label", "text_hash",
                          F.arrow_udf(measure, "array<double>")("text").alias("features")).toArrow()
     rows = rows.sort_by([("id", "ascending"), ("text_hash", "ascending")])
     target = rows.column("label").to_numpy().astype(float)
