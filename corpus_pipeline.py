@@ -18,6 +18,8 @@ from orderflow.tables import read_table
 # Scores below which a document is turned away.
 LEAST_LANGUAGE_SCORE = 0.5
 LEAST_QUALITY_SCORE = 0.5
+# The column that says where in the mix a document begins.
+POSITION = "mix_position"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,13 +43,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take documents as often as the target weights of their sources ask for."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MOST))
+    """Take documents as often as the target weights of their sources ask for, in the order of the mix."""
+    mix = mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
+    return mixing.mixed_documents(docs, mix, position_col=POSITION)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Add the piece ids of every text, and whether they decode to it."""
-    return sentence_pieces.encode_pieces(docs, piece_model(), exact_col="exact")
+    """Add the piece ids of every text, and whether they decode to it; the order of the mix stays."""
+    return sentence_pieces.encode_pieces(mixing.in_order(docs, POSITION), piece_model(), exact_col="exact")
 
 
 STAGES = [

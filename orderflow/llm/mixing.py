@@ -8,7 +8,10 @@ stretch of the mix thus holds the sources in nearly their target shares.
 
 The block size grows with the mix, so the schedule has about ``SLOTS`` rows for
 any input. Sources whose points fall short of their target get the missing
-slots at the end, and the last slot of a source is cut to its target.
+slots spread evenly, and the last slot of a source is cut to its target.
+
+A position in the mix counts words: slots follow each other at the distance of
+a block, and a document begins where its first word stands in its slot.
 """
 
 from __future__ import annotations
@@ -99,19 +102,23 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, int]:
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("_turns") - 1)).alias("turn"))
     block = F.col("turn") % F.col("_blocks")
     last = (F.col("turn") == F.col("_turns") - 1) & (F.col("_rest") > 0)
+    # Where the turns of a source stand if they are spread evenly, each source at a phase of its own.
+    spread = F.floor((F.col("turn") + F.pmod(F.xxhash64("source_key"), F.lit(1000)) / 1000) / F.col("_turns") * count)
     filled = turns.join(ranked, ["source_key", "turn"], "left").select(
-        F.coalesce("slot", F.lit(count) + F.col("turn")).alias("slot"), "source_key", block.alias("block"),
+        F.coalesce("slot", spread).alias("slot"), "source_key", block.alias("block"),
         F.when(last, F.col("_rest") - block * size).otherwise(F.lit(size)).cast("long").alias("take"))
     return filled, size
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source", seed: int = 5) -> DataFrame:
-    """What the mix takes of each document.
+    """What the mix takes of each document, and where.
 
-    Returns ``id, source, text_hash, copies, size, source_size, target, taken``,
-    one row per different document: rows equal in id, source and text are one
-    document with ``copies`` rows, whose ``taken`` words count for all of them.
+    Returns ``id, source, text_hash, copies, size, source_size, target, taken,
+    positions``, one row per different document: rows equal in id, source and
+    text are one document with ``copies`` rows, whose ``taken`` words count for
+    all of them. ``positions`` names, in order and with a space between, each
+    position in the mix at which the document begins; it is empty if nothing is taken.
     Null and empty texts have no words and nothing is taken of them. A null
     source is a source of its own. The result does not depend on row order.
     """
@@ -131,22 +138,41 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
         F.expr(f"start div {size}"), F.expr(f"(start + words - 1) div {size}"))).alias("block"))
     begin = F.col("block") * size
     part = (F.least(F.col("start") + F.col("words"), begin + F.col("take")) - F.greatest("start", begin))
+    # The first word of a document is in one of its blocks, which each pass over the source takes once.
+    first = (F.col("start") >= begin) & (part > 0)
+    position = F.when(first, F.col("slot") * size + F.col("start") - begin)
     taken = (pieces.join(slots, ["source_key", "block"]).groupBy("source_key", "start")
-             .agg(F.sum(F.greatest(part, F.lit(0))).alias("taken")))
+             .agg(F.sum(F.greatest(part, F.lit(0))).alias("taken"),
+                  F.array_sort(F.collect_list(position)).cast("array<string>").alias("_positions")))
     return (stream.join(taken, ["source_key", "start"], "left")
             .join(targets.select("source_key", "source_size", "target"), "source_key")
             .select("id", "source", "text_hash", "copies", "size", "source_size", "target",
-                    F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")))
+                    F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
+                    F.when(F.col("size") > 0, F.concat_ws(" ", "_positions")).otherwise("").alias("positions")))
+
+
+def in_order(docs: DataFrame, position_col: str) -> DataFrame:
+    """Partition and sort rows by position, so that files in order of name hold them in order."""
+    return docs.repartitionByRange(F.col(f"`{position_col}`")).sortWithinPartitions(F.col(f"`{position_col}`"))
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source") -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes its words, to the nearest whole number."""
+                    source_col: str = "source", position_col: str | None = None) -> DataFrame:
+    """The rows of ``docs`` in the order of the mix.
+
+    Each is there as often as the mix takes its words, to the nearest whole
+    number. With ``position_col``, that column says where in the mix a row
+    begins; readers that do not keep the order of files can sort by it.
+    """
     text = F.col(f"`{text_col}`")
-    times = mix.select(F.struct("id", "source", "text_hash").alias("_key"),
-                       F.round(F.try_divide("taken", F.col("size") * F.col("copies"))).cast("int").alias("_times")
-                       ).filter("_times > 0")
+    times = F.round(F.try_divide("taken", F.col("size") * F.col("copies"))).cast("int")
+    places = mix.select(F.struct("id", "source", "text_hash").alias("_key"),
+                        F.slice(F.split("positions", " "), F.lit(1), times).cast("array<long>").alias("_positions")
+                        ).filter(F.size("_positions") > 0)
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
                    F.xxhash64(text).alias("text_hash"))
-    return (docs.withColumn("_key", key).join(times, "_key")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
+    name = position_col or "_position"
+    mixed = docs.withColumn("_key", key).join(places, "_key").withColumn(name, F.explode("_positions"))
+    columns = [c for c in docs.columns if c != name]
+    ordered = in_order(mixed.select(*[F.col(f"`{c}`") for c in columns], name), name)
+    return ordered if position_col else ordered.drop(name)

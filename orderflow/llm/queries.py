@@ -58,12 +58,13 @@ def languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words the weighted mix takes of every document."""
+    """How many words the weighted mix takes of every document, and at which positions it begins."""
     mix = mixing.mix_sources(read_table(spark, base, "documents"), MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
     row = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
     even = F.expr("taken div copies") + (F.col("row") <= F.col("taken") % F.col("copies")).cast("long")
     return mix.withColumn("row", row).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", even.alias("taken"), "source")
+        F.col("id").alias("doc_id"), "size", "source_size", "target", even.alias("taken"), "source",
+        "positions")
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:

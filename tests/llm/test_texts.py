@@ -194,3 +194,20 @@ def test_mix_meets_its_targets(docs, none):
     mixed = mixing.mixed_documents(docs, mixing.mix_sources(docs, [5, 2, 1], 1.5, 2.0))
     assert mixed.columns == docs.columns and max(Counter(r.doc_id for r in mixed.collect() if r.doc_id and r.doc_id > 3).values()) <= 2
     assert mixing.mix_sources(none, [5, 2, 1], 1.5, 2.0).count() == 0
+
+
+def test_every_stretch_of_the_mix_holds_the_target_shares(spark):
+    # Made-up texts of ten words from three sources.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(10)), "aabbbbbbcc"[i % 10]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    mix = mixing.mix_sources(df, [5, 2, 1], 1.0, 2.0)
+    share = {r.source: r.target / 30_000 for r in mix.select("source", "target").distinct().collect()}
+    mixed = mixing.mixed_documents(df, mix, position_col="at").collect()
+    assert [r["at"] for r in mixed] == sorted(r["at"] for r in mixed)
+    assert Counter(r.doc_id for r in mixed) == Counter(
+        {r.id: round(r.taken / r.size) for r in mix.collect() if round(r.taken / r.size)})
+    for start in range(0, len(mixed) - 200, 200):
+        found = Counter(r.source for r in mixed[start:start + 200])
+        assert all(abs(found[s] / 200 - share[s]) < 0.04 for s in share)
+    plain = mixing.mixed_documents(df, mix).collect()
+    assert [r.doc_id for r in plain] == [r.doc_id for r in mixed]
