@@ -120,13 +120,34 @@ class PieceVocabulary:
                 ends |= starts[i + 1, first:]
             yield i, np.arange(first, len(size)), longest[state[first:]], np.where(ends, i + 1 - begun[first:], 0)
 
+    def _last_pieces(self, size: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The last piece of each word's segmentation up to each position.
+
+        A negative number stands for a character of so many bytes.
+        """
+        shorter = self.automaton[2]
+        best = np.full((len(table) + 1, len(size)), -np.inf)
+        back = np.zeros((len(table) + 1, len(size)), dtype=np.int32)
+        best[0] = 0
+        for i, at, piece, char in self._steps(size, table):
+            ends = np.flatnonzero(char)
+            best[i + 1, at[ends]] = best[i + 1 - char[ends], at[ends]] + BYTES_SCORE
+            back[i + 1, at[ends]] = -char[ends]
+            while (live := np.flatnonzero(piece)).size:
+                at, piece = at[live], piece[live]
+                score = best[i + 1 - self.lengths[piece], at] + self.scores[piece]
+                better = score > best[i + 1, at]
+                best[i + 1, at[better]] = score[better]
+                back[i + 1, at[better]] = piece[better]
+                piece = shorter[piece]
+        return back
+
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The best-scoring segmentation of each word.
 
         Returns all ids one word after another, and where each word's start
         (one more entry than words). Of equal scores the longest last piece wins.
         """
-        shorter = self.automaton[2]
         owner, turn, token = [], [], []
         for i, word in enumerate(words):
             if len(word) > LONG_WORD:
@@ -136,20 +157,7 @@ class PieceVocabulary:
                 token.append(ids)
         short = [word if len(word) <= LONG_WORD else b"" for word in words]
         for places, size, table in self._groups(short, 2):
-            best = np.full((len(table) + 1, len(size)), -np.inf)
-            back = np.zeros((len(table) + 1, len(size)), dtype=np.int32)
-            best[0] = 0
-            for i, at, piece, char in self._steps(size, table):
-                ends = np.flatnonzero(char)
-                best[i + 1, at[ends]] = best[i + 1 - char[ends], at[ends]] + BYTES_SCORE
-                back[i + 1, at[ends]] = -char[ends]
-                while (live := np.flatnonzero(piece)).size:
-                    at, piece = at[live], piece[live]
-                    score = best[i + 1 - self.lengths[piece], at] + self.scores[piece]
-                    better = score > best[i + 1, at]
-                    best[i + 1, at[better]] = score[better]
-                    back[i + 1, at[better]] = piece[better]
-                    piece = shorter[piece]
+            back = self._last_pieces(size, table)
             at, end, step = np.arange(len(size)), size.copy(), 0
             while at.size:
                 piece = back[end, at]
@@ -174,8 +182,8 @@ class PieceVocabulary:
         counts = np.bincount(owners, minlength=len(words))
         return tokens[order], np.concatenate([[0], np.cumsum(counts)])
 
-    def _encode_long(self, word: bytes) -> np.ndarray:
-        """The segmentation that ``encode`` describes, for one word."""
+    def _last_pieces_long(self, word: bytes) -> list[int]:
+        """What ``_last_pieces`` describes, for one word."""
         move, longest, shorter = self.automaton
         shorter, lengths, scores = shorter.tolist(), self.lengths.tolist(), self.scores.tolist()
         best, back, state, begun = [0.0], [0], 0, 0
@@ -193,10 +201,15 @@ class PieceVocabulary:
                 piece = shorter[piece]
             best.append(top)
             back.append(choice)
+        return back
+
+    def _encode_long(self, word: bytes) -> np.ndarray:
+        """The segmentation that ``encode`` describes, for one word."""
+        back, lengths = self._last_pieces_long(word), self.lengths
         ids, end = [], len(word)
         while end:
             piece = back[end]
-            start = end - (lengths[piece] if piece > 0 else -piece)
+            start = end - (int(lengths[piece]) if piece > 0 else -piece)
             ids += [self.ids[piece]] if piece > 0 else self.byte_ids[list(word[start:end][::-1])].tolist()
             end = start
         return np.array(ids[::-1], dtype=np.int32)

@@ -1,11 +1,12 @@
 """Encoding texts into the ids of a SentencePiece vocabulary, and back.
 
-The segmentation is the one with the best sum of piece scores, found by the
-automaton of :mod:`orderflow.llm.pieces` once per distinct word of a run of
-texts. Encoding loses nothing: ``decode_pieces`` returns every text exactly,
+The segmentation is the vocabulary's own, by the order of its merges, found by
+:mod:`orderflow.llm.merges` once per distinct word of a run of texts. Only a
+literal word-start mark differs: it is written as bytes, where the vocabulary
+takes it for a space. Encoding loses nothing: ``decode_pieces`` returns every text exactly,
 with its white space, unknown characters and literal word-start marks.
 
-A null text has null ids; an empty text has one id, that of a lone word start.
+A null text has null ids; an empty text has none.
 """
 
 from __future__ import annotations
@@ -18,33 +19,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.pieces import PieceVocabulary
+from orderflow.llm.merges import MergeVocabulary
 from orderflow.llm.words import index_words, slices
 
 # Text encoded at once; its arrays take about thirty times as much.
 ENCODE_BYTES = 1 << 20
 
 
-def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary) -> pa.ListArray:
+def encode_texts(texts: pa.Array, vocabulary: MergeVocabulary) -> pa.ListArray:
     """The ids of each text; a word is what follows a space or the start."""
     ids, sizes = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", ENCODE_BYTES):
-        batch = index_words([None if text is None else " " + text for text in part.column("text").to_pylist()],
+        batch = index_words([" " + text if text else None for text in part.column("text").to_pylist()],
                             lambda text: text[1:].split(" "))
         found, starts = vocabulary.encode([b" " + word.encode() for word in batch.words])
         # Each occurrence of a word copies the word's run of ids.
         runs = np.diff(starts)[batch.codes]
         ends = np.concatenate([[0], np.cumsum(runs)])
-        ids.append(found[np.arange(ends[-1]) + np.repeat(starts[batch.codes] - ends[:-1], runs)])
-        sizes.append(np.diff(ends[batch.starts]))
+        flat = found[np.arange(ends[-1]) + np.repeat(starts[batch.codes] - ends[:-1], runs)]
+        flat, ends = vocabulary.join_runs(flat, ends[batch.starts])
+        ids.append(flat)
+        sizes.append(np.diff(ends))
     ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
-def spellings(vocabulary: PieceVocabulary) -> pa.BinaryArray:
+def spellings(vocabulary: MergeVocabulary) -> pa.BinaryArray:
     """The bytes that each id stands for."""
     spelling = np.full(int(max(vocabulary.ids.max(), vocabulary.byte_ids.max())) + 1, b"", dtype=object)
     spelling[vocabulary.ids[1:]] = vocabulary.pieces
+    for length, i in vocabulary.mark_runs.items():
+        spelling[i] = b" " * length
     spelling[vocabulary.byte_ids] = [bytes([b]) for b in range(256)]
     return pa.array(spelling, pa.binary())
 
@@ -70,7 +75,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
     With ``exact_col``, the ids are decoded again in the same task, and that
     column says whether they give the text back.
     """
-    vocabulary = PieceVocabulary.load(model_path)
+    vocabulary = MergeVocabulary.load(model_path)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, spellings(vocabulary)))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -92,7 +97,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
 
 def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that the piece ids spell; null ids give a null text."""
-    shared = docs.sparkSession.sparkContext.broadcast(spellings(PieceVocabulary.load(model_path)))
+    shared = docs.sparkSession.sparkContext.broadcast(spellings(MergeVocabulary.load(model_path)))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:

@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderflow.llm import language, mixing, near_duplicates, quality, scoring, sentence_pieces, sharding
+from orderflow.llm.merges import MergeVocabulary
 from orderflow.llm.pieces import BYTES_SCORE, PieceVocabulary
 from orderflow.llm.queries import piece_model
 
@@ -211,3 +213,18 @@ def test_every_stretch_of_the_mix_holds_the_target_shares(spark):
         assert all(abs(found[s] / 200 - share[s]) < 0.04 for s in share)
     plain = mixing.mixed_documents(df, mix).collect()
     assert [r.doc_id for r in plain] == [r.doc_id for r in mixed]
+
+
+def test_piece_ids_are_those_of_the_vocabulary():
+    from sentencepiece import SentencePieceProcessor
+
+    draw = random.Random(6)
+    # Made-up texts: ordinary words, joined and cut ones, runs of spaces and rare characters.
+    words = ("published the results of their international understanding in London, however; ressources naïve "
+             "aaaaaaaa 12345 don't Straße слово 漢字 🙂 \t \n x=[1,2] HTTPServer thethethe").split(" ")
+    texts = [" ".join(draw.choices(words, k=12)) for _ in range(300)] + [t for t in ODD if t is not None and "▁" not in t]
+    texts += ["".join(draw.choices(words, k=8)) for _ in range(300)] + ["a" + " " * n + "b" for n in range(70)]
+    texts += [" " * n for n in range(70)] + ["".join(draw.choices("abcdeinorst", k=1500)) for _ in range(3)]
+    model = SentencePieceProcessor(model_file=piece_model())
+    found = sentence_pieces.encode_texts(pa.array(texts), MergeVocabulary.load(piece_model())).to_pylist()
+    assert found == [model.encode(t) for t in texts]
