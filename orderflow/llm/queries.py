@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import (
-    language, mixing, near_duplicates, neighbours, quality, scoring, sentence_pieces, sharding, vector_duplicates, warc,
+    benchmark_overlap, language, mixing, near_duplicates, neighbours, quality, scoring, sentence_pieces, sharding,
+    vector_duplicates, warc,
 )
 from orderflow.session import run_folder
 from orderflow.tables import read_table
@@ -124,3 +125,14 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     vectors = read_table(spark, base, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find_benchmark_passages(docs, read_table(spark, base, "benchmark"), found_col="found")
+    n_hit = F.aggregate("found.passages", F.lit(0).cast("long"), lambda total, p: total + p["words"])
+    return found.select(
+        "doc_id", F.col("found.n_words").alias("n_words"), n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
