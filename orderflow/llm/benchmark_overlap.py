@@ -93,12 +93,13 @@ class BenchmarkWindows:
             if len(self.automaton):
                 for last, (size, names) in self.automaton.iter(coded):
                     end = before + (last + 1) // self.width
+                    if end <= done:  # found in the piece before
+                        continue
                     first = end - size
                     found |= names
                     # Windows come by their end, so a long one may reach back over several shorter ones.
                     while stretches and stretches[-1][1] >= first:
-                        earlier, later = stretches.pop()
-                        first, end = min(first, earlier), max(end, later)
+                        first = min(first, stretches.pop()[0])
                     stretches.append([first, end])
             done += len(words)
             carried = coded[-self.width * (self.window - 1):] if self.window > 1 else ""

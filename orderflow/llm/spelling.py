@@ -34,7 +34,7 @@ LEAST_COUNT = 2
 # How often a form has to occur for each occurrence of its variant.
 FORM_SHARE = 10
 # Different words that a task counts before it passes its counts on.
-COUNTED_WORDS = 1 << 18
+COUNTED_WORDS = 1 << 17
 END = "\x00"
 
 
