@@ -45,6 +45,29 @@ def is_decimal_text(c: str | Column) -> Column:
     return F.coalesce(c.rlike(DECIMAL_PATTERN) & c.try_cast(MONEY).isNotNull(), F.lit(False))
 
 
+# A bare JSON number with a fraction or an exponent, in a place where a value may end.
+BARE_FRACTION = r"(?<![\w.+-])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)(?=\s*[,}\]])"
+# Characters that JSON text cannot hold as such; they stand for escapes while quotes are counted.
+_ESCAPED = (("\\\\", "\x01"), ('\\"', "\x02"))
+
+
+def quoted_fractions(json: str | Column) -> Column:
+    """JSON text with every bare number that has a fraction or an exponent in quotes.
+
+    Reading such a number as text would go through a double and change its
+    spelling (``12345678.50`` into ``1.23456785E7``). Text between quotes is
+    left alone: with escaped quotes hidden, every second part lies outside.
+    """
+    text = hidden = col(json)
+    for escape, mark in _ESCAPED:
+        hidden = F.replace(hidden, F.lit(escape), F.lit(mark))
+    quoted = F.array_join(F.transform(F.split(hidden, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, BARE_FRACTION, '"$0"')).otherwise(part)), '"')
+    for escape, mark in reversed(_ESCAPED):
+        quoted = F.replace(quoted, F.lit(mark), F.lit(escape))
+    return F.when(text.rlike(BARE_FRACTION) & ~text.rlike(r"[\x01\x02]"), quoted).otherwise(text)
+
+
 def money(c: str | Column) -> Column:
     return col(c).try_cast(MONEY)
 

@@ -87,21 +87,17 @@ def paid_detail_filter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_header_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The current order headers after applying the log in commit order."""
-    fields = ["consumer_id", "pay_time", "buyer_province", "buyer_city", "order_type", "channel_id",
-              "shop_id", "modify_ts"]
-    changes = changelog.usable(decoded_headers(spark, base), changelog.HEADER_COLUMNS)
-    return snapshot.latest_rows(changes, "order_id", fields).select(
-        "order_id", *fields[:-1], "es", "modify_ts")
+    """Merge the log into a stored header table; returns the orders that it then holds."""
+    table = snapshot.header_table(spark, f"{run_folder(spark, 'order_header_snapshot')}/headers")
+    table.merge(snapshot.changed_rows(changelog.usable(decoded_headers(spark, base), changelog.HEADER_COLUMNS)), "all")
+    return table.read().drop("log_offset")
 
 
 def order_detail_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The current order lines after applying the log in commit order."""
-    fields = ["order_id", "sub_order_status", "original_sub_order_id", "item_id", "barcode", "buy_count",
-              "total_price", "minus_value", "bus_type", "store_code", "shop_type", "modify_ts"]
-    changes = changelog.usable(decoded_details(spark, base), changelog.DETAIL_COLUMNS)
-    return snapshot.latest_rows(changes, "sub_order_id", fields).select(
-        "sub_order_id", *fields[:-1], "es", "modify_ts")
+    """Merge the log into a stored line table; returns the lines that it then holds."""
+    table = snapshot.line_table(spark, f"{run_folder(spark, 'order_detail_snapshot')}/lines")
+    table.merge(snapshot.changed_rows(changelog.usable(decoded_details(spark, base), changelog.DETAIL_COLUMNS)), "all")
+    return table.read().drop("log_offset")
 
 
 def landed_copy_dedup(spark: SparkSession, base: str) -> DataFrame:

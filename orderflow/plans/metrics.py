@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import metrics
+from orderflow.operators import keyed_store, metrics
 from orderflow.tables import METRIC_WRITES, read_table
 
 # End of the span the live values are reported at.
@@ -89,6 +89,11 @@ def score_range_count(spark: SparkSession, base: str) -> DataFrame:
     return metrics.score_range_counts(metrics.member_scores(writes(spark, base)))
 
 
+def keyed_store_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Every key of the store that is alive at the end of the span, with its kind, size and expiry."""
+    return keyed_store.live_keys(writes(spark, base), SPAN_END)
+
+
 # Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
 
 LATEST_VALUE_SQL = """

@@ -27,7 +27,7 @@ from orderflow.sources import sinks
 from orderflow.tables import KV_SNAPSHOT, read_table
 
 # Output partitions of the paid-order topic.
-TOPIC_PARTITIONS = 32
+PAID_ORDER_TOPIC = "pay_order"
 
 
 def joined_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -125,12 +125,6 @@ def paid_order_lines_frame(spark: SparkSession, base: str) -> DataFrame:
     return enriched_lines(spark, base).select(*project.PAID_ORDER_LINE_COLUMNS)
 
 
-def json_messages(lines: DataFrame) -> DataFrame:
-    """Each line as one flat JSON object of strings; NULL fields are omitted."""
-    fields = [F.col(c).cast("string").alias(c) for c in project.PAID_ORDER_LINE_COLUMNS]
-    return lines.select("sub_order_id", "order_id", F.to_json(F.struct(*fields)).alias("value"))
-
-
 def paid_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """The splice job: quarantine, lines table, published messages.
 
@@ -141,21 +135,19 @@ def paid_order_lines(spark: SparkSession, base: str) -> DataFrame:
     sinks.write_quarantine(change_log_rejects_frame(spark, base), f"{out}/rejects")
     paid_order_lines_frame(spark, base).write.mode("errorifexists").parquet(f"{out}/lines")
     lines = spark.read.parquet(f"{out}/lines")
-    sinks.publish_json(json_messages(lines), f"{out}/pay_order", key="order_id", partitions=TOPIC_PARTITIONS)
+    messages = sinks.json_messages(lines, project.PAID_ORDER_LINE_COLUMNS, "order_id")
+    sinks.FolderTopic(spark, out, PAID_ORDER_TOPIC).send(messages, "all")
     return lines
 
 
 def paid_line_json_publish(spark: SparkSession, base: str) -> DataFrame:
-    """The paid-order topic messages, written to a folder and returned."""
-    out = run_folder(spark, "paid_line_json_publish")
-    messages = json_messages(paid_order_lines_frame(spark, base))
-    messages.write.mode("errorifexists").parquet(f"{out}/messages")
-    written = spark.read.parquet(f"{out}/messages")
-    sinks.publish_json(written, f"{out}/pay_order", key="order_id", partitions=TOPIC_PARTITIONS)
-    return written.select("sub_order_id", "value")
+    """Publish every paid-order line and return the messages that the topic then holds."""
+    topic = sinks.FolderTopic(spark, run_folder(spark, "paid_line_json_publish"), PAID_ORDER_TOPIC)
+    topic.send(sinks.json_messages(paid_order_lines_frame(spark, base), project.PAID_ORDER_LINE_COLUMNS, "order_id"), "all")
+    return topic.read().select(F.get_json_object("value", "$.sub_order_id").alias("sub_order_id"), "value")
 
 
-def partition_of(key: str, partitions: int = TOPIC_PARTITIONS):
+def partition_of(key: str, partitions: int = sinks.TOPIC_PARTITIONS):
     """The output partition of a key: the one that ``repartition(partitions, key)`` publishes it to."""
     return F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int")
 

@@ -3,8 +3,8 @@
 Each message is an envelope ``{"tp", "es", "data", "updata"}``. It is parsed
 once with a declared schema; every message either yields one typed row or is
 quarantined with a reason, so a bad message never fails the job. Numbers may
-come quoted or bare: all data fields are read as text and validated before
-any cast. ``updata`` is a map so that an absent key and a JSON null stay
+come quoted or bare: all data fields are read as they are written and
+validated before any cast. ``updata`` is a map so that an absent key and a JSON null stay
 distinct.
 """
 
@@ -18,6 +18,7 @@ from orderflow.functions.exprs import (
     MONEY,
     is_decimal_text,
     is_integer_text,
+    quoted_fractions,
     strict_utc_time,
 )
 
@@ -64,7 +65,7 @@ def parse_once(landed: DataFrame, parsed: Column, name: str = "m") -> DataFrame:
 
 
 def _decode(landed: DataFrame, data_fields: tuple[str, ...]) -> DataFrame:
-    msg = F.from_json(F.col("value"), envelope_schema(data_fields), JSON_OPTIONS)
+    msg = F.from_json(quoted_fractions("value"), envelope_schema(data_fields), JSON_OPTIONS)
     return parse_once(landed.select("log_offset", "arrived_at", "value"), msg)
 
 

@@ -16,6 +16,7 @@ from orderflow.functions.exprs import (
     is_decimal_text,
     is_integer_text,
     pay_hour,
+    quoted_fractions,
     strict_utc_time,
 )
 from orderflow.sources.changelog import parse_once
@@ -33,8 +34,8 @@ PAID_LINE_COLUMNS = (
 def _parsed(landed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Landed messages with their fields as text in the struct ``m``."""
     schema = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, CORRUPT)])
-    return parse_once(landed.select("log_offset", "arrived_at", "value"),
-                      F.from_json(F.col("value"), schema, JSON_OPTIONS))
+    return parse_once(landed.select("log_offset", "log_partition", "arrived_at", "value"),
+                      F.from_json(quoted_fractions("value"), schema, JSON_OPTIONS))
 
 
 def _reason() -> Column:
@@ -63,7 +64,7 @@ def decode_paid_lines(landed: DataFrame) -> DataFrame:
     """
     line = F.col("m")
     return _parsed(landed, FEED_FIELDS).select(
-        "log_offset", "arrived_at", "value",
+        "log_offset", "log_partition", "arrived_at", "value",
         line["order_id"].alias("order_id"),
         line["sub_order_id"].alias("sub_order_id"),
         line["pay_time"].alias("pay_time"),

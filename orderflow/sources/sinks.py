@@ -1,19 +1,8 @@
-"""Sinks: quarantine tables, published messages and keyed (upserted) tables.
-
-A keyed table is a folder of immutable versions ``v=<n>``. A write stages its
-files and renames the folder to the next free version, so a reader only ever
-sees whole versions and concurrent writers get versions of their own. Each
-version carries the mark of the writer and batch that made it: replaying a
-batch changes nothing, while equal batch numbers of different writers (a
-backfill and a stream, or two checkpoints) never stand for each other.
-
-Reading takes, per key, the row of the highest version and drops keys whose
-last row is a removal. This is merge-on-read: each upsert writes only the
-changed keys, whatever the table's size.
-
-Compaction writes the merged rows up to version ``n`` as ``base=<n>``; readers
-then start from the newest base and read only the versions after it, so the
-cost of a read stays bounded however many versions a stream has committed.
+"""Sinks: quarantine tables and published messages.
+
+Folders are written under a hidden name and then renamed, so readers see a
+whole folder or none, and a batch that is run again finds what it has already
+published.
 """
 
 from __future__ import annotations
@@ -24,8 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMOVED = "_removed"
-VERSION = "v"
+TOPIC_PARTITIONS = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,168 +27,79 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_quarantine(rejects: DataFrame, folder: str) -> str:
     """Write quarantined messages (with their reason) as Parquet; returns the folder."""
     rejects.write.mode("errorifexists").parquet(folder)
     return folder
 
 
-def move_new(spark: SparkSession, source: str, target: str) -> str:
-    """Rename a folder to ``target`` unless that exists; returns where the folder is now.
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for a stream's micro-batch that no stream with another checkpoint has."""
+    return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def commit_folder(spark: SparkSession, write, target: str, staging_root: str) -> bool:
+    """Run ``write(path)`` into a hidden folder of ``staging_root``, then rename it to ``target``.
 
-    A rename to an existing folder moves into it. Staged folders have hidden
-    names, so readers of the other folder don't see one that arrives there.
+    Returns False, writing nothing, if ``target`` is already there.
     """
-    src, fs = _fs(spark, source)
-    dst, _ = _fs(spark, target)
-    if fs.exists(dst):
-        return source
-    inside = f"{target}/{src.getName()}"
-    if not fs.rename(src, dst):
-        if fs.exists(dst):
-            return source
+    if path_exists(spark, target):
+        return False
+    staging = f"{staging_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    write(staging)
+    source, fs = _fs(spark, staging)
+    place, _ = _fs(spark, target)
+    fs.mkdirs(place.getParent())
+    if not fs.rename(source, place):
         raise RuntimeError(f"could not commit {target}")
-    return inside if path_exists(spark, inside) else target
+    return True
 
 
-def stage_folder(write, root: str) -> str:
-    staging = f"{root.rstrip('/')}/_staging/_{uuid.uuid4().hex}"
-    write(staging)
-    return staging
+def json_messages(rows: DataFrame, columns: tuple[str, ...], key: str) -> DataFrame:
+    """``key`` and, as ``value``, each row as one flat JSON object of strings; NULL fields are omitted."""
+    fields = [F.col(c).cast("string").alias(c) for c in columns]
+    return rows.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*fields)).alias("value"))
 
 
-def commit_folder(spark: SparkSession, write, target: str, staging_root: str) -> bool:
-    """Run ``write(path)`` into a staging folder, then rename it to ``target``.
+class FolderTopic:
+    """A topic kept as folders of Parquet files ``key, value``, one folder per batch of messages.
 
-    Readers see the whole folder or nothing. Returns False when ``target`` is
-    already committed, by an earlier run or by another writer meanwhile.
+    Messages with equal keys go to the same of ``partitions`` files of a batch.
+    A batch that is sent again under its name is not written again.
     """
-    return not path_exists(spark, target) and move_new(spark, stage_folder(write, staging_root), target) == target
 
+    def __init__(self, spark: SparkSession, root: str, topic: str, partitions: int = TOPIC_PARTITIONS):
+        self.spark, self.folder, self.partitions = spark, f"{root.rstrip('/')}/{topic}", partitions
 
-def publish_json(messages: DataFrame, folder: str, key: str | None = None, partitions: int | None = None,
-                 staging_root: str | None = None) -> str:
-    """Write ``value`` strings as text files, one message per line.
+    def send(self, messages: DataFrame, name: str) -> None:
+        placed = messages.select("key", "value").repartition(self.partitions, "key")
+        commit_folder(self.spark, placed.write.parquet, f"{self.folder}/batch={name}", self.folder)
 
-    With ``key`` and ``partitions``, messages with equal keys go to the same
-    output file, as a keyed topic producer would send them to one partition.
-    With ``staging_root`` the folder is committed whole (see
-    :func:`commit_folder`), so a replay after a failure publishes it once.
-    """
-    out = messages
-    if key and partitions:
-        out = out.repartition(partitions, F.col(key))
-    out = out.select("value")
-    if staging_root:
-        commit_folder(messages.sparkSession, lambda path: out.write.mode("errorifexists").text(path),
-                      folder, staging_root)
-    else:
-        out.write.mode("errorifexists").text(folder)
-    return folder
+    def read(self) -> DataFrame:
+        return self.spark.read.schema("key string, value string, batch string").parquet(self.folder)
 
 
-class KeyedTable:
-    """A merge-on-read table keyed by ``keys``, stored under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def _numbered(self, prefix: str) -> list[int]:
-        p, fs = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{prefix}="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def versions(self) -> list[int]:
-        return self._numbered(VERSION)
-
-    def bases(self) -> list[int]:
-        return self._numbered("base")
-
-    def version_of(self, batch: int | str, writer: str = "") -> int | None:
-        """The version that a writer's batch made, if it is committed."""
-        pattern, fs = _fs(self.spark, f"{self.root}/{VERSION}=*/{self._mark(batch, writer)}")
-        found = fs.globStatus(pattern)
-        return int(found[0].getPath().getParent().getName().split("=", 1)[1]) if found else None
-
-    def committed(self, batch: int | str, writer: str = "") -> DataFrame:
-        """The rows of a committed batch, removals included."""
-        return self.spark.read.parquet(f"{self.root}/{VERSION}={self.version_of(batch, writer)}")
-
-    @staticmethod
-    def _mark(batch: int | str, writer: str) -> str:
-        return "_made-" + hashlib.sha1(f"{writer}\n{batch}".encode()).hexdigest()
-
-    def write(self, rows: DataFrame, batch: int | str, removed: DataFrame | None = None,
-              removed_flag: str | None = None, writer: str = "") -> bool:
-        """Commit ``rows`` (upserts) and ``removed`` (keys to delete) as the next version.
-
-        ``batch`` names the write among those of ``writer``.
-
-        Alternatively ``removed_flag`` names a boolean column of ``rows`` that
-        marks removals, which keeps the commit a single pass over ``rows`` (a
-        micro-batch is then computed once). Returns False, writing nothing,
-        when that batch of the writer is already committed. Every ``compact_every``
-        versions the table is compacted.
-        """
-        if self.version_of(batch, writer) is not None:
-            return False
-        if removed_flag:
-            data = rows.withColumn(REMOVED, F.coalesce(F.col(removed_flag), F.lit(False)))
-            if removed_flag != REMOVED:
-                data = data.drop(removed_flag)
-        else:
-            data = rows.withColumn(REMOVED, F.lit(False))
-        if removed is not None:
-            tomb = removed.select(*self.keys)
-            for c in rows.columns:
-                if c not in self.keys:
-                    tomb = tomb.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
-            data = data.unionByName(tomb.withColumn(REMOVED, F.lit(True)))
-        place = stage_folder(lambda path: data.write.mode("errorifexists").parquet(path), self.root)
-        mark, fs = _fs(self.spark, f"{place}/{self._mark(batch, writer)}")
-        fs.create(mark).close()
-        version, target = -1, None
-        while place != target:  # another writer may take the version first
-            version = max([version, *self.versions()]) + 1
-            target = f"{self.root}/{VERSION}={version}"
-            place = move_new(self.spark, place, target)
-        if self.compact_every and version > 0 and version % self.compact_every == 0:
-            self.compact()
-        return True
-
-    def _latest(self, newest: int | None = None) -> DataFrame:
-        bases = self.bases()
-        base = bases[-1] if bases else None
-        paths = [f"{self.root}/{VERSION}={v}" for v in self.versions()
-                 if (base is None or v > base) and (newest is None or v <= newest)]
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.parquet(f"{self.root}/base={base}").withColumn(VERSION, F.lit(base)))
-        if paths:
-            parts.append(self.spark.read.option("basePath", self.root).parquet(*paths))
-        raw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        values = [c for c in raw.columns if c not in self.keys and c != VERSION]
-        latest = raw.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
-        return latest.select(*[c if c in self.keys else f"_row.{c}" for c in raw.columns if c != VERSION])
+class KafkaTopic:
+    """A Kafka topic. Needs the Kafka connector on the classpath.
 
-    def read(self) -> DataFrame:
-        """The current rows: the latest version of each key, removals applied."""
-        return self._latest().filter(~F.col(REMOVED)).drop(REMOVED)
-
-    def compact(self) -> bool:
-        """Write the merged rows up to the newest version as a base that later reads start from."""
-        versions = self.versions()
-        if not versions:
-            return False
-        rows = self._latest(versions[-1]).filter(~F.col(REMOVED))
-        return commit_folder(self.spark, lambda path: rows.write.mode("errorifexists").parquet(path),
-                             f"{self.root}/base={versions[-1]}", self.root)
+    Equal keys share a partition. A batch that is sent again after a failure
+    arrives again; its name, in the header ``batch``, lets readers drop it.
+    """
+
+    def __init__(self, servers: str, topic: str, **options: str):
+        self.options = {**options, "kafka.bootstrap.servers": servers, "topic": topic, "includeHeaders": "true"}
+
+    def send(self, messages: DataFrame, name: str) -> None:
+        header = F.array(F.struct(F.lit("batch").alias("key"), F.encode(F.lit(name), "UTF-8").alias("value")))
+        messages.select("key", "value", header.alias("headers")).write.format("kafka").options(**self.options).save()

@@ -1,16 +1,11 @@
-"""The hourly sales job as an update-mode stream with idempotent upserts.
-
-There is no event-time window: an hour never closes, and a line of any age
-updates it. Landed copies of a message are collapsed with a watermark on the
-broker arrival time, which bounds that state without ever dropping a line for
-the age of its pay time; broker times follow the log's offsets, so no line
-trails the watermark. Distinct orders need the hour's set of order ids in
-state; it is split into ``buckets`` by a hash of the order id so that a busy
-hour is spread over many state rows and tasks. Each micro-batch commits the
-changed buckets (the only pass over the micro-batch), then recomputes the
-hours touched by that committed version from the bucket table and commits
-them to the hourly table, both under the batch id, so a replayed batch
-writes nothing new.
+"""The hourly sales job as a stream with idempotent upserts.
+
+There is no window and no watermark: an hour never closes, and a line of any
+age updates it. Every micro-batch writes its counted lines, in folders by pay
+hour and batch, and then computes the hours it touched anew from the lines
+stored for them. A message counts once, however often and however much later it is
+landed again, and a replayed batch replaces its own folders. No hour's order
+ids are held in memory, and a batch writes nothing but its own lines.
 """
 
 from __future__ import annotations
@@ -19,66 +14,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.exprs import TOTAL_MONEY, wall_clock_text
+from orderflow.operators import hourly
 from orderflow.operators.filters import counted_sales
-from orderflow.operators.hourly import HOUR_SALE_COLUMNS
-from orderflow.session import state_partitions
 from orderflow.sources import feed
-from orderflow.sources.sinks import KeyedTable
-
-ORDER_BUCKETS = 64
-# How long a landed message is remembered, from when the stream first read it.
-COPY_HORIZON = "24 hours"
-
-
-def bucketed_hour_state(landed: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
-    """Streaming per-(hour, bucket) order sets, revenue and units."""
-    # The watermark follows the time of reading, which no message can be behind:
-    # late lines are counted, and only markers of old messages are forgotten.
-    messages = (landed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", COPY_HORIZON)
-                .dropDuplicatesWithinWatermark(["log_partition", "log_offset"]))
-    lines = counted_sales(feed.paid_lines(feed.decode_paid_lines(messages)))
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-    return lines.groupBy("pay_hour", bucket.alias("bucket")).agg(
-        F.size(F.collect_set("order_id")).cast("long").alias("orders"),
-        F.sum("total_price").alias("sale"),
-        F.sum("buy_count").alias("units"))
-
-
-def commit_hours(batch: DataFrame, batch_id: int, buckets_table: KeyedTable, hours_table: KeyedTable,
-                 writer: str) -> None:
-    """Upsert the changed buckets, then the absolute totals of the touched hours."""
-    buckets_table.write(batch, batch_id, writer=writer)
-    touched = buckets_table.committed(batch_id, writer).select("pay_hour").distinct()
-    totals = (buckets_table.read().join(touched, "pay_hour", "left_semi")
-              .groupBy("pay_hour").agg(
-                  F.sum("orders").alias("total_order_num"),
-                  F.sum("sale").cast(TOTAL_MONEY).alias("total_sale"),
-                  F.sum("units").alias("item_buy_num"))
-              .withColumn("create_time", wall_clock_text()))
-    hours_table.write(totals.select(*HOUR_SALE_COLUMNS), batch_id, writer=writer)
-
-
-def start_hourly_sales(landed: DataFrame, hours_table: KeyedTable, buckets_table: KeyedTable,
-                       checkpoint: str, buckets: int = ORDER_BUCKETS, available_now: bool = True,
-                       processing_time: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
-    """Start the stream; ``hours_table`` should already hold the stored rows as version 0.
-
-    ``partitions`` sets the state partitions on the first start (see
-    :func:`orderflow.session.state_partitions`).
-    """
-    writer = (bucketed_hour_state(landed, buckets).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: commit_hours(df, bid, buckets_table, hours_table, checkpoint)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    with state_partitions(landed.sparkSession, partitions):
-        return writer.start()
-
-
-def start_feed_quarantine(landed: DataFrame, folder: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Append unusable feed messages, with a reason, to a quarantine folder."""
-    rejects = feed.paid_line_rejects(feed.decode_paid_lines(landed))
-    writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(folder)
+from orderflow.sources.sinks import batch_name
+from orderflow.sources.stored import StoredTable
+from orderflow.streaming.sources import started
+
+LINE_ROW = ("log_partition int, log_offset bigint, order_id string, total_price decimal(18,2), buy_count bigint, "
+            "pay_hour string, batch string")
+
+
+def commit_hours(batch: DataFrame, name: str, lines_folder: str, hours: StoredTable, quarantine: str) -> None:
+    """Quarantine, store the batch's lines, then merge the totals of the hours they belong to."""
+    spark = batch.sparkSession
+    decoded = feed.decode_paid_lines(batch).persist()
+    feed.paid_line_rejects(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch={name}")
+    lines = counted_sales(decoded.filter("reason IS NULL")).select(
+        "log_partition", "log_offset", "order_id", "total_price", "buy_count", "pay_hour", F.lit(name).alias("batch"))
+    touched = [r[0] for r in lines.select("pay_hour").distinct().collect()]
+    if touched:
+        (lines.repartition("pay_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pay_hour", "batch").parquet(lines_folder))
+        stored = spark.read.schema(LINE_ROW).parquet(lines_folder).filter(F.col("pay_hour").isin(touched))
+        hours.merge(hourly.hourly_sales(stored.dropDuplicates(["log_partition", "log_offset", "pay_hour"])), name)
+    decoded.unpersist()
+
+
+def start_hourly_sales(landed: DataFrame, hours: StoredTable, lines_folder: str, quarantine: str, checkpoint: str,
+                       **trigger) -> StreamingQuery:
+    """Start the stream; ``hours`` keeps the rows it already has for hours without new lines."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        commit_hours(batch, batch_name(checkpoint, batch_id), lines_folder, hours, quarantine)
+
+    return started(landed.writeStream.foreachBatch(commit), checkpoint, **trigger)

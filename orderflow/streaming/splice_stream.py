@@ -1,25 +1,23 @@
-"""The paid-order splice as two append-mode streams.
+"""The paid-order splice as two streams.
 
 The pairing stream decodes and filters both change logs as the batch job
 does, watermarks them on event time with the allowed lateness, and joins them
 on ``order_id`` with the sliding-window predicate and its explicit time range,
 from which Spark evicts join state as the watermark advances. It appends the
-pairs, with their arrival time, to a folder.
-
-The lines stream reads those pairs, watermarks them on arrival time with the
-suppression lifetime (72 hours) and keeps the first pair of each sub-order
-with ``dropDuplicatesWithinWatermark``: a sub-order emitted once is not
-emitted again until its arrival is a whole lifetime behind, and the state
-holds only the sub-orders of that span. Everything runs in the JVM. The
-lookups are stream-static joins against the snapshot dimensions. Each
-micro-batch commits its lines to a keyed table and publishes them as JSON
-messages, both under the batch id, so a replayed batch writes nothing new.
-Two queries are needed because one query has one global watermark, and the
-join's 30-minute horizon must not be held back by the 72-hour one.
+pairs to a folder.
+
+The lines stream publishes the first pair of every sub-order. What it has
+published is the marker that suppresses repeats: each batch looks its
+sub-orders up in the lines of the last 72 hours, stored in folders by day.
+Lookups are joined from the store as it stands when the batch is published. A batch first
+stores its lines and then sends them, so a batch that is run again sends the
+same lines, once. One stream at a time writes a lines folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.exprs import wall_clock_text
 from orderflow.operators import filters, joins, lookups, project
-from orderflow.operators.dedup import SUPPRESSION_SECONDS
+from orderflow.operators.dedup import SUPPRESSION_SECONDS, first_pairs
 from orderflow.operators.eventtime import ALLOWED_LATENESS_SECONDS
-from orderflow.session import state_partitions
-from orderflow.sources import changelog, sinks
+from orderflow.session import materialize, state_partitions
+from orderflow.sources import changelog
+from orderflow.sources.sinks import batch_name, commit_folder, json_messages, make_folder, path_exists
+from orderflow.streaming.sources import landed_files, started
 
 PAIR_COLUMNS = (
     "header_log_offset", "detail_log_offset", "header_ts", "detail_ts", "arrival",
@@ -43,6 +43,9 @@ _PAIR_TYPES = {
     "detail_ts": T.TimestampType(), "arrival": T.TimestampType(), "buy_count": T.LongType(),
     "total_price": T.DecimalType(18, 2), "minus_value": T.DecimalType(18, 2),
 }
+_LINE_TYPES = {"buy_count": "bigint", "total_price": "decimal(18,2)", "deal_price": "decimal(18,2)"}
+PUBLISHED_ROW = ", ".join([*[f"{c} {_LINE_TYPES.get(c, 'string')}" for c in project.PAID_ORDER_LINE_COLUMNS],
+                           "published_at timestamp", "day date", "batch string"])
 PAIR_SCHEMA = T.StructType([T.StructField(n, _PAIR_TYPES.get(n, T.StringType())) for n in PAIR_COLUMNS])
 
 
@@ -64,78 +67,73 @@ def pairs_stream(header_landed: DataFrame, detail_landed: DataFrame) -> DataFram
     return pairs.select(*PAIR_COLUMNS)
 
 
-def first_pairs_stream(pairs: DataFrame, ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
-    """The first pair of each sub-order, suppressing repeats for ``ttl_seconds`` of arrival time."""
-    return (pairs.withWatermark("arrival", f"{ttl_seconds} seconds")
-            .dropDuplicatesWithinWatermark(["sub_order_id"]))
-
-
-def paid_order_lines_stream(pairs: DataFrame, kv: DataFrame, ttl_seconds: int = SUPPRESSION_SECONDS) -> DataFrame:
-    """The enriched paid-order lines as a streaming DataFrame over a pairs stream."""
-    firsts = first_pairs_stream(pairs, ttl_seconds)
-    lines = firsts.select(
-        *project.HEADER_LINE_FIELDS, "sub_order_id", "item_id", "barcode", "buy_count", "total_price",
-        project.deal_price().alias("deal_price"), "bus_type", "store_code", "shop_type")
-    enriched = lookups.enrich(lines, kv)
-    return enriched.withColumn("json_create_time", wall_clock_text()).select(
-        *project.PAID_ORDER_LINE_COLUMNS)
+def lines_published(spark: SparkSession, lines_folder: str) -> DataFrame:
+    """All published lines, with ``published_at`` and the day and batch of publishing."""
+    make_folder(spark, lines_folder)
+    return spark.read.schema(PUBLISHED_ROW).parquet(lines_folder)
 
 
-def commit_lines(lines_table: sinks.KeyedTable, topic_folder: str, writer: str, partitions: int = 32):
-    """``foreachBatch`` body: commit the batch's lines, then publish them once."""
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        lines_table.write(batch, batch_id, writer=writer)
-        target = f"{topic_folder}/batch={batch_id}"
-        if not sinks.path_exists(batch.sparkSession, target):
-            committed = lines_table.committed(batch_id, writer)
-            fields = [F.col(c).cast("string").alias(c) for c in project.PAID_ORDER_LINE_COLUMNS]
-            messages = committed.select("order_id", F.to_json(F.struct(*fields)).alias("value"))
-            sinks.publish_json(messages, target, key="order_id", partitions=partitions, staging_root=topic_folder)
-    return commit
+def publish_lines(pairs: DataFrame, name: str, lookup_store: Callable[[], DataFrame], lines_folder: str, topic,
+                  key: str = "order_id", ttl_seconds: int = SUPPRESSION_SECONDS) -> None:
+    """Publish the lines of a batch of pairs, which all have the same ``published_at``.
 
-
-def _trigger(writer, available_now: bool, processing_time: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    A sub-order published less than ``ttl_seconds`` before is left out; being
+    left out does not prolong that. The others take their lookups from the
+    store as it is now. ``name`` is the batch's own: run again, it sends the
+    lines that it stored, and no others.
+    """
+    spark = pairs.sparkSession
+    first = pairs.select("published_at", F.date_format("published_at", "yyyy-MM-dd").alias("day"),
+                         (F.col("published_at") - F.make_interval(secs=F.lit(ttl_seconds))).alias("since")).first()
+    if first is None:
+        return
+    folder = f"{lines_folder}/day={first.day}/batch={name}"
+    if not path_exists(spark, folder):
+        recent = lines_published(spark, lines_folder).filter(
+            (F.col("day") >= F.lit(first.since).cast("date")) & (F.col("published_at") > F.lit(first.since)))
+        new = first_pairs(pairs).join(recent.select("sub_order_id").distinct(), "sub_order_id", "left_anti")
+        lines = lookups.enrich(materialize(new.withColumn("deal_price", project.deal_price())), lookup_store())
+        written = lines.withColumn("json_create_time", wall_clock_text()).select(
+            *project.PAID_ORDER_LINE_COLUMNS, "published_at")
+        commit_folder(spark, written.write.parquet, folder, lines_folder)
+    stored = lines_published(spark, lines_folder).filter((F.col("day") == first.day) & (F.col("batch") == name))
+    topic.send(json_messages(stored, project.PAID_ORDER_LINE_COLUMNS, key), name)
 
 
 def start_pairing(header_landed: DataFrame, detail_landed: DataFrame, pairs_folder: str, checkpoint: str,
-                  available_now: bool = True, processing_time: str = "1 minute",
-                  partitions: int | None = None) -> StreamingQuery:
+                  partitions: int | None = None, **trigger) -> StreamingQuery:
     """Append joined pairs to ``pairs_folder`` (exactly once, through the file sink's log).
 
     ``partitions`` sets the join's state partitions on the first start.
     """
     writer = (pairs_stream(header_landed, detail_landed).writeStream.format("parquet")
-              .outputMode("append").option("checkpointLocation", checkpoint))
+              .outputMode("append").option("path", pairs_folder))
     with state_partitions(header_landed.sparkSession, partitions):
-        return _trigger(writer, available_now, processing_time).start(pairs_folder)
+        return started(writer, checkpoint, **trigger)
 
 
 def read_pairs(spark: SparkSession, pairs_folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PAIR_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(pairs_folder)
+    return landed_files(spark, pairs_folder, files_per_trigger, schema=PAIR_SCHEMA)
 
 
-def start_lines(pairs: DataFrame, kv: DataFrame, lines_table: sinks.KeyedTable, topic_folder: str,
-                checkpoint: str, available_now: bool = True, processing_time: str = "1 minute",
-                partitions: int | None = None) -> StreamingQuery:
-    """Suppress, enrich, commit and publish the lines of a pairs stream.
+def start_lines(pairs: DataFrame, lookup_store: Callable[[], DataFrame], lines_folder: str, topic, checkpoint: str,
+                key: str = "order_id", ttl_seconds: int = SUPPRESSION_SECONDS, **trigger) -> StreamingQuery:
+    """Publish the lines of a pairs stream to ``topic``, with ``key`` as the messages' key.
 
-    ``partitions`` sets the suppression state partitions on the first start.
+    ``lookup_store`` returns the key-value store as it is when it is called,
+    once for each batch.
     """
-    writer = (paid_order_lines_stream(pairs, kv).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(commit_lines(lines_table, topic_folder, checkpoint)))
-    with state_partitions(pairs.sparkSession, partitions):
-        return _trigger(writer, available_now, processing_time).start()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_lines(batch, batch_name(checkpoint, batch_id), lookup_store, lines_folder, topic, key, ttl_seconds)
+
+    # The time of a batch is part of its checkpoint, so a batch that is run again has the same.
+    timed = pairs.withColumn("published_at", F.current_timestamp())
+    return started(timed.writeStream.foreachBatch(publish), checkpoint, **trigger)
 
 
 def start_change_quarantine(header_landed: DataFrame, detail_landed: DataFrame, folder: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            **trigger) -> StreamingQuery:
     """Append unusable change messages, with a reason, to a quarantine folder."""
     rejects = (changelog.rejected(changelog.decode_header_changes(header_landed), "header")
                .unionByName(changelog.rejected(changelog.decode_detail_changes(detail_landed), "detail")))
-    writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, "1 minute").start(folder)
+    return started(rejects.writeStream.format("parquet").option("path", folder), checkpoint, **trigger)

@@ -1,14 +1,17 @@
 """Messages, writers and late lines that must not be mistaken for one another. All input is made up."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.metrics import distinct_members
 from orderflow.plans import changes, hourly, splice
-from orderflow.sources import changelog, feed, sinks
+from orderflow.sources import changelog, feed, stored
+from orderflow.sources.stored import StoredTable
 from orderflow.streaming import hourly_stream
+from orderflow.streaming.sources import landed_files
 
 DETAIL = {"tp": "INSERT", "es": 1, "data": {
     "order_id": "o", "sub_order_id": "o_1", "modify_time": "2026-03-02 10:00:00", "buy_count": "5", "total_price": "12.50"}}
@@ -54,33 +57,38 @@ def test_reported_partition_is_the_published_one(spark):
     assert placed.filter("at <> said").count() == 0
 
 
-def test_writers_do_not_hide_each_other(spark, tmp_path):
-    table = sinks.KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    row = lambda k, x: spark.createDataFrame([(k, x)], "k string, x int")
-    assert table.write(row("a", 1), 0, writer="stream")
-    assert table.write(row("b", 2), 1, writer="backfill")
-    assert table.write(row("c", 3), 1, writer="stream")
-    assert table.write(row("d", 4), 0, writer="second checkpoint")
-    assert not table.write(row("a", 9), 1, writer="stream")
-    assert {(r.k, r.x) for r in table.read().collect()} == {("a", 1), ("b", 2), ("c", 3), ("d", 4)}
-
-
-def test_a_lost_race_takes_the_next_version(spark, tmp_path, monkeypatch):
-    table = sinks.KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    rival, seen = sinks.KeyedTable(spark, table.root, ["k"]), []
-    exists = sinks.path_exists
-    versions = sinks.KeyedTable.versions
-
-    def late(self):
-        found = versions(self)
-        if self is table and not seen:  # the rival commits between the look and the rename
-            seen.append(1)
-            rival.write(spark.createDataFrame([("b",)], "k string"), 0, writer="rival")
-        return found
-
-    monkeypatch.setattr(sinks.KeyedTable, "versions", late)
-    assert table.write(spark.createDataFrame([("a",)], "k string"), 0, writer="own")
-    assert {r.k for r in table.read().collect()} == {"a", "b"} and exists(spark, f"{table.root}/v=1")
+def test_bare_numbers_are_read_as_they_are_written(spark):
+    texts = ['{"data": {"order_id": 7, "sub_order_id": "a: 1.50, \\"b\\": 2.50, \\\\", "modify_time": "2026-03-02 10:00:00", '
+             '"buy_count": 5, "total_price": %s, "minus_value" : 1e1 , "bus_type": 1.50}, "tp": "INSERT", "es": 1e3}' % price
+             for price in ('12345678.50', '"12345678.50"', '-0.10', '1.', '01.5', '1.5.2')]
+    rows = changelog.decode_detail_changes(messages(spark, [t.replace("1e1", "3.20") for t in texts])).orderBy("log_offset").collect()
+    assert [str(r.total_price) for r in rows[:3]] == ["12345678.50", "12345678.50", "-0.10"]
+    assert all((r.reason, r.bus_type, r.es, r.order_id, r.sub_order_id) == (None, "1.50", "1e3", "7", 'a: 1.50, "b": 2.50, \\')
+               for r in rows[:3])
+    assert [r.reason for r in rows[3:]] == ["malformed JSON"] * 3
+    line = json.dumps(LINE).replace('"1.00"', "98765432.10")
+    (row,) = feed.decode_paid_lines(messages(spark, [line])).collect()
+    assert row.reason is None and str(row.total_price) == "98765432.10"
+
+
+def test_a_merge_that_died_is_finished_by_its_rerun(spark, tmp_path, monkeypatch):
+    row = "k int, x int"
+    table = StoredTable(spark, str(tmp_path / "t"), ["k"], row, parts=4)
+    table.merge(spark.createDataFrame([(k, 0) for k in range(20)], row), "first")
+    new = spark.createDataFrame([(k, 1) for k in range(5, 25)], row)
+
+    def die(spark, folder):  # folders are replaced in part, some are gone
+        for part in ("part=0", "part=1"):
+            shutil.rmtree(f"{table.path}/{part}")
+        raise OSError("made up")
+
+    monkeypatch.setattr(stored, "remove_folder", die)
+    with pytest.raises(OSError):
+        table.merge(new, "second")
+    assert table.read().count() < 25
+    monkeypatch.undo()
+    table.merge(new, "second")
+    assert sorted(map(tuple, table.read().collect())) == [(k, int(k >= 5)) for k in range(25)]
 
 
 def test_late_lines_and_equal_offsets_count(spark, tmp_path):
@@ -90,11 +98,10 @@ def test_late_lines_and_equal_offsets_count(spark, tmp_path):
     for n, row in enumerate([*rows, rows[0]]):
         spark.createDataFrame([row], "log_offset long, log_partition int, at string, value string").select(
             "log_offset", "log_partition", F.to_timestamp("at").alias("arrived_at"), "value").write.parquet(f"{tmp_path}/in/s={n}")
-    from orderflow.streaming.sources import landed_files
-    hours = sinks.KeyedTable(spark, f"{tmp_path}/hours", ["pay_hour"])
-    buckets = sinks.KeyedTable(spark, f"{tmp_path}/buckets", ["pay_hour", "bucket"])
-    hourly_stream.start_hourly_sales(landed_files(spark, f"{tmp_path}/in/*"), hours, buckets, f"{tmp_path}/ckpt",
-                                     partitions=2).awaitTermination(200)
+    none = spark.createDataFrame([], hourly.HOUR_SALE_ROW)
+    hours = hourly.hour_sale_table(spark, none, f"{tmp_path}/hours")
+    hourly_stream.start_hourly_sales(landed_files(spark, f"{tmp_path}/in/*", 1), hours, f"{tmp_path}/lines",
+                                     f"{tmp_path}/rejects", f"{tmp_path}/ckpt").awaitTermination()
     assert [(r.total_order_num, r.item_buy_num) for r in hours.read().collect()] == [(4, 4)]
 
 

@@ -129,18 +129,22 @@ def test_blocked_running_max_before_each_row(spark):
         sorted(map(tuple, want.select("log_offset", "before").collect()))
 
 
-def test_hourly_upsert_rerun_keeps_totals(spark, tmp_path):
+def test_hourly_upsert_sees_changes_of_the_stored_table(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
     from orderflow.plans import hourly
 
-    base = data_dir("sf0.01")
-    table = hourly.hour_sale_table(spark, base, str(tmp_path / "hours"))
-    first = hourly.upsert_hours(table, hourly.hourly_sales_frame(spark, base))
-    after_first = {r.pay_hour: tuple(r)[1:4] for r in table.read().collect()}
-    hourly.upsert_hours(table, hourly.hourly_sales_frame(spark, base))
-    after_second = {r.pay_hour: tuple(r)[1:4] for r in table.read().collect()}
-    assert after_first == after_second
-    stored = {r.pay_hour for r in spark.read.parquet(f"{base}/hour_sale_current.parquet").collect()}
-    assert set(after_first) == stored | {r.pay_hour for r in first.collect()}
+    os.symlink(f"{data_dir('sf0.01')}/paid_line_feed.parquet", tmp_path / "paid_line_feed.parquet")
+    stored = spark.read.parquet(f"{data_dir('sf0.01')}/hour_sale_current.parquet")
+    rows = []
+    for orders in (1, 2):
+        old = stored.limit(0).union(stored.filter("pay_hour < '20260302'").limit(1).withColumn("total_order_num", F.lit(orders)))
+        old.write.mode("overwrite").parquet(str(tmp_path / "hour_sale_current.parquet"))
+        rows.append({r.pay_hour: tuple(r)[1:4] for r in hourly.hourly_sales_upsert(spark, str(tmp_path)).collect()})
+    changed = [hour for hour in rows[0] if rows[0][hour] != rows[1][hour]]
+    assert len(rows[0]) == len(rows[1]) > 1 and [rows[1][h][0] for h in changed] == [2]
 
 
 def test_splice_job_writes_lines_topic_and_quarantine(spark):
@@ -153,7 +157,7 @@ def test_splice_job_writes_lines_topic_and_quarantine(spark):
     lines = splice.paid_order_lines(spark, base)
     runs = sorted(glob.glob(f"{checkpoint_dir(spark)}/orderflow/paid_order_lines/*"))
     out = runs[-1]
-    messages = [json.loads(r.value) for r in spark.read.text(f"{out}/pay_order").collect()]
+    messages = [json.loads(r.value) for r in spark.read.parquet(f"{out}/pay_order").collect()]
     assert sorted(m["sub_order_id"] for m in messages) == sorted(r.sub_order_id for r in lines.collect())
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() > 0 and set(rejects.columns) == {"source", "log_offset", "value", "reason"}
