@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.vectors import matrix
+from orderflow.llm.vectors import drawn_by, matrix
 from orderflow.llm.words import WordBatch, index_words, slices
 from orderflow.session import stage
 
@@ -197,9 +197,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     ``labels`` has ``id_col`` and a 0/1 ``label_col``; null ids and labels are left out.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label")).dropna()
-    n = known.count()
-    share = int(1_000_000 * min(1.0, sample_rows / max(n, 1)))
-    drawn = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).groupBy("id").agg(F.max("label").alias("label"))
+    drawn = known.filter(drawn_by("id", sample_rows, known.count())).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     # The drawn labels are bounded by sample_rows, and so is all that is made of them.
     # Placed and sorted by id, so that sums are rounded alike in every run.

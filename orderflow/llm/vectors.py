@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Vectors that directions are fitted on, at most (about, as they are drawn by hash).
@@ -36,8 +36,13 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def drawn_by(id_col: str, most: int, rows: int) -> Column:
+    """Whether an id is in a sample of about ``most`` of ``rows`` rows, drawn by a hash of the id."""
+    # Fine enough for any table: of a trillion rows, the hash still tells 8,000 from 8,001.
+    return F.pmod(F.xxhash64(id_col), F.lit(1 << 62)) < int((1 << 62) * min(1.0, most / max(rows, 1)))
+
+
 def sample_matrix(vectors: DataFrame, most: int = SAMPLE_VECTORS) -> np.ndarray:
     """About ``most`` vectors at most, drawn by a hash of their id."""
-    share = int(1_000_000 * min(1.0, most / max(vectors.count(), 1)))
-    drawn = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+    drawn = vectors.filter(drawn_by("id", most, vectors.count()))
     return matrix(drawn.select("vector").toArrow().column("vector"))

@@ -78,3 +78,18 @@ def test_no_pages(spark, tmp_path):
     warc.capture_pages(none, str(tmp_path / "all"))
     warc.deduplicate_archives(spark, str(tmp_path / "all"), str(tmp_path / "once"))
     assert warc.read_archives(spark, str(tmp_path / "once")).count() == 0
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    """Made-up vectors, each there four times, in several blocks."""
+    draw = np.random.default_rng(8)
+    rows = [(i, v) for k, v in enumerate(draw.normal(size=(150, 24)).tolist()) for i in (k, k + 200, k + 400, k + 600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = {}
+    for r in neighbours.nearest(table, table.filter("vec_id % 20 = 0"), 8).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.id, r.score))
+    for query, near in found.items():
+        near = sorted(near)
+        assert [i for _, i, _ in near[:3]] == [i for i in range(query % 200, 800, 200) if i != query]
+        assert [i for _, i, _ in near] == [i for _, i in sorted((-s, i) for _, i, s in near)]
+        assert len({s for _, i, s in near if i % 200 == near[4][1] % 200}) == 1
