@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.columns import spare_name
 from orderflow.llm.pieces import PieceVocabulary
 from orderflow.llm.words import index_words, segment_sums, slices
 
@@ -133,6 +134,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 scores.append(share)
             yield pd.DataFrame({"lang": pd.Series(langs, dtype=object), "score": np.concatenate(scores)})
 
-    found = F.col("_language")
-    return (docs.withColumn("_language", predict(F.col(f"`{text_col}`")))
-            .withColumns({lang_col: found["lang"], score_col: found["score"]}).drop("_language"))
+    name = spare_name(docs, "_language")
+    found = F.col(name)
+    return (docs.withColumn(name, predict(F.col(f"`{text_col}`")))
+            .withColumns({lang_col: found["lang"], score_col: found["score"]}).drop(name))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.llm.columns import spare_name
 from orderflow.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -166,13 +167,14 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", tex
     """
     text = F.col(f"`{text_col}`")
     times = F.round(F.try_divide("taken", F.col("size") * F.col("copies"))).cast("int")
-    places = mix.select(F.struct("id", "source", "text_hash").alias("_key"),
+    key_name = spare_name(docs, "_key")
+    places = mix.select(F.struct("id", "source", "text_hash").alias(key_name),
                         F.slice(F.split("positions", " "), F.lit(1), times).cast("array<long>").alias("_positions")
                         ).filter(F.size("_positions") > 0)
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
                    F.xxhash64(text).alias("text_hash"))
     name = position_col or "_position"
-    mixed = docs.withColumn("_key", key).join(places, "_key").withColumn(name, F.explode("_positions"))
+    mixed = docs.withColumn(key_name, key).join(places, key_name).withColumn(name, F.explode("_positions"))
     columns = [c for c in docs.columns if c != name]
     ordered = in_order(mixed.select(*[F.col(f"`{c}`") for c in columns], name), name)
     return ordered if position_col else ordered.drop(name)

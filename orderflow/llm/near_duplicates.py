@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.llm.columns import spare_name
 from orderflow.llm.components import connected_components
 from orderflow.llm.groups import sorted_groups
 from orderflow.llm.words import hashed_words, slices
@@ -303,8 +304,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                          share: int = 80) -> DataFrame:
     """Keep one row of each class, that with the smallest id; rows without n-grams all differ in id or text."""
+    name = spare_name(docs, "_row_key")
+    first = F.struct(F.col("id").isNull(), "id", "row_key")
+    # A hash may stand for several texts, so the rows to keep are told by id and hash.
     kept = (stage(_members(docs, id_col, text_col, n, share), "near_duplicates")
             .groupBy(F.coalesce("class", F.struct(F.col("row_key").alias("high"), F.lit(0).cast("long").alias("low"))))
-            .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key")))
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
+            .agg(F.min(first).alias("first")).select(F.struct("first.id", "first.row_key").alias(name)))
+    keyed = docs.withColumn(name, F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(
+        F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("row_key")))
+    both = F.col(f"docs.{name}").eqNullSafe(F.col(f"kept.{name}"))
+    return (keyed.alias("docs").join(kept.alias("kept"), both, "left_semi").dropDuplicates([name]).select(docs.columns))
