@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import language, mixing, near_duplicates, quality, sentence_pieces
+from orderflow.llm.columns import spare_name
 from orderflow.llm.queries import MIX_MOST, MIX_SHARE, MIX_WEIGHTS, piece_model
 from orderflow.session import stage
 from orderflow.tables import read_table
@@ -25,16 +26,18 @@ POSITION = "mix_position"
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without letters, and those that no language explains better than the others together."""
     model = language.learn_languages(docs, piece_model())
-    found = language.identify_language(docs, model, lang_col="_lang", score_col="_score")
-    return found.filter((F.col("_lang") != language.UNDETERMINED) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)
+    lang, score = spare_name(docs, "_lang"), spare_name(docs, "_score")
+    found = language.identify_language(docs, model, lang_col=lang, score_col=score)
+    return found.filter((F.col(lang) != language.UNDETERMINED) & (F.col(score) >= LEAST_LANGUAGE_SCORE)
                         ).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier turns away."""
     model = quality.fit_quality(docs, read_table(spark, base, "labels"))
-    return quality.score_quality(docs, model, score_col="_score").filter(
-        F.col("_score") >= LEAST_QUALITY_SCORE).select(docs.columns)
+    score = spare_name(docs, "_score")
+    return quality.score_quality(docs, model, score_col=score).filter(
+        F.col(score) >= LEAST_QUALITY_SCORE).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -49,8 +52,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Add the piece ids of every text, and whether they decode to it; the order of the mix stays."""
-    return sentence_pieces.encode_pieces(mixing.in_order(docs, POSITION), piece_model(), exact_col="exact")
+    """Add the piece ids of every text, and whether they decode to it; the position in the mix stays."""
+    return sentence_pieces.encode_pieces(docs, piece_model(), exact_col="exact")
 
 
 STAGES = [
