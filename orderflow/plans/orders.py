@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.exprs import MONEY, is_decimal_text, utc_hour_key
+from orderflow.functions.exprs import MONEY, TOTAL_MONEY, is_decimal_text, strict_utc_time, utc_day, utc_hour_key
 from orderflow.operators import filters, project
 from orderflow.plans.changes import (
     DETAIL_CHANGE_PARSE_SQL,
     HEADER_CHANGE_PARSE_SQL,
+    ORDER_DETAIL_SNAPSHOT_SQL,
     PAID_DETAIL_FILTER_SQL,
     decoded_details,
     decoded_headers,
+    order_detail_snapshot,
 )
 from orderflow.plans.hourly import PAID_LINE_PARSE_SQL
 from orderflow.plans.splice import PAID_ORDER_LINES_SQL, paid_order_lines_frame
+from orderflow.session import stage
 from orderflow.sources import changelog, feed
 from orderflow.tables import ORDER_LINE_FEED, read_table
 
@@ -101,6 +104,42 @@ def feed_vs_splice_lines(spark: SparkSession, base: str) -> DataFrame:
             .select("sub_order_id", "d.field", "d.feed_value", "d.splice_value"))
 
 
+def item_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Per item, what was sold and how much of it came back.
+
+    Return lines are added up per line that they return before they meet the
+    sold lines, so each sold line counts once however often it came back.
+    """
+    returned = (order_detail_snapshot(spark, base).groupBy(F.col("original_sub_order_id").alias("sub_order_id"))
+                .agg(F.sum("buy_count").alias("back_units"), F.sum("total_price").alias("back_sale"),
+                     F.lit(True).alias("came_back")))
+    none = F.lit(0)
+    return paid_order_lines_frame(spark, base).join(returned, "sub_order_id", "left").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("sold_lines"), F.sum("buy_count").alias("sold_units"),
+        F.sum("total_price").cast(TOTAL_MONEY).alias("sold_sale"), F.count("came_back").alias("returned_lines"),
+        F.coalesce(F.sum("back_units"), none).cast("long").alias("returned_units"),
+        F.coalesce(F.sum("back_sale"), none).cast(TOTAL_MONEY).alias("returned_sale"))
+
+
+def consumer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """For the consumers who first paid on a day: how many paid again on each later day, and how much.
+
+    Lines are first added up per consumer, day and order; a consumer's first day comes from these.
+    """
+    paid = paid_order_lines_frame(spark, base).withColumn("day", utc_day(strict_utc_time("pay_time"))).filter(
+        (F.col("consumer_id") != "") & F.col("day").isNotNull())
+    orders = stage(paid.groupBy("consumer_id", "day", "order_id").agg(F.sum("total_price").alias("sale")),
+                   "consumer_retention")
+    first = orders.groupBy("consumer_id").agg(F.min("day").alias("first_day"))
+    days = orders.join(first, "consumer_id").groupBy(
+        "first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count_distinct("consumer_id").alias("consumers"), F.count_distinct("order_id").alias("orders"),
+        F.sum("sale").cast(TOTAL_MONEY).alias("total_sale"))
+    began = days.filter("days_later = 0").select("first_day", F.col("consumers").alias("began"))
+    return days.join(began, "first_day").select(
+        "first_day", "days_later", "consumers", "orders", "total_sale", (F.col("consumers") / F.col("began")).alias("share"))
+
+
 # Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
 
 _IS_PAID = ("(tp = 'UPDATE' AND coalesce(updata['pay_time'] = '', false)) "
@@ -166,3 +205,29 @@ UNION ALL
 SELECT * FROM ({_COMPARISONS}) AS c(sub_order_id, field, feed_value, splice_value)
 WHERE feed_value IS DISTINCT FROM splice_value
 """
+
+ITEM_RETURNS_SQL = f"""
+SELECT s.item_id, count(*) AS sold_lines, sum(s.buy_count)::BIGINT AS sold_units,
+       sum(s.total_price)::DECIMAL(28,2) AS sold_sale, count(r.id) AS returned_lines,
+       coalesce(sum(r.units), 0)::BIGINT AS returned_units, coalesce(sum(r.sale), 0)::DECIMAL(28,2) AS returned_sale
+FROM ({PAID_ORDER_LINES_SQL}) s
+LEFT JOIN (SELECT original_sub_order_id AS id, sum(buy_count) AS units, sum(total_price) AS sale
+           FROM ({ORDER_DETAIL_SNAPSHOT_SQL}) GROUP BY 1) r ON r.id = s.sub_order_id
+GROUP BY s.item_id
+"""
+
+CONSUMER_RETENTION_SQL = f"""
+WITH paid AS (
+  SELECT consumer_id, order_id, total_price, try_strptime(pay_time, '%Y-%m-%d %H:%M:%S')::DATE AS day
+  FROM ({PAID_ORDER_LINES_SQL})
+  WHERE consumer_id <> '' AND regexp_full_match(pay_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(pay_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), dated AS (SELECT *, min(day) OVER (PARTITION BY consumer_id) AS first_day FROM paid),
+days AS (
+  SELECT first_day, CAST(day - first_day AS INT) AS days_later, count(DISTINCT consumer_id) AS consumers,
+         count(DISTINCT order_id) AS orders, sum(total_price)::DECIMAL(28,2) AS total_sale
+  FROM dated GROUP BY ALL
+)
+SELECT d.*, d.consumers / b.consumers AS share
+FROM days d JOIN days b ON b.first_day = d.first_day AND b.days_later = 0
+"""
