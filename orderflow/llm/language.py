@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.columns import spare_name
+from orderflow.llm.merges import MergeVocabulary
 from orderflow.llm.pieces import PieceVocabulary
 from orderflow.llm.words import index_words, segment_sums, slices
 
@@ -60,7 +61,8 @@ def learn_languages(docs: DataFrame, model_path: str, text_col: str = "text", la
     languages times the vocabulary's size at most.
     """
     vocabulary = PieceVocabulary.load(model_path)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Pieces are counted as the vocabulary itself cuts words, so a common word counts as the one piece it is.
+    shared = docs.sparkSession.sparkContext.broadcast(MergeVocabulary.load(model_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
