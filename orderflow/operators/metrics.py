@@ -4,9 +4,9 @@ The log has ``seq, ts, op, key, field, member, value, delta, amount,
 ttl_seconds``. Calls are ordered by ``(ts, seq)``. Each family of calls keeps
 one kind of keyed aggregate: latest values, counters, hash fields, sets,
 distinct-count sketches and scores. Most are one aggregate with partial
-aggregation, which keeps a hot key (a third of all calls) cheap; the running
-and session forms go through the blocked helpers of
-:mod:`orderflow.operators.ordered`.
+aggregation, which keeps a hot key (a third of all calls) cheap; what depends
+on the order of calls goes through :mod:`orderflow.operators.ordered`, which
+cuts the calls of a hot key into ranges of equally many.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.exprs import utc_day
-from orderflow.operators.ordered import SUM, time_block, with_running, with_sessions
+from orderflow.operators.ordered import MAX, RANGE, ROWS_PER_RANGE, SUM, in_ranges, with_running, with_sessions
 
-# Block of the running and session forms, in seconds of call time.
-CALL_BLOCK_SECONDS = 3600
 # Lifetime of an idle counter session, in seconds.
 COUNTER_IDLE_SECONDS = 3600
 # log2 of the buckets of the stored HLL sketches (about 0.8% error).
@@ -116,7 +114,7 @@ def _replay(as_of_us: int):
     return fold
 
 
-def replay_values(writes: DataFrame, as_of: datetime, block_seconds: int = CALL_BLOCK_SECONDS) -> DataFrame:
+def replay_values(writes: DataFrame, as_of: datetime, rows: int = ROWS_PER_RANGE) -> DataFrame:
     """Replay ``set, setnx, setxx, del, expire`` per key with lifetimes.
 
     Before each call a key whose expiry is at or before the call's time
@@ -126,7 +124,7 @@ def replay_values(writes: DataFrame, as_of: datetime, block_seconds: int = CALL_
 
     ``set`` and ``del`` leave a key in a state that does not depend on its
     past, so the calls of a key split into segments, each starting at such a
-    reset, which fold independently. Segments are numbered by a blocked
+    reset, which fold independently. Segments are numbered by a
     running count of resets, hash-partitioned by (key, segment) and sorted;
     one pass over each partition folds them, holding one segment's state at
     a time, so a hot key spreads over many tasks.
@@ -135,8 +133,8 @@ def replay_values(writes: DataFrame, as_of: datetime, block_seconds: int = CALL_
     calls = ops(writes, "set", "setnx", "setxx", "del", "expire").select(
         "key", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "op", "value", "ttl_seconds")
     resets = F.col("op").isin("set", "del").cast("long")
-    numbered = with_running(calls, ["key"], time_block("ts", block_seconds), ["ts", "seq"],
-                            {"segment": (resets, SUM)}).drop("ts")
+    numbered = with_running(in_ranges(calls, ["key"], ["ts", "seq"], rows), ["key"], F.col(RANGE), ["ts", "seq"],
+                            {"segment": (resets, SUM)}).drop("ts", RANGE)
     ordered = numbered.repartition("key", "segment").sortWithinPartitions("key", "segment", "ts_us", "seq")
     return ordered.mapInPandas(_replay(as_of_us), REPLAY_SCHEMA)
 
@@ -166,10 +164,10 @@ def counter_totals(writes: DataFrame) -> DataFrame:
         F.sum(increment()).alias("total"), F.count(F.lit(1)).alias("calls"))
 
 
-def running_counter(writes: DataFrame, block_seconds: int = CALL_BLOCK_SECONDS) -> DataFrame:
+def running_counter(writes: DataFrame, rows: int = ROWS_PER_RANGE) -> DataFrame:
     """The total after each increment call, as the call returns it."""
     calls = ops(writes, "incrby", "incrbyfloat").select("seq", "key", "ts", increment().alias("_inc"))
-    out = with_running(calls, ["key"], time_block("ts", block_seconds), ["ts", "seq"],
+    out = with_running(in_ranges(calls, ["key"], ["ts", "seq"], rows), ["key"], F.col(RANGE), ["ts", "seq"],
                        {"new_total": (F.col("_inc"), SUM)})
     return out.select("seq", "key", F.col("new_total").cast("double").alias("new_total"))
 
@@ -185,14 +183,14 @@ def field_totals(writes: DataFrame) -> DataFrame:
 
 
 def counter_sessions(writes: DataFrame, idle_seconds: int = COUNTER_IDLE_SECONDS,
-                     block_seconds: int = CALL_BLOCK_SECONDS) -> DataFrame:
+                     rows: int = ROWS_PER_RANGE) -> DataFrame:
     """Counter totals per idle-gap session of each key.
 
     Each call renews the key's lifetime; after more than ``idle_seconds``
     without a call the counter restarts empty.
     """
     calls = ops(writes, "incrby", "incrbyfloat").select("key", "ts", "seq", both_increments().alias("_inc"))
-    s = with_sessions(calls, ["key"], "ts", ["ts", "seq"], idle_seconds, block_seconds)
+    s = with_sessions(calls, ["key"], "ts", ["ts", "seq"], idle_seconds, rows)
     return s.groupBy("key", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("calls"), F.sum("_inc").alias("total"))
 
@@ -237,12 +235,17 @@ def set_members(state: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("member")).alias("members"), F.count(F.lit(1)).alias("size"))
 
 
-def set_add_flags(writes: DataFrame) -> DataFrame:
-    """For each ``sadd``: was the member absent just before the call."""
-    w = Window.partitionBy("key", "member").orderBy("ts", "seq")
-    calls = ops(writes, "sadd", "srem").withColumn("_prev", F.lag("op").over(w))
-    is_new = F.col("_prev").isNull() | (F.col("_prev") == "srem")
-    return calls.filter(F.col("op") == "sadd").select("seq", "key", "member", is_new.alias("is_new"))
+def set_add_flags(writes: DataFrame, rows: int = ROWS_PER_RANGE) -> DataFrame:
+    """For each ``sadd``: was the member absent just before the call.
+
+    The call before it is the greatest earlier one of its member.
+    """
+    # A struct, as NULL is a member like any other.
+    calls = ops(writes, "sadd", "srem").select(F.struct("key", "member").alias("of"), "ts", "seq", "op")
+    found = with_running(in_ranges(calls, ["of"], ["ts", "seq"], rows), ["of"], F.col(RANGE), ["ts", "seq"],
+                         {"before": (F.struct("ts", "seq", "op"), MAX)}, include_current=False)
+    is_new = F.coalesce(F.col("before.op") == "srem", F.lit(True))
+    return found.filter(F.col("op") == "sadd").select("seq", "of.key", "of.member", is_new.alias("is_new"))
 
 
 # Distinct-count sketches -------------------------------------------------------
@@ -270,13 +273,16 @@ def merge_sketches(days: DataFrame) -> DataFrame:
 # Scores ------------------------------------------------------------------------
 
 def member_scores(writes: DataFrame) -> DataFrame:
-    """Score per (key, member): ``zadd`` sets it, ``zincrby`` adds to it."""
-    calls = ops(writes, "zadd", "zincrby")
-    w = Window.partitionBy("key", "member")
-    last_set = F.max(F.when(F.col("op") == "zadd", call_order())).over(w)
-    counted = calls.withColumn("_last_set", last_set).filter(
-        F.col("_last_set").isNull() | (call_order() >= F.col("_last_set")))
-    return counted.groupBy("key", "member").agg(
+    """Score per (key, member): ``zadd`` sets it, ``zincrby`` adds to it.
+
+    The last ``zadd`` of each member is joined to its calls, so that a member
+    with very many calls is split like any skewed join key.
+    """
+    calls = ops(writes, "zadd", "zincrby").select(
+        F.struct("key", "member").alias("of"), call_order().alias("at"), "op", "amount")
+    last_set = calls.filter(F.col("op") == "zadd").groupBy("of").agg(F.max("at").alias("set_at"))
+    counted = calls.join(last_set, "of", "left").filter(F.col("set_at").isNull() | (F.col("at") >= F.col("set_at")))
+    return counted.groupBy("of.key", "of.member").agg(
         F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("score"))
 
 
