@@ -1,12 +1,12 @@
 """A document quality classifier on random-indexing word vectors.
 
-Words are terms: the frequent words of the training sample, and for all other
-words their shape (runs of capitals, letters, digits and each sign). A term's
-vector is the sum of the random sparse index vectors of the terms around it.
-A document is the mean vector over its words, the mean over its distinct
-words, its length and its share of distinct words. A two-layer network turns
-that into a probability, which a temperature fitted on rows kept aside
-calibrates.
+Every word has a slot of a fixed table by its hash, and so has its shape (runs
+of capitals, letters, digits and each sign). A slot's vector is the sum of the
+random sparse index vectors of the words around it in all documents, labelled
+or not; a word's vector is that of its slot and its shape's together. A
+document is the mean vector over its words, the mean over its distinct words,
+its length and its share of distinct words. A two-layer network turns that
+into a probability, which a temperature fitted on rows kept aside calibrates.
 
 Null and empty texts have a zero vector and are scored like any other. With
 no labelled rows every score is 0.5; with one class only, its share.
@@ -15,9 +15,9 @@ no labelled rows every score is 0.5; with one class only, its share.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +30,16 @@ from orderflow.session import stage
 
 # Labelled documents that a classifier is fitted on, at most (about, as they are drawn by hash).
 SAMPLE_ROWS = 8000
-# Frequent words with a vector of their own, and word shapes, at most.
-WORD_TERMS = 3000
-SHAPE_TERMS = 1000
+# Slots that words and shapes hash to.
+SLOTS = 1 << 15
 DIMENSIONS = 48
 # Parts that the training sample is worked on in.
 SAMPLE_PARTS = 16
 # Text that is read into words at a time.
 TEXT_BYTES = 1 << 20
-# Non-zero entries of a term's index vector, and neighbours on each side.
+# Words whose neighbours are added up at a time.
+PLACES = 1 << 17
+# Non-zero entries of a slot's index vector, and neighbours on each side.
 INDEX_ENTRIES = 6
 WINDOW = 2
 HIDDEN = 32
@@ -56,7 +57,6 @@ RUNS = re.compile(rb"(.)\1+", re.DOTALL)
 
 @dataclass
 class QualityModel:
-    terms: dict[bytes, int]
     vectors: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
@@ -73,24 +73,24 @@ def word_shape(word: bytes) -> bytes:
     return b" " + RUNS.sub(rb"\1", word.translate(SHAPES))
 
 
-def term_numbers(words: list[bytes], terms: dict[bytes, int]) -> np.ndarray:
-    """Each word's term; 0 where neither the word nor its shape is one."""
-    return np.array([terms.get(w) or terms.get(word_shape(w), 0) for w in words], dtype=np.int64)
+def word_slots(words: list[bytes]) -> np.ndarray:
+    """Each word's own slot and that of its shape."""
+    pairs = [(crc32(word) % SLOTS, crc32(word_shape(word)) % SLOTS) for word in words]
+    return np.array(pairs, dtype=np.int64).reshape(-1, 2)
 
 
-def features(batch: WordBatch, terms: dict[bytes, int], vectors: np.ndarray) -> np.ndarray:
-    """One row per text: pooled term vectors and two measures of the text."""
-    term, texts, n = term_numbers(batch.words, terms)[batch.codes], batch.texts(), batch.lengths()
-    once = np.unique(texts * len(batch.words) + batch.codes)
+def features(batch: WordBatch, vectors: np.ndarray) -> np.ndarray:
+    """One row per text: pooled word vectors and two measures of the text."""
+    n, width = batch.lengths(), vectors.shape[1]
+    once, uses = np.unique(batch.texts() * len(batch.words) + batch.codes, return_counts=True)
     distinct = np.bincount(once // max(1, len(batch.words)), minlength=len(n))
-    first = term_numbers(batch.words, terms)[once % max(1, len(batch.words))]
-    out = np.zeros((len(n), 2 * vectors.shape[1] + 2))
+    out = np.zeros((len(n), 2 * width + 2))
     filled = np.flatnonzero(n)
     if filled.size:
-        width = vectors.shape[1]
-        starts = np.concatenate([[0], np.cumsum(distinct)])
-        out[filled, :width] = np.add.reduceat(vectors[term], batch.starts[filled]) / n[filled, None]
-        out[filled, width:2 * width] = np.add.reduceat(vectors[first], starts[filled]) / distinct[filled, None]
+        found = vectors[word_slots(batch.words)].sum(axis=1)[once % len(batch.words)]
+        starts = np.concatenate([[0], np.cumsum(distinct)])[filled]
+        out[filled, :width] = np.add.reduceat(found * uses[:, None], starts) / n[filled, None]
+        out[filled, width:2 * width] = np.add.reduceat(found, starts) / distinct[filled, None]
     out[:, -2] = np.log1p(n)
     out[:, -1] = distinct / np.maximum(n, 1)
     return out
@@ -103,63 +103,73 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[WordBatch]:
             yield index_words(part.column("text").to_pylist(), cased_words)
 
 
-def text_features(texts: pa.Array, terms: dict[bytes, int], vectors: np.ndarray) -> np.ndarray:
-    found = [features(batch, terms, vectors)
+def text_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    found = [features(batch, vectors)
              for batch in word_batches(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
     return np.concatenate([np.zeros((0, 2 * DIMENSIONS + 2)), *found])
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in a partition, with its shape."""
-    uses: Counter = Counter()
+def index_vectors() -> np.ndarray:
+    """A few entries of 1 or -1 for every slot, at random places."""
+    draw = np.random.default_rng(7)
+    places = np.argsort(draw.random((SLOTS, DIMENSIONS)), axis=1)[:, :INDEX_ENTRIES]
+    index = np.zeros((SLOTS, DIMENSIONS), dtype=np.int32)
+    np.put_along_axis(index, places, draw.choice([-1, 1], places.shape), axis=1)
+    return index
+
+
+def add_neighbours(batch: WordBatch, index: np.ndarray, sums: np.ndarray) -> None:
+    """Add to the slots of each word the index vectors of the words around it."""
+    slots, texts = word_slots(batch.words), batch.texts()
+    signs = index[slots].sum(axis=1)
+    for start in range(0, len(texts), PLACES):
+        first = max(0, start - WINDOW)
+        codes, text = batch.codes[first:start + PLACES + WINDOW], texts[first:start + PLACES + WINDOW]
+        found = signs[codes]
+        around = np.zeros_like(found)
+        for step in range(1, WINDOW + 1):
+            together = (text[step:] == text[:-step])[:, None]
+            around[:-step] += found[step:] * together
+            around[step:] += found[:-step] * together
+        codes, around = codes[start - first:][:PLACES], around[start - first:][:PLACES]
+        order = np.argsort(codes, kind="stable")
+        word, begin = np.unique(codes[order], return_index=True)
+        total = np.add.reduceat(around[order], begin)
+        for kind in (0, 1):
+            np.add.at(sums, slots[word, kind], total)
+
+
+def _sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index = index_vectors()
+    sums = np.zeros((SLOTS, DIMENSIONS), dtype=np.int64)
     for batch in word_batches(batches):
-        uses.update(dict(zip(batch.words, np.bincount(batch.codes, minlength=len(batch.words)).tolist())))
+        add_neighbours(batch, index, sums)
+    used = np.flatnonzero(sums.any(axis=1))
     yield pa.RecordBatch.from_pydict({
-        "word": pa.array(uses, pa.binary()), "shape": pa.array(map(word_shape, uses), pa.binary()),
-        "uses": pa.array(uses.values(), pa.int64())})
+        "slot": pa.array(used, pa.int32()), "sums": pa.array([row.tobytes() for row in sums[used]], pa.binary())})
 
 
-def add_neighbours(batch: WordBatch, terms: dict[bytes, int], index: np.ndarray, vectors: np.ndarray) -> None:
-    """Add to each term's vector the index vectors of the terms around it."""
-    term, texts = term_numbers(batch.words, terms)[batch.codes], batch.texts()
-    for step in range(1, WINDOW + 1):
-        together = texts[step:] == texts[:-step]
-        left, right = term[:-step][together], term[step:][together]
-        pair, count = np.unique(left * len(index) + right, return_counts=True)
-        left, right = pair // len(index), pair % len(index)
-        np.add.at(vectors, left, index[right] * count[:, None])
-        np.add.at(vectors, right, index[left] * count[:, None])
+def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for slot, sums in zip(batch.column("slot").to_pylist(), batch.column("sums").to_pylist()):
+            total[slot] = total.get(slot, 0) + np.frombuffer(sums, dtype=np.int64)
+    yield pa.RecordBatch.from_pydict({
+        "slot": pa.array(total, pa.int32()), "sums": pa.array([row.tobytes() for row in total.values()], pa.binary())})
 
 
-def learn_terms(sample: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """Choose the terms of the sample and add up the index vectors around each of them.
+def learn_vectors(texts: DataFrame) -> np.ndarray:
+    """The vector of every slot, of length 1, from the ``text`` column; unused slots have zeros.
 
-    The driver gets the chosen terms, and one sum of vectors per part of the sample.
+    Each task adds up its own texts, and the tasks' sums are added slot by
+    slot. The driver gets the finished table, whose size is fixed.
     """
-    words = sample.select("text").mapInArrow(count_words, "word binary, shape binary, uses long")
-
-    def most_used(name: str, most: int, least: int) -> list[bytes]:
-        totals = words.groupBy(name).agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= least)
-        return [row[0] for row in totals.orderBy(F.desc("uses"), name).limit(most).collect()]
-
-    names = most_used("word", WORD_TERMS, 2) + most_used("shape", SHAPE_TERMS, 1)
-    terms = {bytes(name): i for i, name in enumerate(names, 1)}
-    draw = np.random.default_rng(7)
-    index = np.zeros((len(terms) + 1, DIMENSIONS))
-    for row in index[1:]:
-        row[draw.choice(DIMENSIONS, INDEX_ENTRIES, replace=False)] = draw.choice([-1.0, 1.0], INDEX_ENTRIES)
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = np.zeros_like(index)
-        for batch in word_batches(batches):
-            add_neighbours(batch, terms, index, vectors)
-        yield pa.RecordBatch.from_pydict({"vectors": pa.array([vectors.tobytes()], pa.binary())})
-
-    vectors = index.copy()
-    for part in sample.select("text").mapInArrow(neighbours, "vectors binary").toLocalIterator():
-        vectors += np.frombuffer(part["vectors"]).reshape(index.shape)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return terms, vectors.astype(np.float32)
+    found = (texts.select("text").mapInArrow(_sum_neighbours, "slot int, sums binary")
+             .repartition("slot").mapInArrow(_add_slots, "slot int, sums binary").toArrow())
+    vectors = np.zeros((SLOTS, DIMENSIONS))
+    for slot, sums in zip(found.column("slot").to_pylist(), found.column("sums").to_pylist()):
+        vectors[slot] = np.frombuffer(sums, dtype=np.int64)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
 def logits(rows: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:
@@ -192,8 +202,9 @@ def train_network(rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit the classifier on about ``sample_rows`` labelled documents, drawn by a hash of their id.
+    """Learn word vectors from all of ``docs`` and fit the classifier on a sample of those with a label.
 
+    The sample has about ``sample_rows`` documents, drawn by a hash of their id.
     ``labels`` has ``id_col`` and a 0/1 ``label_col``; null ids and labels are left out.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label")).dropna()
@@ -203,11 +214,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # Placed and sorted by id, so that sums are rounded alike in every run.
     sample = stage(texts.join(F.broadcast(drawn), "id").withColumn("text_hash", F.xxhash64("text"))
                    .repartition(SAMPLE_PARTS, "id").sortWithinPartitions("id", "text_hash"), "quality_sample")
-    terms, vectors = learn_terms(sample)
+    vectors = learn_vectors(texts)
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(text_features(texts, terms, vectors).tolist(), pa.list_(pa.float64()))
+            yield pa.array(text_features(texts, vectors).tolist(), pa.list_(pa.float64()))
 
     rows = sample.select("id", "label", "text_hash",
                          F.arrow_udf(measure, "array<double>")("text").alias("features")).toArrow()
@@ -224,7 +235,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         tried = np.geomspace(0.5, 20, 60)
         loss = [np.mean(np.logaddexp(0, raw / t) - truth * raw / t) for t in tried]
         temperature = float(tried[int(np.argmin(loss))])
-    return QualityModel(terms, vectors, centre, spread, layers, temperature)
+    return QualityModel(vectors, centre, spread, layers, temperature)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
@@ -235,7 +246,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             model = shared.value
-            table = (text_features(texts, model.terms, model.vectors) - model.centre) / model.spread
+            table = (text_features(texts, model.vectors) - model.centre) / model.spread
             yield pa.array(1 / (1 + np.exp(-logits(table, model.layers) / model.temperature)), pa.float64())
 
     return docs.withColumn(score_col, F.arrow_udf(score, "double")(F.col(f"`{text_col}`")))

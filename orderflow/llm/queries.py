@@ -76,10 +76,10 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """A quality score for every document, learned from labels of three quarters of them."""
+    """A quality score for every document, learned from all texts and the labels of three quarters of them."""
     docs = read_table(spark, base, "documents")
     held_out = fold(4) == 2
-    model = quality.fit_quality(docs.filter(~held_out), read_table(spark, base, "labels"))
+    model = quality.fit_quality(docs, read_table(spark, base, "labels").filter(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= GOOD_QUALITY).cast("int").alias("predicted"))

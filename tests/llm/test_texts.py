@@ -143,6 +143,35 @@ def test_quality_on_held_out_rows(spark, docs, none):
     assert {r.quality_score for r in quality.score_quality(docs, empty).collect()} == {0.5}
 
 
+def test_word_vectors_come_from_all_neighbours(spark, docs, none, monkeypatch):
+    monkeypatch.setattr(quality, "PLACES", 7)
+    index, want = quality.index_vectors().astype(int), np.zeros((quality.SLOTS, quality.DIMENSIONS))
+    for _, text, *_ in made_up_docs():
+        words = quality.word_slots(quality.cased_words(text or ""))
+        for i, slots in enumerate(words):
+            for j in {i - 2, i - 1, i + 1, i + 2} & set(range(len(words))):
+                for slot in slots:
+                    want[slot] += index[words[j]].sum(axis=0)
+    want /= np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-12)
+    assert np.allclose(quality.learn_vectors(docs), want, atol=1e-6)
+    sums = np.zeros((quality.SLOTS, quality.DIMENSIONS), dtype=int)
+    quality.add_neighbours(next(quality.word_batches(iter([pa.RecordBatch.from_pydict(
+        {"text": [text for _, text, *_ in made_up_docs()]})]))), index, sums)
+    assert np.allclose(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12), want)
+    assert not quality.learn_vectors(none).any()
+
+
+def test_words_without_labels_have_vectors_and_one_class_gives_its_share(spark):
+    # Made-up texts; "zebra" stands in unlabelled ones only.
+    rows = [(i, f"plain words number {i % 7}") for i in range(40)] + [(100 + i, "a zebra crossing") for i in range(20)]
+    model = quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string"),
+                                spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int"))
+    own, _ = quality.word_slots([b"zebra"])[0]
+    assert math.isclose(np.linalg.norm(model.vectors[own]), 1, rel_tol=1e-5)
+    scored = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert all(r.quality_score > 0.9 for r in scored if r.doc_id < 100)
+
+
 def test_scores_add_up_over_words(spark, docs, none):
     model = scoring.learn_corpus(docs)
     tokens = Counter()
