@@ -38,7 +38,7 @@ SAMPLE_PARTS = 16
 # Text that is read into words at a time.
 TEXT_BYTES = 1 << 20
 # Words whose neighbours are added up at a time.
-PLACES = 1 << 17
+PLACES = 1 << 18
 # Non-zero entries of a slot's index vector, and neighbours on each side.
 INDEX_ENTRIES = 6
 WINDOW = 2
@@ -113,7 +113,7 @@ def index_vectors() -> np.ndarray:
     """A few entries of 1 or -1 for every slot, at random places."""
     draw = np.random.default_rng(7)
     places = np.argsort(draw.random((SLOTS, DIMENSIONS)), axis=1)[:, :INDEX_ENTRIES]
-    index = np.zeros((SLOTS, DIMENSIONS), dtype=np.int32)
+    index = np.zeros((SLOTS, DIMENSIONS), dtype=np.int8)
     np.put_along_axis(index, places, draw.choice([-1, 1], places.shape), axis=1)
     return index
 
@@ -121,27 +121,27 @@ def index_vectors() -> np.ndarray:
 def add_neighbours(batch: WordBatch, index: np.ndarray, sums: np.ndarray) -> None:
     """Add to the slots of each word the index vectors of the words around it."""
     slots, texts = word_slots(batch.words), batch.texts()
-    signs = index[slots].sum(axis=1)
+    signs = index[slots[:, 0]] + index[slots[:, 1]]
     for start in range(0, len(texts), PLACES):
         first = max(0, start - WINDOW)
         codes, text = batch.codes[first:start + PLACES + WINDOW], texts[first:start + PLACES + WINDOW]
         found = signs[codes]
         around = np.zeros_like(found)
         for step in range(1, WINDOW + 1):
-            together = (text[step:] == text[:-step])[:, None]
-            around[:-step] += found[step:] * together
-            around[step:] += found[:-step] * together
-        codes, around = codes[start - first:][:PLACES], around[start - first:][:PLACES]
-        order = np.argsort(codes, kind="stable")
-        word, begin = np.unique(codes[order], return_index=True)
-        total = np.add.reduceat(around[order], begin)
-        for kind in (0, 1):
-            np.add.at(sums, slots[word, kind], total)
+            around[:-step] += found[step:]
+            around[step:] += found[:-step]
+            apart = np.flatnonzero(text[step:] != text[:-step])
+            around[apart] -= found[apart + step]
+            around[apart + step] -= found[apart]
+        own, shape = slots[codes[start - first:][:PLACES]].T.copy()
+        for entry, value in enumerate(around[start - first:][:PLACES].T.copy()):
+            value = value.astype(np.float64)
+            sums[:, entry] += np.bincount(own, value, SLOTS) + np.bincount(shape, value, SLOTS)
 
 
 def _sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = index_vectors()
-    sums = np.zeros((SLOTS, DIMENSIONS), dtype=np.int64)
+    sums = np.zeros((SLOTS, DIMENSIONS), order="F")
     for batch in word_batches(batches):
         add_neighbours(batch, index, sums)
     used = np.flatnonzero(sums.any(axis=1))
@@ -153,7 +153,7 @@ def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot, sums in zip(batch.column("slot").to_pylist(), batch.column("sums").to_pylist()):
-            total[slot] = total.get(slot, 0) + np.frombuffer(sums, dtype=np.int64)
+            total[slot] = total.get(slot, 0) + np.frombuffer(sums)
     yield pa.RecordBatch.from_pydict({
         "slot": pa.array(total, pa.int32()), "sums": pa.array([row.tobytes() for row in total.values()], pa.binary())})
 
@@ -168,7 +168,7 @@ def learn_vectors(texts: DataFrame) -> np.ndarray:
              .repartition("slot").mapInArrow(_add_slots, "slot int, sums binary").toArrow())
     vectors = np.zeros((SLOTS, DIMENSIONS))
     for slot, sums in zip(found.column("slot").to_pylist(), found.column("sums").to_pylist()):
-        vectors[slot] = np.frombuffer(sums, dtype=np.int64)
+        vectors[slot] = np.frombuffer(sums)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 

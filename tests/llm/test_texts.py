@@ -145,7 +145,7 @@ def test_quality_on_held_out_rows(spark, docs, none):
 
 def test_word_vectors_come_from_all_neighbours(spark, docs, none, monkeypatch):
     monkeypatch.setattr(quality, "PLACES", 7)
-    index, want = quality.index_vectors().astype(int), np.zeros((quality.SLOTS, quality.DIMENSIONS))
+    index, want = quality.index_vectors(), np.zeros((quality.SLOTS, quality.DIMENSIONS))
     for _, text, *_ in made_up_docs():
         words = quality.word_slots(quality.cased_words(text or ""))
         for i, slots in enumerate(words):
@@ -154,7 +154,7 @@ def test_word_vectors_come_from_all_neighbours(spark, docs, none, monkeypatch):
                     want[slot] += index[words[j]].sum(axis=0)
     want /= np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-12)
     assert np.allclose(quality.learn_vectors(docs), want, atol=1e-6)
-    sums = np.zeros((quality.SLOTS, quality.DIMENSIONS), dtype=int)
+    sums = np.zeros((quality.SLOTS, quality.DIMENSIONS))
     quality.add_neighbours(next(quality.word_batches(iter([pa.RecordBatch.from_pydict(
         {"text": [text for _, text, *_ in made_up_docs()]})]))), index, sums)
     assert np.allclose(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12), want)
