@@ -140,6 +140,24 @@ def consumer_retention(spark: SparkSession, base: str) -> DataFrame:
         "first_day", "days_later", "consumers", "orders", "total_sale", (F.col("consumers") / F.col("began")).alias("share"))
 
 
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """For every two items paid for in one order: in how many orders, and how much more often than by chance.
+
+    Repeated lines are dropped before items are paired, so an order gives each pair once.
+    """
+    held = stage(paid_order_lines_frame(spark, base).filter(F.col("item_id") != "").select("order_id", "item_id").distinct(),
+                 "items_bought_together")
+    uses = held.groupBy("item_id").agg(F.count(F.lit(1)).alias("orders"))
+    orders = held.agg(F.count_distinct("order_id").alias("n")).first()["n"]
+    pairs = (held.withColumnRenamed("item_id", "item_a").join(held.withColumnRenamed("item_id", "item_b"), "order_id")
+             .filter("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    for side in ("a", "b"):
+        pairs = pairs.join(uses.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("item_a", "item_b", "orders_a", "orders_b", "orders_both",
+                        (F.col("orders_both").cast("double") * orders / by_chance).alias("lift"))
+
+
 # Reference SQL (DuckDB) over the same tables, stating what the jobs return. ----------
 
 _IS_PAID = ("(tp = 'UPDATE' AND coalesce(updata['pay_time'] = '', false)) "
@@ -231,3 +249,13 @@ days AS (
 SELECT d.*, d.consumers / b.consumers AS share
 FROM days d JOIN days b ON b.first_day = d.first_day AND b.days_later = 0
 """
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, item_id FROM ({PAID_ORDER_LINES_SQL}) WHERE item_id <> ''),
+uses AS (SELECT item_id, count(*) AS orders FROM held GROUP BY item_id),
+pairs AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders_both
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item_a, item_b, a.orders AS orders_a, b.orders AS orders_b, orders_both,
+       orders_both::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs JOIN uses a ON a.item_id = item_a JOIN uses b ON b.item_id = item_b
+"""
