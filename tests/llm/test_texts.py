@@ -3,15 +3,18 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.llm import language, mixing, near_duplicates, quality, scoring, sentence_pieces, sharding
 from orderflow.llm.merges import MergeVocabulary
 from orderflow.llm.pieces import BYTES_SCORE, PieceVocabulary
 from orderflow.llm.queries import piece_model
+from orderflow.llm.words import ascii_words, index_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, slot string"
 ODD = ["", " \n\t", None, "a", "▁ ▁▁", "naïve  café\r\n\x00   漢字 🙂", "x" * 3000, " lead and trail ", "123 456"]
@@ -193,6 +196,42 @@ def test_scores_add_up_over_words(spark, docs, none):
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in unlearned)
 
 
+def test_phrases_are_looked_up_alike_in_tasks_and_by_join(spark, docs, monkeypatch):
+    model = scoring.learn_corpus(docs)
+    assert model.phrases.count() > 10
+
+    def scores():
+        return sorted((r.doc_id or -1, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                      for r in scoring.score_documents(docs, model).collect())
+
+    near = scores()
+    monkeypatch.setattr(scoring, "FREQUENT", 30)
+    assert model.phrases.filter(f"times * 30 < {model.phrase_count}").count() > 0
+    assert scores() == near
+
+
+def test_phrase_probabilities_against_plain_counts(spark, docs):
+    """Without repeated phrases a score is that of the words; with them, each phrase takes its better-known form."""
+    model = scoring.learn_corpus(docs)
+    plain = replace(model, phrases=model.phrases.limit(0), repeats=0)
+    words = scoring.score_documents(docs, plain).select("doc_id", F.col("score").alias("by_words"))
+    texts = dict((r[0], r[1]) for r in made_up_docs())
+    counts = Counter()
+    for _, text, *_ in made_up_docs():
+        counts.update(scoring.cut_phrases(index_words([text], ascii_words))[1].tolist())
+    total, spare = sum(counts.values()), len(counts) / sum(counts.values())
+    assert (model.phrase_count, model.repeats) == (total, total - len(counts))
+    checked = 0
+    for r in scoring.score_documents(docs, model).join(words, "doc_id").collect():
+        phrases = scoring.cut_phrases(index_words([texts[r.doc_id]], ascii_words))[1].tolist()
+        if len(phrases) == 1:
+            end = math.log10((len(made_up_docs()) - 0.5) / model.tokens)
+            want = math.log10((counts[phrases[0]] - 1) / total + spare * 10 ** (r.by_words - end)) + end
+            assert math.isclose(r.score, want, abs_tol=1e-6)
+            checked += 1
+    assert checked > 3
+
+
 def test_byte_model_is_a_distribution(spark, docs):
     logs = scoring.learn_corpus(docs).bytes_model.logs
     assert np.allclose((10.0 ** logs).sum(axis=1), 1, atol=1e-4)
