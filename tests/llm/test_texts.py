@@ -211,7 +211,7 @@ def test_phrases_are_looked_up_alike_in_tasks_and_by_join(spark, docs, monkeypat
 
 
 def test_phrase_probabilities_against_plain_counts(spark, docs):
-    """Without repeated phrases a score is that of the words; with them, each phrase takes its better-known form."""
+    """A text of one phrase has the phrase's own probability plus the share left for spelling it in words."""
     model = scoring.learn_corpus(docs)
     plain = replace(model, phrases=model.phrases.limit(0), repeats=0)
     words = scoring.score_documents(docs, plain).select("doc_id", F.col("score").alias("by_words"))
