@@ -1,36 +1,37 @@
 """Scoring texts by the code length of a context-tree-weighting byte model.
 
-A text is read as its lower-cased words and an end mark, each closed by a
-space. Each byte is eight binary decisions. Every decision has a context tree
-over the preceding bytes of the word, and each tree node a Krichevsky-Trofimov
-estimate of the decision from its counts. Context-tree weighting mixes the
-estimates of all depths, each by how well it (against its subtree) predicted
-the training texts. As contexts begin with the word, a word's code length is
-the same wherever it stands and is worked out once per distinct word.
-
-The same weighting joins the tree to what is known of whole words. A word seen
-``c`` times in ``N`` training tokens has probability ``(c - 1/2) / N``; the half
-counts taken from all words are spent on spelling, by the tree, which therefore
-learns from every distinct word once.
-
-In the same way words are joined to what is known of longer passages. Texts are
-cut into phrases of ``PHRASE`` words on average, at places that the words
-themselves decide, so copied passages fall into the same phrases. One seen ``c``
-times among ``M`` training phrases has probability ``(c - 1) / M``; the counts
-taken from all phrases are spent on single words. The table of repeated phrases
-grows with the corpus. Phrases are told apart by 64-bit hashes.
+A text is read as its lower-cased words, each closed by a space. Each byte is
+eight binary decisions. Every decision has a context tree over the ``DEPTH``
+bytes before it, whichever words they belong to, and each tree node a
+Krichevsky-Trofimov estimate of the decision from its counts. Context-tree
+weighting mixes the estimates of all depths, each by how well it (against its
+subtree) predicted the training texts. Where a deeper context has not been
+seen, the node above it decides.
+
+All bytes of all training texts are counted and every context is kept, in a
+Spark table that grows with the corpus. The contexts are dealt into ``BUCKETS``
+by their last two bytes. The subtree below these is weighed within one task;
+only the nodes above, whose number is bounded, are weighed in one place.
+
+Words are joined to what is known of longer passages. Texts are cut into phrases
+of ``PHRASE`` words on average, at places that the words themselves decide, so
+copied passages fall into the same phrases. One seen ``c`` times among ``M``
+training phrases has probability ``(c - 1) / M``; the counts taken from all
+phrases are spent on spelling by the tree. The table of repeated phrases grows
+with the corpus, too. Phrases are told apart by 64-bit hashes. A text ends after
+a word with the share that end marks have among the training tokens.
 
 ``score`` is the log10 probability of a text under this model and
 ``bits_per_byte`` its code length.
 
-All training texts are counted. The tree keeps the contexts that make up at
-least one in ``CONTEXTS`` of all bytes, so each depth has at most ``CONTEXTS``
-nodes; what follows the rarer contexts of a node is counted in one leaf below it.
+Texts are scored in slices of up to ``SLICE`` bytes. What a slice needs to know is
+looked up once per slice, not per text. Words and phrases that make up one in
+``FREQUENT`` of their kind are known to all tasks (there are at most
+``FREQUENT`` of them); all others are joined. Contexts are asked for and
+answered in one row per slice and bucket. These rows and the slices' numbered
+words travel as compressed Arrow tables.
 
-Beside it stands a unigram word model with add-half smoothing. Words that make
-up one in ``FREQUENT`` of all training tokens are looked up in the tasks that
-read the texts (there are at most ``FREQUENT`` of them); all others are joined.
-Phrases are treated alike.
+Beside it stands a unigram word model with add-half smoothing.
 
 Null texts are scored as empty: just the end mark.
 """
@@ -41,6 +42,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
@@ -52,32 +54,26 @@ from orderflow.llm.words import BASE, WordBatch, ascii_words, index_words, segme
 from orderflow.session import stage
 
 DEPTH = 6
-CONTEXTS = 1 << 13
-# Binary decisions of a byte weighed at a time.
-DECISIONS = 16
+# Bytes of context above the subtrees that tasks weigh by themselves.
+TOP = 2
+BUCKETS = 1 << 8
+SLICE = 32 << 20
+# Bytes of a slice worked on at a time.
+PART = 2 << 20
+# Grams gathered before equal ones are added up.
+MERGE = 1 << 20
 FREQUENT = 1 << 20
 PHRASE = 16
 # Words have no white space, so these name no word.
 END_TOKEN = "\n"
 PHRASE_MARK = "\t"
+PHRASES_MARK = "\t\t"
 CLOSE = b" "
-# What is known of a text, of one of its phrases or of a word in a phrase; ``doc`` follows.
-PARTS = pa.schema([("row", pa.int64()), ("at", pa.int64()), ("phrase", pa.int64()), ("word", pa.string()), ("uses", pa.int64()),
-                   ("seen", pa.int64()), ("times", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                   ("base", pa.float64()), ("score", pa.float64()), ("bytes", pa.int64())])
-
-
-@dataclass
-class ByteModel:
-    """``child[node, byte]`` walks back through the context; ``logs[node, byte]`` is log10 of a next byte."""
-
-    child: np.ndarray
-    logs: np.ndarray
 
 
 @dataclass
 class CorpusModel:
-    bytes_model: ByteModel
+    grams: DataFrame  # bucket, grams: uses of each byte with the bytes before it, to be added up
     words: DataFrame  # word, uses
     tokens: int
     distinct: int
@@ -101,19 +97,26 @@ def cut_phrases(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.add.reduceat(value * power[place], starts[:-1]).view(np.int64)
 
 
-def marked(numbers: np.ndarray, mark: str) -> pa.Array:
-    """Numbers as text after a mark."""
-    return pc.binary_join_element_wise(mark, pa.array(numbers).cast(pa.string()), "")
+def byte_grams(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of some texts with the ``DEPTH`` bytes before it, and where each word's begin (one more entry).
 
-
-def byte_stream(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words in one array, each between ``DEPTH`` spaces; the places to predict, and where each word's begin."""
-    pad = CLOSE * DEPTH
-    stream = np.frombuffer(pad + pad.join(words) + pad, dtype=np.uint8)
-    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    shift = np.repeat(DEPTH + np.arange(len(words)) * (DEPTH - 1), sizes)
-    return stream, np.arange(starts[-1]) + shift, starts
+    The byte is in the lowest place of its number, the one before it in the
+    highest, so contexts with the same last bytes are neighbours. Spaces stand
+    before a text.
+    """
+    letters = np.frombuffer(CLOSE.join([*words.words, b""]), dtype=np.uint8)
+    sizes = np.fromiter(map(len, words.words), dtype=np.int64, count=len(words.words)) + 1
+    offsets = np.cumsum(sizes) - sizes
+    starts = np.concatenate([[0], np.cumsum(sizes[words.codes])])
+    stream = letters[np.arange(starts[-1]) + np.repeat(offsets[words.codes] - starts[:-1], sizes[words.codes])]
+    first = starts[words.starts[:-1]]
+    grams = stream.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        before = np.concatenate([np.zeros(back, dtype=np.uint8), stream])[:len(stream)]
+        for place in range(back):
+            before[(first + place)[first + place < len(stream)]] = CLOSE[0]
+        grams |= before.astype(np.int64) << 8 * (DEPTH + 1 - back)
+    return grams, starts
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -125,146 +128,229 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + series - below
 
 
-def heap_totals(counts: np.ndarray) -> np.ndarray:
-    """Counts of all bytes below each binary decision, in heap order: 1 is the first, 256 + b is byte b."""
-    total = np.zeros((len(counts), 512), dtype=np.float32)
-    total[:, 256:] = counts
-    for level in range(7, -1, -1):
-        at = np.arange(1 << level, 2 << level)
-        total[:, at] = total[:, 2 * at] + total[:, 2 * at + 1]
-    return total
+def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and each key's place among them; fast for keys in sorted runs."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    place = np.empty(len(keys), dtype=np.int64)
+    place[order] = np.cumsum(first) - 1
+    return keys[first], place
 
 
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The estimator's log probability of the sequence seen, and its next probability of a one."""
-    block = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return block, (ones + 0.5) / (zeros + ones + 1)
+def climb(key: np.ndarray, level: int, zeros: np.ndarray, ones: np.ndarray, mixed: np.ndarray, steps: int) -> tuple:
+    """Weigh the nodes above some nodes, each step with one byte of context less.
 
+    A key is a context followed by the ``level`` bits decided before. ``mixed`` is
+    the weighted log probability of what was seen below a node. Returns these
+    arrays for the highest nodes and, per step, every node's parent, the parent's
+    share against its subtree and its probability of a one.
+    """
+    ups = []
+    for _ in range(steps):
+        unseen = zeros + ones == 0
+        key, parent = group_keys(key >> 8 + level << level | key & (1 << level) - 1)
+        zeros, ones, below = (np.bincount(parent, v, len(key)) for v in (zeros, ones, mixed))
+        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+        mixed = np.logaddexp(own, below) - np.log(2)
+        share = np.where(unseen, 1.0, np.exp(own - mixed)[parent] / 2)
+        ups.append((parent, share, ((ones + 0.5) / (zeros + ones + 1))[parent]))
+    return key, zeros, ones, mixed, ups
+
+
+def descend(ups: list[tuple], sure: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the nodes above give a one, and the weight they leave, from the highest nodes down."""
+    for parent, share, one in reversed(ups):
+        sure, left = sure[parent] + left[parent] * share * one, left[parent] * (1 - share)
+    return sure, left
+
+
+def deal(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted grams into buckets, and where each bucket begins (one more entry)."""
+    bucket = ((grams >> 8 * (DEPTH + 1 - TOP)) * 0x9E3779B1 >> 16 & BUCKETS - 1).astype(np.uint8)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
+
+
+def pack(columns: dict | pa.RecordBatch) -> bytes:
+    """A compressed Arrow table."""
+    batch = pa.RecordBatch.from_pydict(columns) if isinstance(columns, dict) else columns
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def pack_grams(grams: np.ndarray, uses: np.ndarray | None = None) -> dict[str, list]:
+    """Sorted grams as a row per bucket. Each gram is given by its distance from the one before."""
+    order, starts = deal(grams)
+    full = np.flatnonzero(np.diff(starts)).tolist()
+    parts = [order[starts[b]:starts[b + 1]] for b in full]
+    return {"bucket": full, "grams": [
+        pack({"step": np.diff(grams[part], prepend=0)} | ({} if uses is None else {"uses": uses[part]})) for part in parts]}
+
+
+def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Grams and their uses, 0 where none were given."""
+    table = unpack(packed)
+    grams = np.cumsum(table.column("step").to_numpy())
+    return grams, table.column("uses").to_numpy() if "uses" in table.column_names else np.zeros(len(grams), dtype=np.int64)
+
+
+def add_up(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams, sorted, and the sums of their uses."""
+    gram, uses = (np.concatenate(c) for c in zip(*held))
+    gram, at = group_keys(gram)
+    return gram, np.bincount(at, uses, len(gram)).astype(np.int64)
+
+
+def gather(held: list[tuple], grams: np.ndarray, uses: np.ndarray) -> list[tuple]:
+    """Hold some more grams, adding up equal ones whenever those held have doubled."""
+    held = [*held, (grams, uses)]
+    return [add_up(held)] if sum(len(g) for g, _ in held) > max(MERGE, 2 * len(held[0][0])) else held
+
+
+def gram_parts(words: WordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``byte_grams`` of a slice's texts, about ``PART`` bytes at a time."""
+    sizes = np.fromiter(map(len, words.words), dtype=np.int64, count=len(words.words)) + 1
+    run = np.concatenate([[0], np.cumsum(sizes[words.codes])])[words.starts[1:]] // PART
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(run)) + 1, [len(run)]]).tolist()
+    for first, last in zip(cuts, cuts[1:]):
+        starts = words.starts[first:last + 1]
+        yield byte_grams(WordBatch(words.words, words.codes[starts[0]:starts[-1]], starts - starts[0]))
+
+
+def distinct_grams(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``byte_grams`` of a slice's texts, sorted, and their uses."""
+    held = []
+    for found, _ in gram_parts(words):
+        # With counts, distinct numbers are found by sorting, which is faster here.
+        held = gather(held, *np.unique(found, return_counts=True))
+    return add_up(held)
+
+
+def _decisions(gram: np.ndarray, uses: np.ndarray) -> Iterator[tuple]:
+    """For each of a byte's eight decisions: its level, each gram's bit and node, and the nodes weighed up to ``TOP``."""
+    for level in range(8):
+        bit = gram >> 7 - level & 1
+        key, node = group_keys(gram >> 8 << level | (gram & 255) >> 8 - level)
+        zeros, ones = np.bincount(node, uses * (1 - bit), len(key)), np.bincount(node, uses * bit, len(key))
+        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+        top, *weighed, ups = climb(key, level, zeros, ones, own, DEPTH - TOP)
+        # The bits decided before, after a one, so that the levels' nodes differ.
+        yield bit, node, (ones + 0.5) / (zeros + ones + 1), top >> level << 8 | 1 << level | top & (1 << level) - 1, weighed, ups
+
+
+def _weigh_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's grams added up, and the nodes on top of its subtrees."""
+    def weighed(bucket: int, held: list) -> pa.RecordBatch:
+        gram, uses = add_up(held)
+        nodes = [(top, *counts) for _, _, _, top, counts, _ in _decisions(gram, uses)]
+        return pa.RecordBatch.from_pydict({
+            "bucket": pa.array([bucket], pa.int32()), "grams": [pack({"step": np.diff(gram, prepend=0), "uses": uses})],
+            "nodes": [pack(dict(zip(("node", "zeros", "ones", "mixed"), map(np.concatenate, zip(*nodes)))))]})
 
-def mix_depths(parent: np.ndarray, depth: np.ndarray, rest: tuple, whole: tuple) -> np.ndarray:
-    """The weighted probability of a one in the leaf of each node.
+    held, bucket = [], None
+    for batch in batches:
+        for at, packed in zip(batch.column("bucket").to_pylist(), batch.column("grams")):
+            if held and at != bucket:
+                yield weighed(bucket, held)
+                held = []
+            bucket = at
+            held = gather(held, *unpack_grams(packed.as_buffer()))
+    if held:
+        yield weighed(bucket, held)
 
-    ``whole`` has the zeros and ones seen at a node, ``rest`` those outside its kept children.
-    """
-    own, next_own = estimate(*whole)
-    leaf, next_leaf = estimate(*rest)
-    inner = (depth < DEPTH)[:, None]
-    below, mixed = np.where(inner, leaf, 0.0), own.copy()
-    for d in range(DEPTH - 1, -1, -1):
-        children, at = np.flatnonzero(depth == d + 1), np.flatnonzero(depth == d)
-        np.add.at(below, parent[children], mixed[children])
-        mixed[at] = np.logaddexp(own[at], below[at]) - np.log(2)
-    share = np.where(inner, np.exp(own - mixed) / 2, 1.0)  # of the node against its subtree
-    sure, left = np.zeros_like(own), np.ones_like(own)
-    for d in range(1, DEPTH + 1):
-        at = np.flatnonzero(depth == d)
-        up = parent[at]
-        sure[at] = sure[up] + left[up] * share[up] * next_own[up]
-        left[at] = left[up] * (1 - share[up])
-    return np.clip(sure + left * (share * next_own + (1 - share) * next_leaf), 1e-12, 1 - 1e-12)
-
-
-def weigh_contexts(parent: np.ndarray, depth: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """``logs`` of a byte model from the counts below each node outside its kept children.
-
-    ``parent`` comes before its children; node 0 is the root.
+
+def context_logs(counted: DataFrame, asked: DataFrame) -> DataFrame:
+    """Answer packed grams, ``slice, bucket, grams``, with ``slice, bucket, logs``.
+
+    A log is the log10 probability of the gram's byte after its context, given all ``counted`` grams.
     """
-    whole = rest.copy()
-    for d in range(DEPTH, 0, -1):
-        at = np.flatnonzero(depth == d)
-        np.add.at(whole, parent[at], whole[at])
-    rest, whole = heap_totals(rest), heap_totals(whole)
-    logs = np.zeros((len(rest), 512), dtype=np.float32)
-    for first in range(1, 256, DECISIONS):
-        at = np.arange(first, min(first + DECISIONS, 256))
-        one = mix_depths(parent, depth, *((t[:, 2 * at].astype(float), t[:, 2 * at + 1].astype(float))
-                                          for t in (rest, whole)))
-        for i, p in zip(at.tolist(), one.T):
-            logs[:, 2 * i] = logs[:, i] + np.log10(1 - p)
-            logs[:, 2 * i + 1] = logs[:, i] + np.log10(p)
-    return logs[:, 256:].copy()
-
-
-def context_nodes(stream: np.ndarray, places: np.ndarray, child: np.ndarray) -> np.ndarray:
-    """The deepest kept context before each place; the last row of ``child`` leads nowhere."""
-    nowhere = len(child) - 1
-    node = found = np.zeros(len(places), dtype=child.dtype)
-    for back in range(1, DEPTH + 1):
-        node = child[node, stream[places - back]]
-        found = np.where(node == nowhere, found, node)
-    return found
+    # Contexts that were never counted have their place in the tree, too.
+    trees = stage(counted.select("bucket", "grams").union(asked.select("bucket", "grams")).repartition("bucket")
+                  .sortWithinPartitions("bucket").mapInArrow(_weigh_subtrees, "bucket int, grams binary, nodes binary"), "contexts")
+    # At most one node per pair of bytes and decision, however large the corpus is.
+    tops = [unpack(r.nodes) for r in trees.select("nodes").collect()]
+    nodes = pa.concat_tables(tops).sort_by("node") if tops else pa.table({c: np.zeros(0) for c in ("node", "zeros", "ones", "mixed")})
+    node, *counts = (nodes.column(c).to_numpy() for c in nodes.column_names)
+    node = node.astype(np.int64)
+    sure, left = np.zeros(len(node)), np.ones(len(node))
+    depth = np.frexp(node & 255)[1] - 1
+    for level in range(8):
+        at = np.flatnonzero(depth == level)
+        key = node[at] >> 8 << level | node[at] & (1 << level) - 1
+        root, *_, ups = climb(key, level, *(c[at] for c in counts), TOP)
+        sure[at], left[at] = descend(ups, np.zeros(len(root)), np.ones(len(root)))
+    shared = counted.sparkSession.sparkContext.broadcast((node, sure, left))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, sure, left = shared.value
+        for batch in batches:
+            for number, bucket, packed in zip(*(batch.column(c) for c in ("slice", "bucket", "grams"))):
+                gram, uses = unpack_grams(packed.as_buffer())
+                if number.is_valid:
+                    yield pa.RecordBatch.from_pydict({"slice": pa.array([number.as_py()], pa.int64()), "bucket": pa.array(
+                        [bucket.as_py()], pa.int32()), "logs": [pack({"log": log[np.searchsorted(known, gram)]})]})
+                    continue
+                known, log = gram, np.zeros(len(gram), dtype=np.float32)
+                for bit, leaf, own, top, _, ups in _decisions(gram, uses):
+                    at = np.searchsorted(node, top)
+                    given, rest = descend(ups, sure[at], left[at])
+                    one = np.clip(given + rest * own, 1e-12, 1 - 1e-12)[leaf]
+                    log += np.log10(np.where(bit == 1, one, 1 - one))
 
+    # A bucket's tree comes before what slices ask of it.
+    both = trees.select(F.lit(None).cast("long").alias("slice"), "bucket", "grams").union(asked.select("slice", "bucket", "grams"))
+    return both.repartition("bucket").sortWithinPartitions("bucket", F.col("slice").asc_nulls_first()).mapInArrow(
+        predict, "slice long, bucket int, logs binary")
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch of ``schema`` with nulls in the columns that are not given."""
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(size, f.type) if f.name not in columns else pa.array(columns[f.name], f.type)
+         if not isinstance(columns[f.name], pa.Array) else columns[f.name] for f in schema], schema=schema)
+
+
+def _as_text(words: list[bytes]) -> pa.Array:
+    return pa.array(words, pa.binary()).cast(pa.string())
+
+
+COUNTS = pa.schema([("word", pa.string()), ("code", pa.int64()), ("times", pa.int64()), ("bucket", pa.int32()), ("grams", pa.binary())])
+ASKED = pa.schema([("slice", pa.int64()), ("word", pa.string()), ("code", pa.int64()), ("bucket", pa.int32()), ("grams", pa.binary()),
+                   ("texts", pa.list_(pa.binary()))])
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 32 << 20):
+        for part in slices(batch, "text", SLICE):
             words = index_words(part.column("text").to_pylist(), ascii_words)
             uses = np.bincount(words.codes, minlength=len(words.words))
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array([*words.words, END_TOKEN.encode()], pa.binary()).cast(pa.string()),
-                "uses": np.append(uses, part.num_rows)})
-            _, phrases = cut_phrases(words)
-            found, times = np.unique(phrases, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": marked(found, PHRASE_MARK), "uses": times})
-            # The mark alone counts all phrases.
-            yield pa.RecordBatch.from_pydict({"word": [PHRASE_MARK], "uses": [len(phrases)]})
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each predicted byte with the ``DEPTH`` bytes before it, as one number."""
-    for batch in batches:
-        if batch.num_rows:
-            stream, places, _ = byte_stream([w.encode() for w in batch.column("word").to_pylist()])
-            code = np.zeros(len(places), dtype=np.int64)
-            for back in range(DEPTH, -1, -1):
-                code = code << 8 | stream[places - back]
-            grams, uses = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": grams, "uses": uses})
+            yield _rows(COUNTS, word=_as_text([*words.words, END_TOKEN.encode()]), times=np.append(uses, part.num_rows))
+            phrases, times = np.unique(cut_phrases(words)[1], return_counts=True)
+            yield _rows(COUNTS, word=pa.repeat(PHRASE_MARK, len(phrases)), code=phrases, times=times)
+            yield _rows(COUNTS, word=[PHRASES_MARK], times=[times.sum()])
+            yield _rows(COUNTS, **pack_grams(*distinct_grams(words)))
 
 
 def learn_corpus(docs: DataFrame, text_col: str = "text") -> CorpusModel:
-    """Count the words, phrases and byte contexts of all texts and weigh the contexts."""
-    spark = docs.sparkSession
-    is_phrase = F.col("word").startswith(PHRASE_MARK)
-    counts = stage(docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(_count_words, "word string, uses long")
-                   .groupBy("word").agg(F.sum("uses").alias("uses"))
-                   .filter(~is_phrase | (F.col("uses") > 1) | (F.col("word") == PHRASE_MARK)), "corpus_counts")
-    words = counts.filter(~is_phrase)
-    phrases = counts.filter(is_phrase & (F.col("word") != PHRASE_MARK)).select(
-        F.expr("substring(word, 2)").cast("long").alias("phrase"), F.col("uses").alias("times"))
-    phrase_count = counts.filter(F.col("word") == PHRASE_MARK).agg(F.sum("uses")).first()[0] or 0
+    """Count the words, phrases and byte contexts of all texts."""
+    found = stage(docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(
+        _count_texts, "word string, code long, times long, bucket int, grams binary"), "corpus_counts")
+    counts = stage(found.filter("word IS NOT NULL").groupBy("word", "code").agg(F.sum("times").alias("uses"))
+                   .filter((F.col("word") != PHRASE_MARK) | (F.col("uses") > 1)), "corpus_counts")
+    words = counts.filter(~F.col("word").isin(PHRASE_MARK, PHRASES_MARK)).select("word", "uses")
+    phrases = counts.filter(F.col("word") == PHRASE_MARK).select(F.col("code").alias("phrase"), F.col("uses").alias("times"))
+    phrase_count = counts.filter(F.col("word") == PHRASES_MARK).agg(F.sum("uses")).first()[0] or 0
     repeats = phrases.agg(F.sum(F.col("times") - 1)).first()[0] or 0
-    grams = stage(words.select("word").mapInArrow(_count_grams, "gram long, uses long")
-                  .groupBy("gram").agg(F.sum("uses").alias("uses")), "corpus_counts")
     tokens = words.agg(F.sum("uses"), F.count("*")).first()
-    total = grams.agg(F.sum("uses")).first()[0] or 0
-
-    before = F.explode(F.array(*[F.struct(
-        F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-        for d in range(1, DEPTH + 1)]))
-    kept = (grams.select(before.alias("c"), "uses").groupBy("c.depth", "c.context").agg(F.sum("uses").alias("uses"))
-            .filter(F.col("uses") * CONTEXTS >= total).select("depth", "context").orderBy("depth", "context").toArrow())
-    depth = np.concatenate([[0], kept.column("depth").to_numpy()])
-    context = np.concatenate([[0], kept.column("context").to_numpy()])
-    number = {key: i for i, key in enumerate(zip(depth.tolist(), context.tolist()))}
-    parent = np.array([0] + [number[d - 1, c & ((1 << 8 * (d - 1)) - 1)]
-                             for d, c in zip(depth[1:].tolist(), context[1:].tolist())])
-    child = np.full((len(depth) + 1, 256), len(depth), dtype=np.int32)
-    child[parent[1:], context[1:] >> 8 * (depth[1:] - 1)] = np.arange(1, len(depth))
-    shared = spark.sparkContext.broadcast(child)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch.column("gram").to_numpy()
-            steps = np.stack([gram >> 8 * back & 255 for back in range(DEPTH, -1, -1)], axis=1).astype(np.uint8)
-            node = context_nodes(steps.ravel(), np.arange(len(gram)) * (DEPTH + 1) + DEPTH, shared.value)
-            yield pa.RecordBatch.from_pydict({"node": node, "byte": steps[:, -1].astype(np.int32),
-                                              "uses": batch.column("uses")})
-
-    rest = np.zeros((len(depth), 256), dtype=np.float32)
-    cells = grams.mapInArrow(place, "node int, byte int, uses long").groupBy("node", "byte").agg(F.sum("uses").alias("uses")).toArrow()
-    rest[cells.column("node").to_numpy(), cells.column("byte").to_numpy()] = cells.column("uses").to_numpy()
-    return CorpusModel(ByteModel(child, weigh_contexts(parent, depth, rest)), words, tokens[0] or 0, tokens[1],
+    return CorpusModel(found.filter("word IS NULL").select("bucket", "grams"), words, tokens[0] or 0, tokens[1],
                        phrases, phrase_count, repeats)
 
 
@@ -277,86 +363,80 @@ def score_documents(docs: DataFrame, model: CorpusModel, text_col: str = "text")
     docs = docs.drop(*names)
     others = [c for c in docs.columns if c != text_col]
     common = model.words.filter((F.col("uses") * FREQUENT >= model.tokens) | (F.col("word") == END_TOKEN)).toArrow()
-    scale = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     frequent = dict(zip([w.encode() for w in common.column("word").to_pylist()], common.column("uses").to_pylist()))
-    tokens = max(model.tokens, 1)
-    spelt = 0.5 * model.distinct / tokens if model.tokens else 1.0
-    often = model.phrases.filter(F.col("times") * FREQUENT >= model.phrase_count).orderBy("phrase").toArrow()
-    often = [often.column(c).to_numpy() for c in ("phrase", "times")]
-    shared = docs.sparkSession.sparkContext.broadcast((model.bytes_model, frequent, often))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, (passages, passage_times) = shared.value
-        row = TaskContext.get().partitionId() << 40
+    often = model.phrases.filter(F.col("times") * FREQUENT >= model.phrase_count).toArrow()
+    often = dict(zip(often.column("phrase").to_pylist(), often.column("times").to_pylist()))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, often))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts in slices, and the words, phrases and grams that each slice has to look up."""
+        frequent, often = shared.value
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text"):
-                texts = part.column("text").to_pylist()
-                words = index_words(texts, ascii_words)
-                stream, places, starts = byte_stream([*words.words, END_TOKEN.encode()])
-                code = segment_sums(tree.logs[context_nodes(stream, places, tree.child), stream[places]], starts)
-                sizes = np.diff(starts)
-                uses = np.array([known.get(w, 0) for w in (*words.words, END_TOKEN.encode())], dtype=np.float64)
-                # Frequent words are done here; of the others, only the code goes on.
-                value = np.where(uses > 0, np.log10(uses + 0.5), 0)
-                logs = np.where(uses > 0, np.log10(np.maximum(uses - 0.5, 0) / tokens + spelt * 10 ** code), 0)
-                found = uses[words.codes] > 0
-                keys = row + np.arange(len(texts))
-                row += len(texts)
-
-                def rows(**columns) -> pa.RecordBatch:
-                    size = len(columns["row"])
-                    return pa.RecordBatch.from_arrays(
-                        [columns[f.name] if isinstance(columns.get(f.name), pa.Array) else pa.array(columns[f.name], f.type)
-                         if f.name in columns else pa.nulls(size, f.type) for f in layout], schema=layout)
-
-                layout = PARTS.append(pa.field("doc", part.column("doc").type))
-                # A row of its own for each text and phrase; its word is none, and spreads the rows of the join.
-                yield rows(row=keys, at=np.full(len(keys), -1), phrase=~keys, word=marked(keys, " "), uses=np.zeros(len(keys), int),
-                           n_tokens=words.lengths() + 1, n_known=segment_sums(found, words.starts).astype(np.int64),
-                           base=segment_sums(value[words.codes], words.starts), score=np.zeros(len(keys)),
-                           bytes=segment_sums(sizes[words.codes], words.starts).astype(np.int64) + 1, doc=part.column("doc"))
-                if not len(words.codes):
-                    continue
-                begins, phrase = cut_phrases(words)
-                owner = keys[words.texts()[begins[:-1]]]
-                number = np.arange(len(phrase))
-                place = np.searchsorted(passages, phrase)
-                seen = np.append(passage_times, 0)[np.where(np.append(passages, 0)[place] == phrase, place, len(passages))]
-                # A phrase known here needs no join: its key is changed to one of this text alone.
-                phrase = np.where(seen > 0, ~owner, phrase)
-                yield rows(row=owner, at=number, phrase=phrase, word=marked(number, " "), uses=np.zeros(len(phrase), int),
-                           seen=seen, times=np.ones(len(phrase), int), score=segment_sums(logs[words.codes], begins))
-                number = np.repeat(number, np.diff(begins))
-                pair, uses = np.unique(number[~found] * len(words.words) + words.codes[~found], return_counts=True)
-                of, word = pair // len(words.words), pair % len(words.words)
-                yield rows(row=owner[of], at=of, uses=uses, score=code[word],
-                           word=pa.array(words.words, pa.binary()).cast(pa.string()).take(pa.array(word)))
+            for part in slices(batch, "text", SLICE):
+                words = index_words(part.column("text").to_pylist(), ascii_words)
+                rare = [w for w in words.words if w not in frequent]
+                phrases = [p for p in np.unique(cut_phrases(words)[1]).tolist() if p not in often]
+                grams, _ = distinct_grams(words)
+                texts = [pack({"doc": part.column("doc"), "words": words.lengths()}), pack({"word": pa.array(words.words, pa.binary())}),
+                         pack({"code": words.codes.astype(np.int32)}), pack({"step": np.diff(grams, prepend=0)})]
+                for columns in ({"texts": [texts]}, {"word": _as_text(rare), "code": np.zeros(len(rare), dtype=np.int64)},
+                                {"word": pa.repeat(PHRASE_MARK, len(phrases)), "code": phrases}, pack_grams(grams)):
+                    yield _rows(ASKED, slice=np.full(len(next(iter(columns.values()))), number), **columns)
+                number += 1
 
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("doc"), F.col(f"`{text_col}`").alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
-    parts = source.mapInArrow(score, "row long, at long, phrase long, word string, uses long, seen long, times long, n_tokens long, "
-                                     f"n_known long, base double, score double, bytes long, doc {kind}")
-    rare = model.words.filter(F.col("uses") * FREQUENT < model.tokens).withColumnRenamed("uses", "count")
+    parts = stage(source.mapInArrow(
+        ask, "slice long, word string, code long, bucket int, grams binary, texts array<binary>"), "text_slices")
+    logs = context_logs(model.grams, parts.filter("bucket IS NOT NULL").select("slice", "bucket", "grams"))
+    known = model.words.select("word", F.lit(0).cast("long").alias("code"), "uses").union(
+        model.phrases.select(F.lit(PHRASE_MARK), "phrase", "times"))
+    answers = parts.filter("word IS NOT NULL").select("slice", "word", "code").join(known, ["word", "code"]).select(
+        F.col("slice").alias("asker"), "word", "code", "uses", F.lit(None).cast("int").alias("bucket"),
+        F.lit(None).cast("binary").alias("logs")).union(
+        logs.select("slice", F.lit(None), F.lit(None), F.lit(None), "bucket", "logs"))
+
     end = frequent.get(END_TOKEN.encode(), 0)
-    # Rows of texts and phrases have no word to count; every other one has a code to spell its word.
-    log = F.when(F.col("uses") == 0, F.col("score")).when(
-        F.col("count").isNull(), F.col("uses") * (F.col("score") + float(np.log10(spelt)))).otherwise(
-        F.col("uses") * F.log10((F.col("count") - 0.5) / tokens + spelt * F.pow(F.lit(10.0), F.col("score"))))
-    carried = [F.max("n_tokens").alias("n_tokens"), F.max("bytes").alias("bytes"), F.first("doc", ignorenulls=True).alias("doc")]
-    phrases = parts.join(rare, "word", "left").groupBy("row", "at").agg(
-        F.max("phrase").alias("phrase"), F.max("times").alias("one"), F.max("seen").alias("seen"),
-        F.sum(F.coalesce("n_known", F.lit(0)) + F.when(F.col("count").isNotNull(), F.col("uses")).otherwise(0)).alias("n_known"),
-        F.sum(F.coalesce("base", F.lit(0.0)) + F.col("uses") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("base"),
-        F.sum(log).alias("score"), *carried)
-    scarce = model.phrases.filter(F.col("times") * FREQUENT < model.phrase_count)
+    scale = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    stop = max(end - 0.5, 0.5) / max(model.tokens, 1)
     total = max(model.phrase_count, 1)
     spare = 1 - model.repeats / total
-    times = F.coalesce(F.nullif("seen", F.lit(0)), "times")
-    log = F.when(F.col("one").isNull(), F.col("score")).when(
-        times.isNull(), F.col("score") + float(np.log10(spare))).otherwise(
-        F.log10((times - 1) / total + spare * F.pow(F.lit(10.0), F.col("score"))))
-    summed = phrases.join(scarce, "phrase", "left").groupBy("row").agg(
-        (F.sum("n_known") + int(end > 0)).alias("n_known"), (F.sum("base") + float(np.log10(end + 0.5))).alias("base"),
-        (F.sum(log) + float(np.log10(max(end - 0.5, 0.5) / tokens))).alias("score"), *carried)
-    return summed.select("doc.*", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * scale).alias("base_score"),
-                         "score", (-F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent, often = shared.value
+        rows, distinct, codes, steps = (unpack(packed.as_buffer()) for packed in texts.column("texts")[0])
+        lengths = rows.column("words").to_numpy()
+        words = WordBatch(distinct.column("word").to_pylist(), codes.column("code").to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
+        counts = answers.filter(pc.is_valid(answers.column("word")))
+        is_phrase = pc.equal(counts.column("word"), PHRASE_MARK)
+        rare, repeated = counts.filter(pc.invert(is_phrase)), counts.filter(is_phrase)
+        rare = dict(zip([w.encode() for w in rare.column("word").to_pylist()], rare.column("uses").to_pylist()))
+        repeated = dict(zip(repeated.column("code").to_pylist(), repeated.column("uses").to_pylist()))
+        uses = np.array([frequent.get(w) or rare.get(w, 0) for w in words.words], dtype=np.float64)
+
+        gram = np.cumsum(steps.column("step").to_numpy())
+        log = np.zeros(len(gram), dtype=np.float32)
+        if len(gram):
+            # The answers are in the order in which the grams were asked for.
+            logs = answers.filter(pc.is_valid(answers.column("bucket"))).sort_by("bucket").column("logs")
+            log[deal(gram)[0]] = np.concatenate([unpack(answer.as_buffer()).column("log").to_numpy() for answer in logs])
+        places = pd.Index(gram)
+        # A word is spelt by the tree, and is not the end.
+        spelt = np.concatenate([segment_sums(log[places.get_indexer(found)], starts) for found, starts in gram_parts(words)])
+        begins, phrases = cut_phrases(words)
+        plain = segment_sums(spelt + np.log10(1 - stop), begins) + np.log10(spare)
+        seen = np.array([often.get(p) or repeated.get(p, 1) for p in phrases.tolist()], dtype=np.float64)
+        passages = np.where(seen > 1, np.log10(np.maximum(seen - 1, 1) / total + 10 ** plain), plain)
+        scores = segment_sums(passages, np.searchsorted(begins, words.starts)) + np.log10(stop)
+        sizes = np.fromiter(map(len, words.words), dtype=np.int64, count=len(uses)) + 1
+        return pa.table({
+            "doc": rows.column("doc"), "n_tokens": lengths + 1,
+            "n_known": segment_sums((uses > 0)[words.codes], words.starts).astype(np.int64) + int(end > 0),
+            "base_score": segment_sums(np.log10(uses + 0.5)[words.codes], words.starts) + np.log10(end + 0.5) - (lengths + 1) * scale,
+            "score": scores, "bits_per_byte": -scores * np.log2(10) / (segment_sums(sizes[words.codes], words.starts) + 1)})
+
+    texts = parts.filter("texts IS NOT NULL").select("slice", "texts")
+    scored = texts.groupBy("slice").cogroup(answers.groupBy("asker")).applyInArrow(
+        score, f"doc {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    return scored.select("doc.*", *names)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -232,9 +233,75 @@ def test_phrase_probabilities_against_plain_counts(spark, docs):
     assert checked > 3
 
 
+def context_tree(texts):
+    """Weigh a context tree by plain recursion; gives the log10 probability of a byte after the bytes before it."""
+    counts, below = Counter(), {}
+    for text in texts:
+        data = b" " * scoring.DEPTH + b"".join(w + b" " for w in (text or "").encode().lower().split())
+        for i in range(scoring.DEPTH, len(data)):
+            for level in range(8):
+                before = data[i] >> 8 - level | 1 << level
+                for depth in range(scoring.DEPTH + 1):
+                    counts[data[i - depth:i], before, data[i] >> 7 - level & 1] += 1
+                    if depth:
+                        below.setdefault((data[i - depth + 1:i], before), set()).add(data[i - depth:i])
+
+    def own(context, before):
+        zeros, ones = counts[context, before, 0], counts[context, before, 1]
+        return (math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi),
+                (ones + 0.5) / (zeros + ones + 1), zeros + ones)
+
+    @cache
+    def mixed(context, before):
+        if len(context) == scoring.DEPTH:
+            return own(context, before)[0]
+        return np.logaddexp(own(context, before)[0], sum(mixed(c, before) for c in below.get((context, before), ()))) - math.log(2)
+
+    def log(context, byte):
+        total = 0.0
+        for level in range(8):
+            before, one, left = byte >> 8 - level | 1 << level, 0.0, 1.0
+            for depth in range(scoring.DEPTH + 1):
+                node = context[len(context) - depth:]
+                block, next_one, _ = own(node, before)
+                deeper = depth < scoring.DEPTH and own(context[len(context) - depth - 1:], before)[2] > 0
+                share = math.exp(block - mixed(node, before)) / 2 if deeper else 1.0
+                one, left = one + left * share * next_one, left * (1 - share)
+            total += math.log10(one if byte >> 7 - level & 1 else 1 - one)
+        return total
+
+    return log
+
+
+def test_every_byte_is_predicted_from_whole_texts(spark, docs):
+    texts = {r[0]: r[1] for r in made_up_docs()[:70]}
+    # Made up: the words of a learned text in another order, and words of other letters.
+    texts |= {1000: " ".join(sorted(texts[1].split())), 1001: "quite other words"}
+    model = replace(scoring.learn_corpus(docs), repeats=0)
+    model = replace(model, phrases=model.phrases.limit(0))
+    log = context_tree([r[1] for r in made_up_docs()])
+    stop = (len(made_up_docs()) - 0.5) / model.tokens
+    found = {r.doc_id: r.score for r in scoring.score_documents(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect()}
+    for i in (0, 1, 40, 69, 1000, 1001):
+        words = texts[i].encode().lower().split()
+        data = b" " * scoring.DEPTH + b"".join(w + b" " for w in words)
+        want = sum(log(data[k - scoring.DEPTH:k], data[k]) for k in range(scoring.DEPTH, len(data)))
+        assert math.isclose(found[i], want + len(words) * math.log10(1 - stop) + math.log10(stop), rel_tol=1e-5)
+    assert found[1] > found[1000] + 1
+
+
 def test_byte_model_is_a_distribution(spark, docs):
-    logs = scoring.learn_corpus(docs).bytes_model.logs
-    assert np.allclose((10.0 ** logs).sum(axis=1), 1, atol=1e-4)
+    contexts = [b"      ", b"change", b"anged ", b"xxxxxx", b"zq\xc3\xa9 w", b"\xff\xfe\xfd\xfc\xfb\x7f"]
+    grams = np.unique([sum(c << 8 * (k + 1) for k, c in enumerate(context)) + byte for context in contexts for byte in range(256)])
+    asked = [(0, b, bytes(g)) for b, g in zip(*scoring.pack_grams(grams).values())]
+    logs = scoring.context_logs(scoring.learn_corpus(docs).grams, spark.createDataFrame(asked, "slice long, bucket int, grams binary"))
+    given = {r.bucket: scoring.unpack(r.logs).column("log").to_numpy() for r in logs.collect()}
+    total = Counter()
+    for _, bucket, packed in asked:
+        for gram, log in zip(scoring.unpack_grams(packed)[0].tolist(), given[bucket].tolist()):
+            total[gram >> 8] += 10 ** log
+    assert len(total) == len(contexts) and np.allclose(list(total.values()), 1, atol=1e-4)
 
 
 def test_shards_are_even_and_gapless(docs, none):
