@@ -57,11 +57,15 @@ DEPTH = 6
 # Bytes of context above the subtrees that tasks weigh by themselves.
 TOP = 2
 BUCKETS = 1 << 8
-SLICE = 32 << 20
-# Bytes of a slice worked on at a time.
-PART = 2 << 20
+SLICE = 8 << 20
+# Bytes of a slice worked on at a time; their arrays take about fifty times as much.
+PART = 1 << 19
 # Grams gathered before equal ones are added up.
 MERGE = 1 << 20
+# Distinct grams that a task holds, at most about; then it writes them down and starts anew.
+HELD = 1 << 20
+# Counts whose log gammas are looked up.
+LOOKED_UP = 1 << 16
 FREQUENT = 1 << 20
 PHRASE = 16
 # Words have no white space, so these name no word.
@@ -97,15 +101,19 @@ def cut_phrases(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.add.reduceat(value * power[place], starts[:-1]).view(np.int64)
 
 
-def byte_grams(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, each closed by a space, and each word's number of bytes."""
+    return (np.frombuffer(CLOSE.join([*words, b""]), dtype=np.uint8),
+            np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)
+
+
+def byte_grams(words: WordBatch, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of some texts with the ``DEPTH`` bytes before it, and where each word's begin (one more entry).
 
     The byte is in the lowest place of its number, the one before it in the
     highest, so contexts with the same last bytes are neighbours. Spaces stand
-    before a text.
+    before a text. ``letters`` and ``sizes`` are what ``spell`` gives for the words.
     """
-    letters = np.frombuffer(CLOSE.join([*words.words, b""]), dtype=np.uint8)
-    sizes = np.fromiter(map(len, words.words), dtype=np.int64, count=len(words.words)) + 1
     offsets = np.cumsum(sizes) - sizes
     starts = np.concatenate([[0], np.cumsum(sizes[words.codes])])
     stream = letters[np.arange(starts[-1]) + np.repeat(offsets[words.codes] - starts[:-1], sizes[words.codes])]
@@ -128,6 +136,24 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + series - below
 
 
+# Log gammas of k + 0.5, and of k + 1 with the estimate's constant.
+HALVES = log_gamma(np.arange(LOOKED_UP) + 0.5)
+WHOLES = log_gamma(np.arange(LOOKED_UP) + 1.0) + np.log(np.pi)
+
+
+def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log probability that the Krichevsky-Trofimov estimate gives to so many zeros and ones."""
+    many = zeros + ones >= LOOKED_UP
+    if not many.any():
+        zeros, ones = zeros.astype(np.int64), ones.astype(np.int64)
+        return HALVES[zeros] + HALVES[ones] - WHOLES[zeros + ones]
+    log = np.empty(len(zeros))
+    log[~many] = block_log(zeros[~many], ones[~many])
+    zeros, ones = zeros[many], ones[many]
+    log[many] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return log
+
+
 def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, sorted, and each key's place among them; fast for keys in sorted runs."""
     order = np.argsort(keys, kind="stable")
@@ -151,7 +177,7 @@ def climb(key: np.ndarray, level: int, zeros: np.ndarray, ones: np.ndarray, mixe
         unseen = zeros + ones == 0
         key, parent = group_keys(key >> 8 + level << level | key & (1 << level) - 1)
         zeros, ones, below = (np.bincount(parent, v, len(key)) for v in (zeros, ones, mixed))
-        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+        own = block_log(zeros, ones)
         mixed = np.logaddexp(own, below) - np.log(2)
         share = np.where(unseen, 1.0, np.exp(own - mixed)[parent] / 2)
         ups.append((parent, share, ((ones + 0.5) / (zeros + ones + 1))[parent]))
@@ -204,8 +230,10 @@ def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 def add_up(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams, sorted, and the sums of their uses."""
     gram, uses = (np.concatenate(c) for c in zip(*held))
-    gram, at = group_keys(gram)
-    return gram, np.bincount(at, uses, len(gram)).astype(np.int64)
+    order = np.argsort(gram, kind="stable")
+    gram, uses = gram[order], uses[order]
+    first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[:len(gram)])
+    return gram[first], np.add.reduceat(uses, first) if len(first) else uses
 
 
 def gather(held: list[tuple], grams: np.ndarray, uses: np.ndarray) -> list[tuple]:
@@ -216,21 +244,25 @@ def gather(held: list[tuple], grams: np.ndarray, uses: np.ndarray) -> list[tuple
 
 def gram_parts(words: WordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``byte_grams`` of a slice's texts, about ``PART`` bytes at a time."""
-    sizes = np.fromiter(map(len, words.words), dtype=np.int64, count=len(words.words)) + 1
+    letters, sizes = spell(words.words)
     run = np.concatenate([[0], np.cumsum(sizes[words.codes])])[words.starts[1:]] // PART
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(run)) + 1, [len(run)]]).tolist()
     for first, last in zip(cuts, cuts[1:]):
         starts = words.starts[first:last + 1]
-        yield byte_grams(WordBatch(words.words, words.codes[starts[0]:starts[-1]], starts - starts[0]))
+        yield byte_grams(WordBatch(words.words, words.codes[starts[0]:starts[-1]], starts - starts[0]), letters, sizes)
 
 
-def distinct_grams(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``byte_grams`` of a slice's texts, sorted, and their uses."""
-    held = []
+def gather_words(held: list[tuple], words: WordBatch) -> list[tuple]:
+    """Hold the ``byte_grams`` of a slice's texts, too."""
     for found, _ in gram_parts(words):
         # With counts, distinct numbers are found by sorting, which is faster here.
         held = gather(held, *np.unique(found, return_counts=True))
-    return add_up(held)
+    return held
+
+
+def distinct_grams(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``byte_grams`` of a slice's texts, sorted, and their uses."""
+    return add_up(gather_words([], words))
 
 
 def _decisions(gram: np.ndarray, uses: np.ndarray) -> Iterator[tuple]:
@@ -239,7 +271,7 @@ def _decisions(gram: np.ndarray, uses: np.ndarray) -> Iterator[tuple]:
         bit = gram >> 7 - level & 1
         key, node = group_keys(gram >> 8 << level | (gram & 255) >> 8 - level)
         zeros, ones = np.bincount(node, uses * (1 - bit), len(key)), np.bincount(node, uses * bit, len(key))
-        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+        own = block_log(zeros, ones)
         top, *weighed, ups = climb(key, level, zeros, ones, own, DEPTH - TOP)
         # The bits decided before, after a one, so that the levels' nodes differ.
         yield bit, node, (ones + 0.5) / (zeros + ones + 1), top >> level << 8 | 1 << level | top & (1 << level) - 1, weighed, ups
@@ -328,6 +360,7 @@ ASKED = pa.schema([("slice", pa.int64()), ("word", pa.string()), ("code", pa.int
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
     for batch in batches:
         for part in slices(batch, "text", SLICE):
             words = index_words(part.column("text").to_pylist(), ascii_words)
@@ -336,7 +369,12 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases, times = np.unique(cut_phrases(words)[1], return_counts=True)
             yield _rows(COUNTS, word=pa.repeat(PHRASE_MARK, len(phrases)), code=phrases, times=times)
             yield _rows(COUNTS, word=[PHRASES_MARK], times=[times.sum()])
-            yield _rows(COUNTS, **pack_grams(*distinct_grams(words)))
+            held = gather_words(held, words)
+            if sum(len(grams) for grams, _ in held) > HELD:
+                yield _rows(COUNTS, **pack_grams(*add_up(held)))
+                held = []
+    if held:
+        yield _rows(COUNTS, **pack_grams(*add_up(held)))
 
 
 def learn_corpus(docs: DataFrame, text_col: str = "text") -> CorpusModel:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from functools import cache
@@ -291,6 +292,30 @@ def test_every_byte_is_predicted_from_whole_texts(spark, docs):
     assert found[1] > found[1000] + 1
 
 
+def test_counting_holds_a_bounded_part_of_the_text():
+    draw = random.Random(8)
+    # Made-up texts of 2000 bytes.
+    texts = ["".join(draw.choices("abcdefgh ", k=2000)) for _ in range(10_000)]
+    batch, uses = pa.RecordBatch.from_pydict({"text": texts}), 0
+    tracemalloc.start()
+    try:
+        for rows in scoring._count_texts(iter([batch])):
+            for packed in rows.column("grams").drop_null():
+                uses += int(scoring.unpack_grams(packed.as_buffer())[1].sum())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert uses == sum(len(w) + 1 for text in texts for w in text.split())
+    assert peak < 500 << 20
+
+
+def test_block_log_is_exact_for_few_and_many():
+    zeros = np.array([0.0, 0, 3, 70_000, 5, 65_535])
+    ones = np.array([0.0, 1, 4, 2, 10_000_000, 1])
+    want = [math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for a, b in zip(zeros, ones)]
+    assert np.allclose(scoring.block_log(zeros, ones), want, atol=1e-6)
+
+
 def test_byte_model_is_a_distribution(spark, docs):
     contexts = [b"      ", b"change", b"anged ", b"xxxxxx", b"zq\xc3\xa9 w", b"\xff\xfe\xfd\xfc\xfb\x7f"]
     grams = np.unique([sum(c << 8 * (k + 1) for k, c in enumerate(context)) + byte for context in contexts for byte in range(256)])
