@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,18 +124,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            langs, scores = [], [np.zeros(0)]
-            column = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string(), from_pandas=True)})
-            for part in slices(column, "text", TEXT_BYTES):
-                found, share = predict_batch(part.column("text").to_pylist(), shared.value)
-                langs += found
-                scores.append(share)
-            yield pd.DataFrame({"lang": pd.Series(langs, dtype=object), "score": np.concatenate(scores)})
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
+                langs, scores = predict_batch(part.column("text").to_pylist(), shared.value)
+                yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
     name = spare_name(docs, "_language")
     found = F.col(name)
-    return (docs.withColumn(name, predict(F.col(f"`{text_col}`")))
+    return (docs.withColumn(name, F.arrow_udf(predict, "struct<lang: string, score: double>")(F.col(f"`{text_col}`")))
             .withColumns({lang_col: found["lang"], score_col: found["score"]}).drop(name))

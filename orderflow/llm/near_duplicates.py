@@ -44,7 +44,7 @@ LIST_ROWS = 1024
 # Cells of the parity sketch per n-gram of a set, at least.
 CELLS = 2
 # Text hashed at once; its arrays take about forty times as much.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 # Row keys that are broadcast, at most; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -70,7 +70,8 @@ class PieceVocabulary:
         last = np.array([p[-1] if p else 0 for p in prefixes])
         own = np.zeros(len(prefixes), dtype=np.int32)
         own[[number[p] for p in self.pieces]] = np.arange(1, len(self.pieces) + 1)
-        move = np.zeros((len(prefixes), 256), dtype=np.int32)
+        # By far the largest table, so its numbers are as short as they can be.
+        move = np.zeros((len(prefixes), 256), dtype=np.min_scalar_type(len(prefixes)))
         fail = np.zeros(len(prefixes), dtype=np.int32)
         longest = own.copy()
         for d in range(1, depth.max(initial=0) + 1):

@@ -80,16 +80,15 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield encode_texts(texts, shared.value[0])
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", ENCODE_BYTES):
+                yield encode_texts(part.column("text"), shared.value[0])
 
     def encode_and_check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())]))]
             for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", ENCODE_BYTES):
                 ids = encode_texts(part.column("text"), shared.value[0])
                 exact = pc.fill_null(pc.equal(decode_ids(ids, shared.value[1]), part.column("text")), True)
-                parts.append(pa.StructArray.from_arrays([ids, exact], ["ids", "exact"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([ids, exact], ["ids", "exact"])
 
     text = F.col(f"`{text_col}`")
     if exact_col is None:

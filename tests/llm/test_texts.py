@@ -117,6 +117,12 @@ def test_segmentation_is_the_best_and_likelihood_the_sum():
     assert vocabulary.encode([b" c"])[0].tolist() == [307, ord("c")] and BYTES_SCORE < min(scores)
 
 
+def test_the_automaton_of_a_large_vocabulary_is_small():
+    move, longest, _ = PieceVocabulary.load(piece_model()).automaton
+    assert move.shape == (len(longest), 256) and move.nbytes < 32 << 20
+    assert int(move.max()) == len(longest) - 1
+
+
 def test_languages_are_told_apart(spark, none):
     draw = random.Random(3)
     syllables = {"one": ["the", "ing", "er"], "two": ["sch", "ung", "zu"]}
